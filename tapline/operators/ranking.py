@@ -1,53 +1,75 @@
-"""Ranks over whole tables without a single-partition window.
+"""Ranks and exact quantiles over whole tables, without single-partition windows.
 
-``rank = 1 + number of rows with a strictly better value`` (ties share a rank).
-Rows are first reduced to their distinct values with counts, the distinct
-values are range-partitioned and sorted, each partition computes running
-counts in one pass, and per-partition totals (one row per partition, so their
-size is bounded by the partition count) give each partition its offset.
+Both rest on one primitive, :func:`running_counts`: rows are reduced to their
+distinct (group, value) pairs with counts, the pairs are range-partitioned and
+sorted, each partition computes running counts in one streaming pass, and
+per-(partition, group) totals (bounded by partitions x groups) give each
+partition its offset. A value shared by a third of all rows is a single pair
+after the reduction, so no task sees the hot value's rows.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _prefix_counts(batches):
-    pid = TaskContext.get().partitionId()
-    running = 0
-    for pdf in batches:
-        counts = pdf["_n"].astype("int64")
-        before = counts.cumsum() - counts + running
-        running += int(counts.sum())
-        yield pdf.assign(_pid=pid, _before=before.astype("int64"))
+def _prefix_counts(group_cols):
+    def run(batches):
+        pid = TaskContext.get().partitionId()
+        carry = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            counts = pdf["_n"].astype("int64")
+            keys = pdf[group_cols].astype(str).agg("\x1f".join, axis=1) if group_cols else None
+            if keys is None:
+                start = carry.get((), 0)
+                before = counts.cumsum() - counts + start
+                carry[()] = start + int(counts.sum())
+            else:
+                within = counts.groupby(keys.values).cumsum() - counts
+                start = keys.map(lambda k: carry.get(k, 0))
+                before = within + start.values
+                for k, total in counts.groupby(keys.values).sum().items():
+                    carry[k] = carry.get(k, 0) + int(total)
+            yield pdf.assign(_pid=pid, _before=before.astype("int64").values)
+    return run
+
+
+def running_counts(counts: DataFrame, value: str, group_cols=(), descending: bool = False,
+                   partitions: int | None = None) -> DataFrame:
+    """For distinct (group, value) rows with count ``_n``, add ``_before``: the
+    number of rows of the same group ordered strictly before the value."""
+    group_cols = list(group_cols)
+    spark = counts.sparkSession
+    parts = partitions or spark.sparkContext.defaultParallelism
+    order = [F.col(g).asc() for g in group_cols] + [F.col(value).desc() if descending else F.col(value).asc()]
+    ranged = counts.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    schema = T.StructType(counts.schema.fields + [T.StructField("_pid", T.LongType()),
+                                                  T.StructField("_before", T.LongType())])
+    prefixed = ranged.mapInPandas(_prefix_counts(group_cols), schema)
+    totals = prefixed.groupBy("_pid", *group_cols).agg(F.sum("_n").alias("_total"))
+    w = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1) \
+        if group_cols else Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", *group_cols, F.coalesce(F.sum("_total").over(w), F.lit(0)).alias("_offset"))
+    join_on = ["_pid"] + group_cols
+    return (prefixed.join(F.broadcast(offsets), join_on)
+            .withColumn("_before", F.col("_before") + F.col("_offset")).drop("_offset", "_pid"))
 
 
 def competition_rank(df: DataFrame, value: str, descending: bool = True, name: str = "rank",
                      partitions: int | None = None) -> DataFrame:
-    """Add ``name`` (int): 1 + the number of rows with a better ``value``.
+    """Add ``name`` (int): 1 + the number of rows with a strictly better ``value``.
 
     Rows whose value is null get a null rank.
     """
-    spark = df.sparkSession
-    parts = partitions or spark.sparkContext.defaultParallelism
     counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-    order = F.col(value).desc() if descending else F.col(value).asc()
-    ranged = counts.repartitionByRange(parts, order).sortWithinPartitions(order)
-    schema = T.StructType(counts.schema.fields + [T.StructField("_pid", T.LongType()),
-                                                  T.StructField("_before", T.LongType())])
-    prefixed = ranged.mapInPandas(_prefix_counts, schema)
-    totals = prefixed.groupBy("_pid").agg(F.sum("_n").alias("_total"))
-    offsets = totals.select("_pid", F.coalesce(
-        F.sum("_total").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0)).alias("_offset"))
-    ranks = (prefixed.join(F.broadcast(offsets), "_pid")
-             .select(F.col(value).alias("_rank_value"),
-                     (F.lit(1) + F.col("_offset") + F.col("_before")).cast("int").alias(name)))
-    return (df.join(ranks, F.col(value) == F.col("_rank_value"), "left").drop("_rank_value"))
+    ranks = (running_counts(counts, value, descending=descending, partitions=partitions)
+             .select(F.col(value).alias("_rank_value"), (F.col("_before") + 1).cast("int").alias(name)))
+    return df.join(ranks, F.col(value) == F.col("_rank_value"), "left").drop("_rank_value")
 
 
 def top_k_with_ties(counts: DataFrame, value: str, k: int, name: str = "rank") -> DataFrame:
@@ -70,3 +92,49 @@ def top_k_with_ties(counts: DataFrame, value: str, k: int, name: str = "rank") -
         seen += n
     mapping = F.create_map(*[x for v, r in ranks.items() for x in (F.lit(v), F.lit(r))])
     return kept.withColumn(name, mapping[F.col(value)].cast("int"))
+
+
+def exact_quantiles(long_values: DataFrame, group_cols, value: str, probs) -> DataFrame:
+    """Exact quantiles with linear interpolation, per group.
+
+    ``long_values`` holds one row per observed value (nulls excluded by the
+    caller). Quantile p sits at 0-based position (n - 1) * p of the sorted
+    values, between its two neighbours. Returns one row per group that has
+    values, with columns ``q0, q1, ...`` in the order of ``probs``.
+
+    Group sizes are fetched (one row per group); the wanted positions, two
+    per quantile and group, form a small table that is broadcast against
+    the ranked distinct values, so no group is gathered into one task.
+    """
+    group_cols = list(group_cols)
+    spark = long_values.sparkSession
+    counts = long_values.groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("_n"))
+    ranked = running_counts(counts, value, group_cols)
+    sizes = counts.groupBy(*group_cols).agg(F.sum("_n").alias("_size")).collect()
+    group_fields = [f for f in counts.schema.fields if f.name in group_cols]
+    schema = T.StructType(group_fields + [T.StructField("_q", T.IntegerType()), T.StructField("_pos", T.DoubleType()),
+                                          T.StructField("_k", T.LongType())])
+    rows = []
+    for s in sizes:
+        n = s["_size"]
+        for i, p in enumerate(probs):
+            pos = (n - 1) * float(p)
+            for k in sorted({int(pos // 1), int(-(-pos // 1))}):
+                rows.append((*[s[g] for g in group_cols], i, pos, k))
+    points = spark.createDataFrame(rows, schema).select(
+        *[F.col(g).alias(f"_g_{g}") for g in group_cols], "_q", "_pos", "_k")
+    cond = [F.col(g).eqNullSafe(F.col(f"_g_{g}")) for g in group_cols]
+    cond.append((F.col("_k") >= F.col("_before")) & (F.col("_k") < F.col("_before") + F.col("_n")))
+    match = cond[0]
+    for c in cond[1:]:
+        match = match & c
+    hit = ranked.join(F.broadcast(points), match, "inner")
+    per_q = hit.groupBy(*group_cols, "_q", "_pos").agg(
+        F.min(F.struct(F.col("_k"), F.col(value).cast("double").alias("v"))).alias("lo"),
+        F.max(F.struct(F.col("_k"), F.col(value).cast("double").alias("v"))).alias("hi"))
+    frac = F.col("_pos") - F.floor("_pos")
+    interp = F.col("lo.v") + (F.col("hi.v") - F.col("lo.v")) * frac
+    per_q = per_q.select(*group_cols, "_q", F.when(F.col("lo.v") == F.col("hi.v"), F.col("lo.v"))
+                         .otherwise(interp).alias("_value"))
+    out = per_q.groupBy(*group_cols).pivot("_q", list(range(len(probs)))).agg(F.first("_value"))
+    return out.toDF(*group_cols, *[f"q{i}" for i in range(len(probs))])
