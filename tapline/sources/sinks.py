@@ -47,12 +47,14 @@ def write_csv(df: DataFrame, path: str, single_writer: bool = False) -> None:
     out = df.repartition(1) if single_writer else df
     (out.write.mode("overwrite").option("header", True)
      .option("timestampNTZFormat", TIMESTAMP_FORMAT).option("nullValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType = FEATURE_SCHEMA) -> DataFrame:
     """A CSV file or folder with a header, read back under a declared schema."""
     return (spark.read.option("header", True).option("timestampNTZFormat", TIMESTAMP_FORMAT)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("mode", "FAILFAST").schema(schema).csv(path))
 
 
