@@ -159,7 +159,7 @@ def read_pays_csv(spark: SparkSession, path: str, declared: bool = False) -> Dat
                 .schema(CSV_PAY_SCHEMA).csv(path))
     raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
     casts = {
-        "pay_date": F.try_to_date(F.col("pay_date"), F.lit("yyyy-MM-dd")),
+        "pay_date": F.try_to_date(F.col("pay_date"), "yyyy-MM-dd"),
         "total": F.col("total").try_cast("double"),
     }
     return raw.withColumns({k: v for k, v in casts.items() if k in raw.columns})
