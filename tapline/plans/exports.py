@@ -83,7 +83,7 @@ def quality_profile(spark: SparkSession, data_dir: str, run: str = LATEST_RUN) -
 
 
 _MISSING_CELLS = " + ".join(
-    f"CAST({c} IS NULL{' OR isnan(' + c + ')' if c == 'total_amount_3w' else ''} AS BIGINT)"
+    f"CAST({c} IS NULL{' OR (NOT isfinite(' + c + ') AND NOT isinf(' + c + '))' if c == 'total_amount_3w' else ''} AS BIGINT)"
     for c in ['user_id', 'value_prop_id', '"timestamp"', 'clicked', 'print_count_3w', 'tap_count_3w',
               'pay_count_3w', 'total_amount_3w'])
 
@@ -103,7 +103,7 @@ def _per_column_nulls() -> str:
              "total_amount_3w": "double"}
     parts = []
     for c, t in types.items():
-        cond = f'"{c}" IS NULL' + (f' OR isnan("{c}")' if t == "double" else "")
+        cond = f'"{c}" IS NULL' + (f' OR (NOT isfinite("{c}") AND NOT isinf("{c}"))' if t == "double" else "")
         parts.append(f"SELECT '{c}' AS column_name, '{t}' AS data_type, count(*) FILTER (WHERE {cond}) AS null_count, "
                      f"CASE WHEN count(*) = 0 THEN NULL ELSE 100.0 * count(*) FILTER (WHERE {cond}) / count(*) END "
                      f"AS null_percent FROM {_run_sql()}")
@@ -121,7 +121,7 @@ def numeric_description(spark: SparkSession, data_dir: str, run: str = LATEST_RU
 NUMERIC_DESCRIPTION_SQL = "\nUNION ALL ".join(
     f"""SELECT '{c}' AS column_name, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
   quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75, max(v) AS max
-FROM (SELECT CAST({c} AS DOUBLE) AS v FROM {_run_sql()} WHERE {c} IS NOT NULL AND NOT isnan({c}))"""
+FROM (SELECT CAST({c} AS DOUBLE) AS v FROM {_run_sql()} WHERE {c} IS NOT NULL AND NOT (NOT isfinite({c}) AND NOT isinf({c})))"""
     for c in ("clicked", "print_count_3w", "tap_count_3w", "pay_count_3w", "total_amount_3w"))
 
 
@@ -160,7 +160,7 @@ OUTPUT_CHECKS_SQL = "\nUNION ALL ".join(
 FROM feature_exports GROUP BY run_id""" for c in ("user_id", "value_prop_id", "timestamp")]
     + ["""SELECT run_id, 'label_domain', 'clicked', count(*) FILTER (WHERE clicked IS NULL OR clicked NOT IN (0, 1))
 FROM feature_exports GROUP BY run_id"""]
-    + [f"""SELECT run_id, 'negative', '{c}', count(*) FILTER (WHERE {c} < 0 AND NOT isnan({c}))
+    + [f"""SELECT run_id, 'negative', '{c}', count(*) FILTER (WHERE {c} < 0 AND NOT (NOT isfinite({c}) AND NOT isinf({c})))
 FROM feature_exports GROUP BY run_id""" for c in ("print_count_3w", "tap_count_3w", "pay_count_3w", "total_amount_3w")])
 
 
@@ -180,8 +180,8 @@ def _summary_sql() -> str:
              "total_amount_3w": "double"}
     parts = []
     for c, t in types.items():
-        miss = f'"{c}" IS NULL' + (f' OR isnan("{c}")' if t == "double" else "")
-        val = f'CASE WHEN NOT isnan("{c}") THEN "{c}" END' if t == "double" else f'"{c}"'
+        miss = f'"{c}" IS NULL' + (f' OR (NOT isfinite("{c}") AND NOT isinf("{c}"))' if t == "double" else "")
+        val = f'CASE WHEN NOT (NOT isfinite("{c}") AND NOT isinf("{c}")) THEN "{c}" END' if t == "double" else f'"{c}"'
         distinct = f'count(DISTINCT "{c}")' if t == "string" else "NULL::BIGINT"
         mean = f"avg({val})" if t in ("int", "bigint", "double") else "NULL::DOUBLE"
         std = f"stddev_samp({val})" if t in ("int", "bigint", "double") else "NULL::DOUBLE"
@@ -233,7 +233,7 @@ def _distribution_sql() -> str:
              "total_amount_3w": "double"}
     parts = []
     for c, t in types.items():
-        val = f'CASE WHEN NOT isnan("{c}") THEN "{c}" END' if t == "double" else f'"{c}"'
+        val = f'CASE WHEN NOT (NOT isfinite("{c}") AND NOT isinf("{c}")) THEN "{c}" END' if t == "double" else f'"{c}"'
         sel = []
         for side, run in (("left", LEFT_RUN), ("right", RIGHT_RUN)):
             f = f"FILTER (WHERE run_id = '{run}')"
@@ -292,10 +292,10 @@ def compare_outputs(spark: SparkSession, data_dir: str, left_run: str = LEFT_RUN
 
 
 METRIC_DRIFT_SQL = "\nUNION ALL ".join(
-    f"""SELECT '{c}' AS metric, avg(CASE WHEN NOT isnan(CAST({c} AS DOUBLE)) THEN {c} END) FILTER (WHERE run_id = '{LEFT_RUN}') AS left_mean,
-  avg(CASE WHEN NOT isnan(CAST({c} AS DOUBLE)) THEN {c} END) FILTER (WHERE run_id = '{RIGHT_RUN}') AS right_mean,
-  abs(avg(CASE WHEN NOT isnan(CAST({c} AS DOUBLE)) THEN {c} END) FILTER (WHERE run_id = '{LEFT_RUN}')
-      - avg(CASE WHEN NOT isnan(CAST({c} AS DOUBLE)) THEN {c} END) FILTER (WHERE run_id = '{RIGHT_RUN}')) AS abs_diff
+    f"""SELECT '{c}' AS metric, avg(CASE WHEN NOT (NOT isfinite(CAST({c} AS DOUBLE)) AND NOT isinf(CAST({c} AS DOUBLE))) THEN {c} END) FILTER (WHERE run_id = '{LEFT_RUN}') AS left_mean,
+  avg(CASE WHEN NOT (NOT isfinite(CAST({c} AS DOUBLE)) AND NOT isinf(CAST({c} AS DOUBLE))) THEN {c} END) FILTER (WHERE run_id = '{RIGHT_RUN}') AS right_mean,
+  abs(avg(CASE WHEN NOT (NOT isfinite(CAST({c} AS DOUBLE)) AND NOT isinf(CAST({c} AS DOUBLE))) THEN {c} END) FILTER (WHERE run_id = '{LEFT_RUN}')
+      - avg(CASE WHEN NOT (NOT isfinite(CAST({c} AS DOUBLE)) AND NOT isinf(CAST({c} AS DOUBLE))) THEN {c} END) FILTER (WHERE run_id = '{RIGHT_RUN}')) AS abs_diff
 FROM feature_exports""" for c in ("clicked", "print_count_3w", "tap_count_3w", "pay_count_3w", "total_amount_3w"))
 
 COMPARE_OUTPUTS_SQL = METRIC_DRIFT_SQL

@@ -80,10 +80,10 @@ def amount_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 AMOUNT_RANGE_CHECK_SQL = """SELECT count(*) AS rows, count(*) FILTER (WHERE total IS NULL) AS null_amounts,
-  count(*) FILTER (WHERE isnan(total)) AS nan_amounts,
-  count(*) FILTER (WHERE total < 0 AND NOT isnan(total)) AS negative_amounts,
+  count(*) FILTER (WHERE (NOT isfinite(total) AND NOT isinf(total))) AS nan_amounts,
+  count(*) FILTER (WHERE total < 0 AND NOT (NOT isfinite(total) AND NOT isinf(total))) AS negative_amounts,
   count(*) FILTER (WHERE total = 0) AS zero_amounts,
-  max(total) FILTER (WHERE NOT isnan(total)) AS max_amount FROM pays"""
+  max(total) FILTER (WHERE NOT (NOT isfinite(total) AND NOT isinf(total))) AS max_amount FROM pays"""
 
 
 def tap_without_print(spark: SparkSession, data_dir: str) -> DataFrame:

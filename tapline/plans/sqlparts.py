@@ -17,7 +17,7 @@ CANONICAL_TAPS = CANONICAL_PRINTS.replace("canonical_prints", "canonical_taps").
 
 CANONICAL_PAYS = """canonical_pays AS (
   SELECT user_id, value_prop AS value_prop_id, CAST(pay_date AS TIMESTAMP) AS "timestamp",
-         CASE WHEN isnan(total) THEN NULL ELSE total END AS amount, received_at
+         CASE WHEN (NOT isfinite(total) AND NOT isinf(total)) THEN NULL ELSE total END AS amount, received_at
   FROM pays)"""
 
 CANONICAL = ",\n".join([CANONICAL_PRINTS, CANONICAL_TAPS, CANONICAL_PAYS])
