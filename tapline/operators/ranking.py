@@ -60,15 +60,32 @@ def running_counts(counts: DataFrame, value: str, group_cols=(), descending: boo
             .withColumn("_before", F.col("_before") + F.col("_offset")).drop("_offset", "_pid"))
 
 
+# Distinct values up to which one task may order them (checked before use).
+SMALL_DISTINCT = 200_000
+
+
+def _few(counts: DataFrame, limit: int) -> bool:
+    """True when ``counts`` has at most ``limit`` rows (the check reads at most limit + 1)."""
+    return counts.limit(limit + 1).count() <= limit
+
+
 def competition_rank(df: DataFrame, value: str, descending: bool = True, name: str = "rank",
-                     partitions: int | None = None) -> DataFrame:
+                     partitions: int | None = None, small: int = SMALL_DISTINCT) -> DataFrame:
     """Add ``name`` (int): 1 + the number of rows with a strictly better ``value``.
 
-    Rows whose value is null get a null rank.
+    Rows whose value is null get a null rank. When the distinct values are
+    at most ``small`` (checked), one ordered window over them suffices;
+    otherwise ranks come from distributed running counts.
     """
     counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-    ranks = (running_counts(counts, value, descending=descending, partitions=partitions)
-             .select(F.col(value).alias("_rank_value"), (F.col("_before") + 1).cast("int").alias(name)))
+    order = F.col(value).desc() if descending else F.col(value).asc()
+    if _few(counts, small):
+        before = F.coalesce(F.sum("_n").over(Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)),
+                            F.lit(0))
+        ranks = counts.select(F.col(value).alias("_rank_value"), (before + 1).cast("int").alias(name))
+    else:
+        ranks = (running_counts(counts, value, descending=descending, partitions=partitions)
+                 .select(F.col(value).alias("_rank_value"), (F.col("_before") + 1).cast("int").alias(name)))
     return df.join(ranks, F.col(value) == F.col("_rank_value"), "left").drop("_rank_value")
 
 
@@ -94,7 +111,7 @@ def top_k_with_ties(counts: DataFrame, value: str, k: int, name: str = "rank") -
     return kept.withColumn(name, mapping[F.col(value)].cast("int"))
 
 
-def exact_quantiles(long_values: DataFrame, group_cols, value: str, probs) -> DataFrame:
+def exact_quantiles(long_values: DataFrame, group_cols, value: str, probs, small: int = SMALL_DISTINCT) -> DataFrame:
     """Exact quantiles with linear interpolation, per group.
 
     ``long_values`` holds one row per observed value (nulls excluded by the
@@ -109,6 +126,11 @@ def exact_quantiles(long_values: DataFrame, group_cols, value: str, probs) -> Da
     group_cols = list(group_cols)
     spark = long_values.sparkSession
     counts = long_values.groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("_n"))
+    if _few(counts, small):
+        # Spark's percentile keeps one entry per distinct value, which the check bounds.
+        qs = F.percentile(F.col(value).cast("double"), [float(p) for p in probs], F.col("_n"))
+        out = counts.groupBy(*group_cols).agg(qs.alias("_q"))
+        return out.select(*group_cols, *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))])
     ranked = running_counts(counts, value, group_cols)
     sizes = counts.groupBy(*group_cols).agg(F.sum("_n").alias("_size")).collect()
     group_fields = [f for f in counts.schema.fields if f.name in group_cols]
