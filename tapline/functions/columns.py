@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ITEM_KEY = "value_prop"
@@ -33,10 +33,24 @@ def item_from_payload(payload: Column | str, key: str = ITEM_KEY) -> Column:
 
 def item_from_variant(v: Column, key: str = ITEM_KEY) -> Column:
     """Same rule as :func:`item_from_payload` for an already parsed VARIANT."""
-    path = f"$.{key}"
-    value = F.try_variant_get(v, path, "variant")
-    return F.when(F.schema_of_variant(value) == F.lit("STRING"),
-                  F.try_variant_get(v, path, "string"))
+    return string_value(F.try_variant_get(v, f"$.{key}", "variant"))
+
+
+def string_value(value: Column) -> Column:
+    """The string held by a VARIANT value, or null when it holds anything else."""
+    return F.when(F.schema_of_variant(value) == F.lit("STRING"), value.cast("string"))
+
+
+def with_payload_item(df: DataFrame, payload: str = "event_data", out: str = "value_prop_id",
+                      key: str = ITEM_KEY) -> DataFrame:
+    """Add ``out`` by the rule of :func:`item_from_payload`, parsing each payload once.
+
+    The value under ``key`` gets its own projection; since the next one reads
+    it twice, Catalyst keeps it separate instead of parsing the JSON twice.
+    """
+    tmp = f"_{out}_value"
+    staged = df.withColumn(tmp, F.try_variant_get(_parsed(F.col(payload)), f"$.{key}", "variant"))
+    return staged.withColumn(out, string_value(F.col(tmp))).drop(tmp)
 
 
 def payload_shape(payload: Column | str, key: str = ITEM_KEY) -> Column:

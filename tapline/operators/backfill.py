@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tapline.functions.columns import timestamp_literal, to_datetime
 from tapline.operators.features import expand_copies, key_copies
 from tapline.operators.history import DEFAULT_FEATURES, validate_features
+from tapline.operators.grouping import keyed_groups
 from tapline.operators.labels import label_keys
 from tapline.operators.windows import HISTORY_DAYS, RECENT_DAYS, tagged_events
 from tapline.schemas import FEATURE_COLUMNS, ITEM, TIME, USER
@@ -83,8 +84,7 @@ def daily_backfill(prints: DataFrame, taps: DataFrame, pays: DataFrame, first=No
     keyed = keys.withColumn("anchor", F.explode(_anchors(_ceil_day(t), _floor_day(t + _days(recent_days)),
                                                          first, last)))
 
-    events = tagged_events({"prints": prints, "taps": taps, "pays": pays}).where(
-        t.isNotNull() & F.col(USER).isNotNull() & F.col(ITEM).isNotNull())
+    events = tagged_events({"prints": prints, "taps": taps, "pays": pays}).where(t.isNotNull() & F.col(USER).isNotNull())
     partials = []
     for i, f in enumerate(features):
         hit = F.col("source") == F.lit(f.source)
@@ -93,7 +93,7 @@ def daily_backfill(prints: DataFrame, taps: DataFrame, pays: DataFrame, first=No
         else:
             v = F.when(hit, F.col(f.column).cast("double"))
             partials += [F.sum(v).alias(f"_s{i}"), F.count(v).alias(f"_c{i}")]
-    daily = events.groupBy(USER, ITEM, TIME).agg(*partials)
+    daily = keyed_groups(events, (USER, ITEM, TIME), *partials)
     lo = _floor_day(t + _days(recent_days)) + _day()
     hi = _floor_day(t + _days(history_days))
     spread = daily.withColumn("anchor", F.explode(_anchors(lo, hi, first, last)))

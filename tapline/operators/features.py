@@ -40,21 +40,19 @@ def key_copies(rows: DataFrame, keys=(USER, ITEM, TIME)) -> DataFrame:
 def expand_copies(keyed: DataFrame, chunk: int = EXPAND_CHUNK, spread: int | None = None) -> DataFrame:
     """Turn each row with ``_copies = n`` back into n equal rows.
 
-    Rows with at most ``chunk`` copies expand in place. Larger ones are split
-    into chunks of ``chunk`` copies that are hash-spread over ``spread``
-    partitions first, so the expansion of a hot key runs in parallel.
+    Every key is cut into chunks of at most ``chunk`` copies (one chunk for
+    almost all keys), the chunk rows are hash-spread over ``spread``
+    partitions, and each chunk is expanded where it lands. A hot key with
+    millions of copies thus expands in many tasks at once; the shuffle moves
+    only the key-level rows, never the expanded ones.
     """
     cols = [c for c in keyed.columns if c != "_copies"]
     n = F.col("_copies")
-    small = keyed.where(n <= chunk)
-    small_rows = small.select(*cols, F.explode(F.array_repeat(F.lit(0), n.cast("int"))).alias("_r"))
-    big = keyed.where(n > chunk)
     spread = spread or keyed.sparkSession.sparkContext.defaultParallelism
-    chunks = (big.select(*cols, n, F.explode(F.sequence(F.lit(0), ((n - 1) / chunk).cast("long"))).alias("_chunk"))
+    chunks = (keyed.select(*cols, n, F.explode(F.sequence(F.lit(0), ((n - 1) / chunk).cast("long"))).alias("_chunk"))
               .repartition(spread, *[F.col(c) for c in cols], F.col("_chunk")))
     size = F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk)
-    big_rows = chunks.select(*cols, F.explode(F.array_repeat(F.lit(0), size.cast("int"))).alias("_r"))
-    return small_rows.unionByName(big_rows).drop("_r")
+    return chunks.select(*cols, F.explode(F.array_repeat(F.lit(0), size.cast("int"))).alias("_r")).drop("_r")
 
 
 def empty_features(spark, schema=FEATURE_SCHEMA) -> DataFrame:

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapline.operators.grouping import keyed_groups
 from tapline.schemas import AMOUNT, ITEM, USER
 
 AGGREGATES = ("count", "sum", "mean")
@@ -84,8 +85,7 @@ def aggregate_history(events: DataFrame, features) -> DataFrame:
     key is reduced to one row per task before it moves.
     """
     features = validate_features(features)
-    keyed = events.where(F.col(USER).isNotNull() & F.col(ITEM).isNotNull())
-    return keyed.groupBy(USER, ITEM).agg(*[f.expression() for f in features])
+    return keyed_groups(events.where(F.col(USER).isNotNull()), (USER, ITEM), *[f.expression() for f in features])
 
 
 def attach_history(rows: DataFrame, history: DataFrame, features) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapline.operators.grouping import keyed_groups
 from tapline.schemas import ITEM, TIME, USER
 
 
@@ -62,8 +63,8 @@ def pay_without_tap(taps: DataFrame, pays: DataFrame) -> DataFrame:
     listed. The click side shrinks to the earliest tap per (user, item)
     before the join, so each payment meets at most one row.
     """
-    first_tap = (taps.where(F.col(USER).isNotNull() & F.col(ITEM).isNotNull() & F.col(TIME).isNotNull())
-                 .groupBy(USER, ITEM).agg(F.min(TIME).alias("_first_tap"))
+    first_tap = (keyed_groups(taps.where(F.col(USER).isNotNull() & F.col(TIME).isNotNull()), (USER, ITEM),
+                              F.min(TIME).alias("_first_tap"))
                  .select(F.col(USER).alias("_f_user"), F.col(ITEM).alias("_f_item"), "_first_tap"))
     cond = ((F.col(USER) == F.col("_f_user")) & (F.col(ITEM) == F.col("_f_item"))
             & (F.col("_first_tap") <= F.col(TIME)))

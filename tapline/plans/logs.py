@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapline.operators import activity, labels, quality
+from tapline.operators.grouping import keyed_groups
 from tapline.operators.windows import resolve_bounds
 from tapline.operators.features import label_recent
 from tapline.plans.sqlparts import BOUNDS, CANONICAL
@@ -240,6 +241,6 @@ UNION ALL SELECT 'feature_exports', (SELECT count(*) FROM feature_exports) - (SE
 
 def approx_value_prop_reach(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Impressions (exact) and estimated distinct viewers per item over the whole span."""
-    prints = load_canonical(spark, data_dir, "prints").where(F.col(USER).isNotNull() & F.col(ITEM).isNotNull())
-    return prints.groupBy(ITEM).agg(F.count(F.lit(1)).alias("impressions"),
-                                    F.approx_count_distinct(USER, rsd).alias("approx_users"))
+    prints = load_canonical(spark, data_dir, "prints").where(F.col(USER).isNotNull())
+    return keyed_groups(prints, (ITEM,), F.count(F.lit(1)).alias("impressions"),
+                        F.approx_count_distinct(USER, rsd).alias("approx_users"))

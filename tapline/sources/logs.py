@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tapline.functions.columns import day_to_timestamp, item_from_payload, item_from_variant, nan_to_null
+from tapline.functions.columns import (
+    day_to_timestamp,
+    item_from_payload,
+    item_from_variant,
+    nan_to_null,
+    with_payload_item,
+)
 from tapline.schemas import AMOUNT, ITEM, RAW_EVENT_SCHEMA, RAW_PAY_SCHEMA, TIME, USER
 
 # Raw column names and the canonical names they take.
@@ -63,6 +69,8 @@ def _item_expression(df: DataFrame, column: str):
 def resolve_item_key(df: DataFrame) -> DataFrame:
     """Add ``value_prop_id`` from the preferred item column of :func:`item_key_column`."""
     column = item_key_column(df)
+    if column == "event_data" and isinstance(df.schema["event_data"].dataType, T.StringType):
+        return with_payload_item(df, "event_data", ITEM).drop("event_data")
     out = df.withColumn(ITEM, _item_expression(df, column))
     return out.drop("event_data") if column == "event_data" else out
 
@@ -164,6 +172,3 @@ def read_pays_csv(spark: SparkSession, path: str, declared: bool = False) -> Dat
     }
     return raw.withColumns({k: v for k, v in casts.items() if k in raw.columns})
 
-
-def raw_event_schema() -> T.StructType:
-    return RAW_EVENT_SCHEMA
