@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapline.functions.columns import timestamp_literal, to_datetime
@@ -94,11 +94,23 @@ def daily_backfill(prints: DataFrame, taps: DataFrame, pays: DataFrame, first=No
             v = F.when(hit, F.col(f.column).cast("double"))
             partials += [F.sum(v).alias(f"_s{i}"), F.count(v).alias(f"_c{i}")]
     daily = keyed_groups(events, (USER, ITEM, TIME), *partials)
-    lo = _floor_day(t + _days(recent_days)) + _day()
-    hi = _floor_day(t + _days(history_days))
-    spread = daily.withColumn("anchor", F.explode(_anchors(lo, hi, first, last)))
-    sums = [F.sum(c).alias(c) for c in spread.columns if c.startswith("_c") or c.startswith("_s")]
-    history = spread.groupBy("anchor", USER, ITEM).agg(*sums)
+    partial_cols = [c for c in daily.columns if c.startswith("_c") or c.startswith("_s")]
+
+    # Anchor rows and daily event rows share one sliding window per (user, item), ordered by
+    # microseconds: an anchor D sums the events in [D - history_days, D - recent_days).
+    anchor_rows = keyed.select("*", F.col("anchor").alias("_at"), F.lit(False).alias("_event"),
+                               *[F.lit(None).cast(daily.schema[c].dataType).alias(c) for c in partial_cols])
+    event_rows = daily.select(
+        *[F.lit(None).cast(keyed.schema[c].dataType).alias(c) if c not in (USER, ITEM) else F.col(c)
+          for c in keyed.columns],
+        F.col(TIME).alias("_at"), F.lit(True).alias("_event"), *partial_cols)
+    day_us = 86_400 * 1_000_000
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("_at"))
+    w = (Window.partitionBy(USER, ITEM).orderBy(micros)
+         .rangeBetween(-history_days * day_us, -recent_days * day_us - 1))
+    both = anchor_rows.unionByName(event_rows)
+    summed = both.select(*keyed.columns, "_event", *[F.sum(c).over(w).alias(c) for c in partial_cols])
+    joined = summed.where(~F.col("_event")).drop("_event")
     out_feats = []
     for i, f in enumerate(features):
         if f.agg == "count":
@@ -107,11 +119,7 @@ def daily_backfill(prints: DataFrame, taps: DataFrame, pays: DataFrame, first=No
             out_feats.append(F.col(f"_s{i}").alias(f.name))
         else:
             out_feats.append(F.try_divide(F.col(f"_s{i}"), F.col(f"_c{i}")).alias(f.name))
-    history = history.select(F.col("anchor").alias("_h_anchor"), F.col(USER).alias("_h_user"),
-                             F.col(ITEM).alias("_h_item"), *out_feats)
-    cond = ((F.col("anchor") == F.col("_h_anchor")) & (F.col(USER) == F.col("_h_user"))
-            & (F.col(ITEM) == F.col("_h_item")))
-    joined = keyed.join(history, cond, "left").drop("_h_anchor", "_h_user", "_h_item")
+    joined = joined.select(*keyed.columns, *out_feats)
     filled = joined.withColumns({f.name: F.coalesce(F.col(f.name), f.zero) for f in features})
     names = [f.name for f in features]
     return expand_copies(filled, chunk).select("anchor", USER, ITEM, TIME, "clicked", *names)
