@@ -19,7 +19,7 @@ from tapline.functions.columns import (
     nan_to_null,
     with_payload_item,
 )
-from tapline.schemas import AMOUNT, ITEM, RAW_EVENT_SCHEMA, RAW_PAY_SCHEMA, TIME, USER
+from tapline.schemas import AMOUNT, ITEM, RAW_PAY_SCHEMA, TIME, USER
 
 # Raw column names and the canonical names they take.
 CANONICAL_RENAMES = {

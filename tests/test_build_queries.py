@@ -1,4 +1,5 @@
 import math
+import os
 
 import pytest
 
@@ -34,3 +35,22 @@ def test_approx_feature_medians_rank_error(spark):
         assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n
         assert r.min == col[0] and r.max == col[-1]
         assert math.isclose(r.mean, sum(col) / n, rel_tol=1e-9)
+
+
+def test_daily_backfill_rerun_replaces_one_day(spark, tmp_path):
+    import datetime as dt
+    from pyspark.sql import functions as F
+
+    data = sf_dir("sf0.001")
+    out = str(tmp_path / "daily")
+    full = sorted(map(str, jobs.daily_feature_backfill(spark, data, out=out).collect()))
+    days = sorted(r[0] for r in spark.read.parquet(out).select("anchor_day").distinct().collect())
+    assert len(days) >= 2
+    stamp_before = {d: os.path.getmtime(os.path.join(out, f"anchor_day={d}")) for d in map(str, days)}
+    day = dt.datetime.combine(days[1], dt.time())
+    again = jobs.daily_feature_backfill(spark, data, out=out, first=day, last=day)
+    assert sorted(map(str, again.collect())) == full
+    stamp_after = {d: os.path.getmtime(os.path.join(out, f"anchor_day={d}")) for d in map(str, days)}
+    changed = [d for d in stamp_before if stamp_after[d] != stamp_before[d]]
+    assert changed == [str(days[1])]
+    assert again.where(F.col("anchor") == F.lit(day)).count() > 0

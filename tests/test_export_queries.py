@@ -72,11 +72,15 @@ def test_approx_quartiles_within_rank_error(spark):
 
 
 def test_metadata_export_matches_summary(spark):
+    import datetime as dt
+
     data = sf_dir()
+    start = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     row = jobs.metadata_export(spark, data).collect()
+    end = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     assert len(row) == 1
     want = [r for r in duck(data, jobs.RUN_SUMMARY_SQL).to_pylist() if r["run_id"] == jobs.LATEST_RUN][0]
     got = row[0]
-    assert got.created_at is not None
+    assert start - dt.timedelta(seconds=1) <= got.created_at <= end + dt.timedelta(seconds=1)
     assert got.total_records == want["total_records"] and got.unique_users == want["unique_users"]
     assert math.isclose(got.click_rate, want["click_rate"])

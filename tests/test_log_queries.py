@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from tapline.plans import logs as jobs
 from tests.conftest import assert_same_rows, duck, sf_dir

@@ -5,7 +5,6 @@ import math
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from tapline.operators import compare, profile, quality
 from tapline.operators.features import build_features, expand_copies, feature_table

@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapline.functions.columns import payload_shape
-from tapline.operators.features import feature_table
 from tapline.sources import landing, logs, sinks
 from tapline.schemas import FEATURE_SCHEMA
 from tapline.plans.features import feature_table as feature_job
