@@ -91,3 +91,28 @@ def row_diff(left: DataFrame, right: DataFrame) -> DataFrame:
     return (counts.where(F.col("_cl") != F.col("_cr"))
             .select(F.when(F.col("_cl") > F.col("_cr"), "left_only").otherwise("right_only").alias("side"),
                     *cols, F.abs(F.col("_cl") - F.col("_cr")).cast("bigint").alias("copies")))
+
+
+def drift_by_group(left: DataFrame, right: DataFrame, group: str,
+                   metrics=("clicked",) + FEATURE_NAMES) -> DataFrame:
+    """Per group value and metric: both sides' means (NaN as null) and their absolute difference.
+
+    One grouping over both tagged sides; groups present on one side only get
+    a null mean for the other.
+    """
+    present = [m for m in metrics if m in left.columns and m in right.columns]
+    tagged = _tagged(left, right, [group] + present)
+    aggs = []
+    for i, m in enumerate(present):
+        v = nan_to_null(F.col(m).cast("double"))
+        aggs += [F.avg(F.when(F.col("_side") == "left", v)).alias(f"_l{i}"),
+                 F.avg(F.when(F.col("_side") == "right", v)).alias(f"_r{i}"),
+                 F.count_if(F.col("_side") == "left").alias(f"_nl{i}"),
+                 F.count_if(F.col("_side") == "right").alias(f"_nr{i}")]
+    wide = tagged.groupBy(group).agg(*aggs)
+    parts = []
+    for i, m in enumerate(present):
+        parts += [F.lit(m), F.col(f"_nl{i}"), F.col(f"_nr{i}"), F.col(f"_l{i}"), F.col(f"_r{i}")]
+    long = wide.select(group, F.stack(F.lit(len(present)), *parts).alias(
+        "metric", "left_rows", "right_rows", "left_mean", "right_mean"))
+    return long.withColumn("abs_diff", F.abs(F.col("left_mean") - F.col("right_mean")))

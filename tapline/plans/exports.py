@@ -330,3 +330,22 @@ def csv_export_single_file(spark: SparkSession, data_dir: str, run: str = LATEST
 
 
 CSV_EXPORT_SINGLE_FILE_SQL = f"SELECT * FROM {_run_sql()}"
+
+
+def export_drift_by_offer(spark: SparkSession, data_dir: str, left_run: str = LEFT_RUN,
+                          right_run: str = RIGHT_RUN) -> DataFrame:
+    """Per offer and metric: rows and means of the label and features in two export runs, and
+    their absolute difference, to show which offers a rebuild changed."""
+    left, right = _sides(spark, data_dir, left_run, right_run)
+    return compare.drift_by_group(left, right, "value_prop_id")
+
+
+EXPORT_DRIFT_BY_OFFER_SQL = "\nUNION ALL ".join(
+    f"""SELECT value_prop_id, '{c}' AS metric,
+  count(*) FILTER (WHERE run_id = '{LEFT_RUN}') AS left_rows, count(*) FILTER (WHERE run_id = '{RIGHT_RUN}') AS right_rows,
+  avg(CASE WHEN isfinite(CAST({c} AS DOUBLE)) OR isinf(CAST({c} AS DOUBLE)) THEN {c} END) FILTER (WHERE run_id = '{LEFT_RUN}') AS left_mean,
+  avg(CASE WHEN isfinite(CAST({c} AS DOUBLE)) OR isinf(CAST({c} AS DOUBLE)) THEN {c} END) FILTER (WHERE run_id = '{RIGHT_RUN}') AS right_mean,
+  abs(avg(CASE WHEN isfinite(CAST({c} AS DOUBLE)) OR isinf(CAST({c} AS DOUBLE)) THEN {c} END) FILTER (WHERE run_id = '{LEFT_RUN}')
+      - avg(CASE WHEN isfinite(CAST({c} AS DOUBLE)) OR isinf(CAST({c} AS DOUBLE)) THEN {c} END) FILTER (WHERE run_id = '{RIGHT_RUN}')) AS abs_diff
+FROM feature_exports WHERE run_id IN ('{LEFT_RUN}', '{RIGHT_RUN}') GROUP BY value_prop_id"""
+    for c in ("clicked", "print_count_3w", "tap_count_3w", "pay_count_3w", "total_amount_3w"))

@@ -244,3 +244,17 @@ def approx_value_prop_reach(spark: SparkSession, data_dir: str, rsd: float = 0.0
     prints = load_canonical(spark, data_dir, "prints").where(F.col(USER).isNotNull())
     return keyed_groups(prints, (ITEM,), F.count(F.lit(1)).alias("impressions"),
                         F.approx_count_distinct(USER, rsd).alias("approx_users"))
+
+
+def daily_click_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click-through per impression day over the whole span, labels as in the feature table."""
+    return activity.daily_click_rates(load_canonical(spark, data_dir, "prints"), load_canonical(spark, data_dir, "taps"))
+
+
+DAILY_CLICK_RATES_SQL = f"""WITH {CANONICAL},
+l AS (SELECT CAST(p."timestamp" AS DATE) AS day,
+        CAST(EXISTS (SELECT 1 FROM canonical_taps t WHERE t."timestamp" = p."timestamp"
+             AND t.user_id IS NOT DISTINCT FROM p.user_id
+             AND t.value_prop_id IS NOT DISTINCT FROM p.value_prop_id) AS INTEGER) AS clicked
+      FROM canonical_prints p WHERE p."timestamp" IS NOT NULL)
+SELECT day, count(*) AS impressions, sum(clicked) AS clicks, sum(clicked) / count(*) AS click_rate FROM l GROUP BY day"""

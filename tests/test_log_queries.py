@@ -18,6 +18,7 @@ CASES = [
     ("value_prop_click_rates", jobs.value_prop_click_rates, jobs.VALUE_PROP_CLICK_RATES_SQL),
     ("payload_shape_report", jobs.payload_shape_report, jobs.PAYLOAD_SHAPE_REPORT_SQL),
     ("duplicate_rows", jobs.duplicate_rows, jobs.DUPLICATE_ROWS_SQL),
+    ("daily_click_rates", jobs.daily_click_rates, jobs.DAILY_CLICK_RATES_SQL),
 ]
 
 
