@@ -177,3 +177,26 @@ def test_row_diff_multiset(spark):
     got = sorted((r.side, r.k or "", r.copies) for r in compare.row_diff(left, right).collect())
     assert got == [("left_only", "", 1), ("left_only", "a", 1), ("right_only", "c", 1)]
     assert compare.row_diff(left, left).count() == 0
+
+
+def test_time_zone_and_partitioning_change_nothing(spark, boundary):
+    prints, taps, pays = boundary
+    base = sorted_rows(feature_table(prints, taps, pays))
+    tz, parts = spark.conf.get("spark.sql.session.timeZone"), spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        assert sorted_rows(feature_table(prints.repartition(5), taps.repartition(2), pays, chunk=1)) == base
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", tz)
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+
+
+def test_tuning_scales_partitions():
+    from tapline.session import tuning
+
+    small = tuning(10 << 20, 8)
+    big = tuning(100 << 40, 8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 24
+    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (128 << 20)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
