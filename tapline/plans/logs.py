@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tapline.operators import activity, labels, quality
 from tapline.operators.grouping import keyed_groups
 from tapline.operators.windows import resolve_bounds
-from tapline.operators.features import label_recent
 from tapline.plans.sqlparts import BOUNDS, CANONICAL
 from tapline.schemas import ITEM, USER
 from tapline.sources.logs import LOG_NAMES, item_key_column, load_canonical, load_table, source_counts as count_sources
@@ -188,10 +187,9 @@ def value_prop_click_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     prints, taps = load_canonical(spark, data_dir, "prints"), load_canonical(spark, data_dir, "taps")
     bounds = resolve_bounds(prints)
     if bounds is None:
-        labelled = prints.select(USER, ITEM, F.lit(0).alias("clicked")).limit(0)
-    else:
-        labelled = label_recent(prints, taps, bounds)
-    return activity.value_prop_click_rates(labelled)
+        return spark.createDataFrame([], "value_prop_id string, impressions bigint, clicks bigint, "
+                                         "click_rate double, rank int")
+    return activity.value_prop_click_rates(prints, taps, bounds)
 
 
 VALUE_PROP_CLICK_RATES_SQL = f"""WITH {CANONICAL}, {BOUNDS},
