@@ -147,3 +147,21 @@ def test_feature_plan_shape(spark):
     plan = feature_job(spark, sf_dir())._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "PushedFilters: [IsNotNull(day)" in plan or "PushedFilters: [IsNotNull(pay_date)" in plan
+
+
+def test_landing_reader_numbers_lines_across_splits(spark):
+    root = tempfile.mkdtemp()
+    lines = [f'{{"i": {i}, "pad": "{"x" * (i % 97)}"}}' for i in range(20000)]
+    write(f"{root}/landing/prints/x/big.jsonl", "\n".join(lines) + "\n")
+    write(f"{root}/landing/prints/x/small.jsonl", "a\n\nb")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        assert spark.read.text(f"{root}/landing/prints/x/big.jsonl").rdd.getNumPartitions() > 5
+        got = {(r.file_name, r.line_no): r.line for r in landing.read_landing_files(spark, root).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want = {("landing/prints/x/big.jsonl", i + 1): line for i, line in enumerate(lines)}
+    want.update({("landing/prints/x/small.jsonl", 1): "a", ("landing/prints/x/small.jsonl", 2): "",
+                 ("landing/prints/x/small.jsonl", 3): "b"})
+    assert got == want
