@@ -66,6 +66,23 @@ def label_recent(prints: DataFrame, taps: DataFrame, bounds: WindowBounds, chunk
     return expand_copies(keys, chunk).select(USER, ITEM, TIME, "clicked")
 
 
+def feature_keys(prints: DataFrame, taps: DataFrame, pays: DataFrame, anchor=None,
+                 recent_days: int = RECENT_DAYS, history_days: int = HISTORY_DAYS,
+                 features=DEFAULT_FEATURES, label: bool = True) -> DataFrame:
+    """The feature table before expansion: one row per (user, item, time) key with
+    ``_copies``, the number of impressions it stands for."""
+    features = validate_features(features)
+    bounds = resolve_bounds(prints, anchor, recent_days, history_days)
+    if bounds is None:
+        return _empty(prints.sparkSession, features, label).withColumn("_copies", F.lit(0).cast("bigint"))
+    keys = key_copies(recent_rows(prints, bounds))
+    if label:
+        keys = label_keys(keys, recent_rows(taps, bounds))
+    history = aggregate_history(history_events(prints, taps, pays, bounds), features)
+    out_cols = [USER, ITEM, TIME] + (["clicked"] if label else []) + [f.name for f in features]
+    return attach_history(keys, history, features).select(*out_cols, "_copies")
+
+
 def build_features(prints: DataFrame, taps: DataFrame, pays: DataFrame, anchor=None,
                    recent_days: int = RECENT_DAYS, history_days: int = HISTORY_DAYS,
                    features=DEFAULT_FEATURES, label: bool = True, chunk: int = EXPAND_CHUNK) -> DataFrame:
@@ -75,18 +92,8 @@ def build_features(prints: DataFrame, taps: DataFrame, pays: DataFrame, anchor=N
     Without prints the result is empty but keeps the full schema. Feature
     specs are validated before any job runs.
     """
-    features = validate_features(features)
-    bounds = resolve_bounds(prints, anchor, recent_days, history_days)
-    spark = prints.sparkSession
-    out_cols = [USER, ITEM, TIME] + (["clicked"] if label else []) + [f.name for f in features]
-    if bounds is None:
-        return _empty(spark, features, label)
-    keys = key_copies(recent_rows(prints, bounds))
-    if label:
-        keys = label_keys(keys, recent_rows(taps, bounds))
-    history = aggregate_history(history_events(prints, taps, pays, bounds), features)
-    keyed = attach_history(keys, history, features)
-    return expand_copies(keyed, chunk).select(*out_cols)
+    keyed = feature_keys(prints, taps, pays, anchor, recent_days, history_days, features, label)
+    return expand_copies(keyed, chunk).select(*[c for c in keyed.columns if c != "_copies"])
 
 
 def _empty(spark, features, label: bool) -> DataFrame:

@@ -196,13 +196,41 @@ def approx_run_summary(df: DataFrame, group: str, rsd: float = 0.01) -> DataFram
                                  F.approx_count_distinct(ITEM, rsd).alias("approx_value_props"))
 
 
-def feature_statistics(features: DataFrame, names=FEATURE_NAMES) -> DataFrame:
-    """Mean, sample std, min, max and exact median of each feature present, over impressions."""
+def feature_statistics(features: DataFrame, names=FEATURE_NAMES, weight: str | None = None) -> DataFrame:
+    """Mean, sample std, min, max and exact median of each feature present, over impressions.
+
+    With ``weight``, each row stands for that many impressions (the feature
+    table's keys with their copies), so nothing has to be expanded. The std
+    is then computed in two passes (mean first) to stay numerically stable.
+    """
     present = [n for n in names if n in features.columns]
-    stats = column_stats(features.select(*present), distinct=False)
-    med = exact_quantiles(numeric_long(features, present), ["column_name"], "value", (0.5,))
-    return (stats.join(med, "column_name", "left")
-            .select(F.col("column_name").alias("feature"), "mean", "std", "min", "max", F.col("q0").alias("median")))
+    if weight is None:
+        stats = column_stats(features.select(*present), distinct=False)
+        med = exact_quantiles(numeric_long(features, present), ["column_name"], "value", (0.5,))
+        return (stats.join(med, "column_name", "left")
+                .select(F.col("column_name").alias("feature"), "mean", "std", "min", "max",
+                        F.col("q0").alias("median")))
+    long = _weighted_long(features, present, weight)
+    means = long.groupBy("column_name").agg(
+        (F.sum(F.col("value") * F.col("_w")) / F.sum("_w")).alias("mean"), F.sum("_w").alias("_n"),
+        F.min("value").alias("min"), F.max("value").alias("max"))
+    spread = long.join(means.select("column_name", F.col("mean").alias("_m")), "column_name").groupBy(
+        "column_name").agg(F.sum(F.col("_w") * (F.col("value") - F.col("_m")) ** 2).alias("_ss"))
+    med = exact_quantiles(long, ["column_name"], "value", (0.5,), weight="_w")
+    names_df = features.sparkSession.createDataFrame([(n,) for n in present], "column_name string")
+    return (names_df.join(means, "column_name", "left").join(spread, "column_name", "left")
+            .join(med, "column_name", "left")
+            .select(F.col("column_name").alias("feature"), "mean",
+                    F.when(F.col("_n") >= 2, F.sqrt(F.col("_ss") / (F.col("_n") - 1))).alias("std"),
+                    "min", "max", F.col("q0").alias("median")))
+
+
+def _weighted_long(df: DataFrame, columns, weight: str) -> DataFrame:
+    parts = []
+    for c in columns:
+        parts += [F.lit(c), F.col(c).cast("double")]
+    out = df.select(F.col(weight).alias("_w"), F.stack(F.lit(len(columns)), *parts).alias("column_name", "value"))
+    return out.where(F.col("value").isNotNull() & ~F.isnan("value") & (F.col("_w") > 0))
 
 
 def approx_feature_medians(features: DataFrame, names=FEATURE_NAMES, accuracy: int = 10000) -> DataFrame:

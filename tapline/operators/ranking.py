@@ -111,11 +111,13 @@ def top_k_with_ties(counts: DataFrame, value: str, k: int, name: str = "rank") -
     return kept.withColumn(name, mapping[F.col(value)].cast("int"))
 
 
-def exact_quantiles(long_values: DataFrame, group_cols, value: str, probs, small: int = SMALL_DISTINCT) -> DataFrame:
+def exact_quantiles(long_values: DataFrame, group_cols, value: str, probs, small: int = SMALL_DISTINCT,
+                    weight: str | None = None) -> DataFrame:
     """Exact quantiles with linear interpolation, per group.
 
     ``long_values`` holds one row per observed value (nulls excluded by the
-    caller). Quantile p sits at 0-based position (n - 1) * p of the sorted
+    caller), or, with ``weight``, a row standing for that many equal values.
+    Quantile p sits at 0-based position (n - 1) * p of the sorted
     values, between its two neighbours. Returns one row per group that has
     values, with columns ``q0, q1, ...`` in the order of ``probs``.
 
@@ -125,7 +127,8 @@ def exact_quantiles(long_values: DataFrame, group_cols, value: str, probs, small
     """
     group_cols = list(group_cols)
     spark = long_values.sparkSession
-    counts = long_values.groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("_n"))
+    n = F.sum(weight).cast("long") if weight else F.count(F.lit(1))
+    counts = long_values.groupBy(*group_cols, value).agg(n.alias("_n")).where(F.col("_n") > 0)
     if _few(counts, small):
         # Spark's percentile keeps one entry per distinct value, which the check bounds.
         qs = F.percentile(F.col(value).cast("double"), [float(p) for p in probs], F.col("_n"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapline.operators import backfill, profile, quality
+from tapline.operators.features import feature_keys as build_keys
 from tapline.operators.features import feature_table as build_feature_table
 from tapline.operators.report import report_lines
 from tapline.plans.sqlparts import CANONICAL, feature_sql
@@ -29,9 +30,16 @@ def build_dataset(logs: dict[str, DataFrame], anchor=None) -> DataFrame:
     return build_feature_table(logs["prints"], logs["taps"], logs["pays"], anchor=anchor).select(*FEATURE_COLUMNS)
 
 
+def feature_keys(logs: dict[str, DataFrame], anchor=None) -> DataFrame:
+    """The feature table as keys with copies, after the required-column check."""
+    quality.check_required_columns(logs)
+    return build_keys(logs["prints"], logs["taps"], logs["pays"], anchor=anchor)
+
+
 def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean, std, min, max and exact median of each history feature of the feature table."""
-    return profile.feature_statistics(build_dataset(_logs(spark, data_dir)))
+    """Mean, std, min, max and exact median of each history feature of the feature table,
+    weighted by impression: computed on its keys with their copies, without expanding rows."""
+    return profile.feature_statistics(feature_keys(_logs(spark, data_dir)), weight="_copies")
 
 
 FEATURE_STATISTICS_SQL = f"""WITH ft AS ({feature_sql()})
@@ -56,7 +64,8 @@ def build_from_files(spark: SparkSession, data_dir: str, anchor=None, out: str |
     out = out or sinks.output_path(spark, "build_from_files")
     sinks.write_json_record(source_counts({n: load_table(spark, data_dir, n) for n in LOG_NAMES}),
                             f"{out}/source_counts")
-    sinks.write_json_record(profile.feature_statistics(features), f"{out}/feature_statistics")
+    stats = profile.feature_statistics(feature_keys(logs, anchor), weight="_copies")
+    sinks.write_json_record(stats, f"{out}/feature_statistics")
     return features
 
 

@@ -200,3 +200,19 @@ def test_tuning_scales_partitions():
     assert int(small["spark.sql.shuffle.partitions"]) == 24
     assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (128 << 20)
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_weighted_feature_statistics_equal_expanded(spark, boundary):
+    from tapline.operators.features import feature_keys
+
+    prints, taps, pays = boundary
+    keys = feature_keys(prints, taps, pays)
+    rows = feature_table(prints, taps, pays)
+    weighted = {r.feature: r for r in profile.feature_statistics(keys, weight="_copies").collect()}
+    plain = {r.feature: r for r in profile.feature_statistics(rows).collect()}
+    assert set(weighted) == set(plain)
+    for name, r in plain.items():
+        w = weighted[name]
+        for field in ("mean", "std", "min", "max", "median"):
+            a, b = r[field], w[field]
+            assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12), (name, field, a, b)
