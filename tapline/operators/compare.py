@@ -45,8 +45,11 @@ def compare_distributions(left: DataFrame, right: DataFrame) -> DataFrame:
     common = [c for c in left.columns if c in right.columns]
     same = [c for c in common if left.schema[c].dataType == right.schema[c].dataType]
     stats = column_stats(_tagged(left, right, same), group="_side")
-    wide = stats.groupBy("column_name").pivot("_side", ["left", "right"]).agg(
+    pivoted = stats.groupBy("column_name").pivot("_side", ["left", "right"]).agg(
         F.first("distinct_count").alias("distinct"), F.first("mean").alias("mean"), F.first("std").alias("std"))
+    # every common column is listed, even when a side (or both) has no rows
+    names = left.sparkSession.createDataFrame([(c,) for c in same], "column_name string")
+    wide = names.join(pivoted, "column_name", "left")
     numeric = [c for c in same if isinstance(left.schema[c].dataType, NUMERIC_TYPES)]
     out = wide.select(
         "column_name", F.lit(True).alias("types_match"),

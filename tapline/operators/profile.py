@@ -121,14 +121,23 @@ def numeric_description(df: DataFrame, group: str | None = None) -> DataFrame:
 
 
 def approx_numeric_description(df: DataFrame, group: str | None = None, accuracy: int = 10000) -> DataFrame:
-    """Exact count, min and max with approximate quartiles (rank error about n / accuracy)."""
+    """Exact count, min and max with approximate quartiles (rank error about n / accuracy).
+
+    Every (group, numeric column) gets a row; with no values its count is 0
+    and the other statistics are null.
+    """
     ids = [group] if group else []
-    long = numeric_long(df, None, group)
-    return long.groupBy(*ids, "column_name").agg(
+    numeric = [f.name for f in df.schema.fields if f.name != group and _is(f.dataType, NUMERIC_TYPES)]
+    long = numeric_long(df, numeric, group)
+    stats = long.groupBy(*ids, "column_name").agg(
         F.count(F.lit(1)).alias("count"), F.min("value").alias("min"),
-        F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("_q"), F.max("value").alias("max")
-    ).select(*ids, "column_name", "count", "min", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"),
-             F.col("_q")[2].alias("q75"), "max")
+        F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("_q"), F.max("value").alias("max"))
+    parts = [F.lit(c) for c in numeric]
+    groups = df.select(*ids).distinct() if group else df.sparkSession.range(1).select()
+    grid = groups.select(*ids, F.explode(F.array(*parts)).alias("column_name"))
+    return (grid.join(stats, ids + ["column_name"], "left")
+            .select(*ids, "column_name", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), "min",
+                    F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"), "max"))
 
 
 def quality_profile(df: DataFrame) -> DataFrame:

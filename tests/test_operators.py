@@ -216,3 +216,17 @@ def test_weighted_feature_statistics_equal_expanded(spark, boundary):
         for field in ("mean", "std", "min", "max", "median"):
             a, b = r[field], w[field]
             assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12), (name, field, a, b)
+
+
+def test_reports_keep_rows_for_empty_inputs(spark):
+    schema = "run_id string, clicked int, total_amount_3w double, user_id string"
+    df = spark.createDataFrame([("r1", None, float("nan"), "u"), ("r1", 1, None, None), ("r2", None, None, "v")], schema)
+    rows = {(r.run_id, r.column_name): r for r in profile.approx_numeric_description(df, "run_id").collect()}
+    assert set(rows) == {("r1", "clicked"), ("r1", "total_amount_3w"), ("r2", "clicked"), ("r2", "total_amount_3w")}
+    assert rows[("r1", "total_amount_3w")]["count"] == 0 and rows[("r1", "total_amount_3w")].q50 is None
+    assert rows[("r1", "clicked")]["count"] == 1 and rows[("r1", "clicked")].q50 == 1.0
+    empty = df.limit(0).drop("run_id")
+    dist = {r.column_name: r for r in compare.compare_distributions(empty, df.drop("run_id")).collect()}
+    assert set(dist) == {"clicked", "total_amount_3w", "user_id"}
+    assert dist["clicked"].left_mean is None and dist["clicked"].right_mean == 1.0
+    assert dist["user_id"].left_distinct is None or dist["user_id"].left_distinct == 0
