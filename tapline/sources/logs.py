@@ -124,12 +124,13 @@ def load_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame,
 
 
 def source_counts(logs: dict[str, DataFrame]) -> DataFrame:
-    """Rows per loaded log, in one job: a tagged union counted by source."""
-    tagged = [df.select(F.lit(name).alias("source")) for name, df in logs.items()]
-    union = tagged[0]
-    for t in tagged[1:]:
-        union = union.unionByName(t)
-    return union.groupBy("source").agg(F.count(F.lit(1)).alias("rows"))
+    """Rows per loaded log: one count per log (empty logs report 0), unioned."""
+    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("source"), "rows")
+             for name, df in logs.items()]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return union
 
 
 # File layouts of the raw logs as they arrive.

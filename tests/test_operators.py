@@ -5,6 +5,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tapline.operators import compare, profile, quality
 from tapline.operators.features import build_features, expand_copies, feature_table
@@ -230,3 +231,17 @@ def test_reports_keep_rows_for_empty_inputs(spark):
     assert set(dist) == {"clicked", "total_amount_3w", "user_id"}
     assert dist["clicked"].left_mean is None and dist["clicked"].right_mean == 1.0
     assert dist["user_id"].left_distinct is None or dist["user_id"].left_distinct == 0
+
+
+def test_per_source_reports_keep_empty_logs(spark, boundary):
+    from tapline.operators.activity import late_arrivals
+    from tapline.sources.logs import source_counts
+
+    prints, taps, pays = boundary
+    stamp = F.lit("2024-02-01 00:00:00").cast("timestamp_ntz")
+    logs = {"prints": prints.withColumn("received_at", stamp), "taps": taps.limit(0).withColumn("received_at", stamp),
+            "pays": pays.withColumn("received_at", stamp)}
+    assert {r.source: r.rows for r in source_counts(logs).collect()} == {"prints": 11, "taps": 0, "pays": 7}
+    late = {r.source: r for r in late_arrivals(logs).collect()}
+    assert late["taps"].rows == 0 and late["taps"].max_lag_hours is None
+    assert late["prints"].late_rows == 11
