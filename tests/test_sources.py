@@ -22,6 +22,7 @@ def write(path, text):
         fh.write(text)
 
 
+# payloads made up for the test, truncated and mistyped ones included on purpose
 PAYLOADS = [
     ('{"position": 1, "value_prop": "a"}', "item", "a"),
     ('{"value_prop": " Loan_Offer ", "card": "x"}', "item", " Loan_Offer "),
@@ -48,6 +49,7 @@ def test_payload_item_and_shape(spark):
 
 
 def test_json_lines_reader_declared_and_inferred(spark):
+    # lines made up for the test, one per payload layout
     root = tempfile.mkdtemp()
     write(f"{root}/prints/a.jsonl",
           '{"day": "2024-01-30", "event_data": {"value_prop": "a"}, "user_id": "u1"}\n'
@@ -135,6 +137,7 @@ def test_landing_parsing_edge_cases(spark):
 
 
 def test_landing_folder_reader(spark):
+    # a made-up landed file with an empty and a truncated line
     root = tempfile.mkdtemp()
     write(f"{root}/landing/taps/dt=2025-02-16/a.jsonl", '{"day": "2025-02-16", "user_id": "1"}\n\n{"bad"\n')
     lines = sorted(spark_rows(landing.read_landing_files(spark, root)))
