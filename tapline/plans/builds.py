@@ -91,8 +91,9 @@ BUILD_AND_SAVE_SQL = feature_sql()
 def validated_build(spark: SparkSession, data_dir: str, anchor=None, out: str | None = None) -> DataFrame:
     """Build the feature table, then report null keys, labels outside {0, 1} and
     negative features as warnings. The rows are returned unchanged."""
-    features = build_dataset(_logs(spark, data_dir), anchor)
-    findings = quality.output_checks(features)
+    logs = _logs(spark, data_dir)
+    features = build_dataset(logs, anchor)
+    findings = quality.output_checks(feature_keys(logs, anchor), weight="_copies")
     out = out or sinks.output_path(spark, "validated_build")
     sinks.write_json_record(findings, f"{out}/findings")
     for row in spark.read.json(f"{out}/findings").where(F.col("violations") > 0).collect():

@@ -245,3 +245,13 @@ def test_per_source_reports_keep_empty_logs(spark, boundary):
     late = {r.source: r for r in late_arrivals(logs).collect()}
     assert late["taps"].rows == 0 and late["taps"].max_lag_hours is None
     assert late["prints"].late_rows == 11
+
+
+def test_weighted_output_checks_equal_expanded(spark, boundary):
+    from tapline.operators.features import feature_keys
+
+    prints, taps, pays = boundary
+    plain = sorted(spark_rows(quality.output_checks(feature_table(prints, taps, pays))))
+    weighted = sorted(spark_rows(quality.output_checks(feature_keys(prints, taps, pays), weight="_copies")))
+    assert plain == weighted and len(plain) == 8
+    assert ("null_key", "value_prop_id", 1) in plain
