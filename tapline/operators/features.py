@@ -55,10 +55,6 @@ def expand_copies(keyed: DataFrame, chunk: int = EXPAND_CHUNK, spread: int | Non
     return chunks.select(*cols, F.explode(F.array_repeat(F.lit(0), size.cast("int"))).alias("_r")).drop("_r")
 
 
-def empty_features(spark, schema=FEATURE_SCHEMA) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
 def label_recent(prints: DataFrame, taps: DataFrame, bounds: WindowBounds, chunk: int = EXPAND_CHUNK) -> DataFrame:
     """Recent impressions with ``clicked``: one row per impression."""
     recent_taps = recent_rows(taps, bounds)

@@ -19,12 +19,6 @@ def distinct_tap_keys(taps: DataFrame) -> DataFrame:
     return taps.select(USER, ITEM, TIME).dropDuplicates()
 
 
-def _null_safe_key_match(left_prefix: str, right_prefix: str):
-    return ((F.col(f"{left_prefix}{USER}").eqNullSafe(F.col(f"{right_prefix}{USER}")))
-            & (F.col(f"{left_prefix}{ITEM}").eqNullSafe(F.col(f"{right_prefix}{ITEM}")))
-            & (F.col(f"{left_prefix}{TIME}") == F.col(f"{right_prefix}{TIME}")))
-
-
 def label_keys(keys: DataFrame, taps: DataFrame) -> DataFrame:
     """Add ``clicked`` (0/1) to rows keyed by (user, item, time).
 

@@ -103,16 +103,6 @@ def canonical(df: DataFrame) -> DataFrame:
     return out.select(*first, *[c for c in out.columns if c not in first])
 
 
-def canonical_events(raw: DataFrame) -> DataFrame:
-    """Impressions or clicks: item from the JSON payload, day at midnight."""
-    return canonical(raw)
-
-
-def canonical_pays(raw: DataFrame) -> DataFrame:
-    """Payments bound by column name: pay_date, total and value_prop renamed."""
-    return canonical(raw)
-
-
 def load_canonical(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Canonical rows of the stored log ``name`` (prints, taps or pays)."""
     return canonical(load_table(spark, data_dir, name))
@@ -172,4 +162,3 @@ def read_pays_csv(spark: SparkSession, path: str, declared: bool = False) -> Dat
         "total": F.col("total").try_cast("double"),
     }
     return raw.withColumns({k: v for k, v in casts.items() if k in raw.columns})
-
