@@ -255,3 +255,22 @@ def test_weighted_output_checks_equal_expanded(spark, boundary):
     weighted = sorted(spark_rows(quality.output_checks(feature_keys(prints, taps, pays), weight="_copies")))
     assert plain == weighted and len(plain) == 8
     assert ("null_key", "value_prop_id", 1) in plain
+
+
+def test_hot_key_expands_whole_and_spread(spark):
+    # one made-up (user, item, day) holds a third of all impressions
+    hot = spark.range(30_000).select(F.lit("hot").alias("user_id"), F.lit("a").alias("value_prop_id"),
+                                     F.lit(D(2024, 1, 30)).cast("timestamp_ntz").alias("timestamp"))
+    rest = spark.range(60_000).select((F.col("id") % 997).cast("string").alias("user_id"),
+                                      F.lit("b").alias("value_prop_id"),
+                                      F.lit(D(2024, 1, 29)).cast("timestamp_ntz").alias("timestamp"))
+    prints = hot.unionByName(rest)
+    taps = frame(spark, [("hot", "a", D(2024, 1, 30))], EV)
+    pays = frame(spark, [("hot", "a", D(2024, 1, 15), 5.0)], PAY)
+    out = feature_table(prints, taps, pays, chunk=1000)
+    per_part = (out.where(F.col("user_id") == "hot").groupBy(F.spark_partition_id().alias("p")).count().collect())
+    assert sum(r["count"] for r in per_part) == 30_000
+    assert len(per_part) > 1 and max(r["count"] for r in per_part) < 30_000
+    row = out.where(F.col("user_id") == "hot").limit(1).collect()[0]
+    assert (row.clicked, row.pay_count_3w, row.total_amount_3w) == (1, 1, 5.0)
+    assert out.count() == 90_000
