@@ -5,6 +5,7 @@ import datetime as dt
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from tapline.operators.backfill import daily_backfill
 from tapline.operators.features import feature_table
 from tests.conftest import spark_rows
 
@@ -19,11 +20,11 @@ events = st.lists(st.tuples(users, items, days), max_size=25)
 payments = st.lists(st.tuples(users, items, days, amounts), max_size=10)
 
 
-def brute_force(prints, taps, pays):
+def brute_force(prints, taps, pays, anchor=None):
     dated = [t for _, _, t in prints if t is not None]
     if not dated:
         return []
-    anchor = max(dated)
+    anchor = anchor or max(dated)
     recent, history = anchor - dt.timedelta(days=7), anchor - dt.timedelta(days=21)
     clicked = {(u, i, t) for u, i, t in taps if t is not None}
 
@@ -52,3 +53,18 @@ def test_feature_table_matches_brute_force(spark, prints, taps, pays):
                                    spark.createDataFrame(pays, PAY), chunk=2))
     want = brute_force(prints, taps, pays)
     assert sorted(got, key=_key) == sorted(want, key=_key)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(prints=events, taps=events, pays=payments)
+def test_daily_backfill_matches_brute_force(spark, prints, taps, pays):
+    got = spark_rows(daily_backfill(spark.createDataFrame(prints, EV), spark.createDataFrame(taps, EV),
+                                    spark.createDataFrame(pays, PAY), chunk=2))
+    dated = [t for _, _, t in prints if t is not None]
+    want = []
+    if dated:
+        day = min(dated) + dt.timedelta(days=21)
+        while day <= max(dated):
+            want += [(day, *row) for row in brute_force(prints, taps, pays, anchor=day)]
+            day += dt.timedelta(days=1)
+    assert sorted(got, key=_key) == sorted(want, key=_key)
