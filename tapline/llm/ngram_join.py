@@ -83,16 +83,16 @@ def _members(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFram
     private = (known.select("class", F.explode("sample").alias("gram")).groupBy("gram")
                .agg(F.min("class").alias("class"), F.max("class").alias("other")).where("class = other")
                .groupBy("class").agg(F.count("*").alias("private")))
-    able = (known.groupBy("class").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n"))
-            .join(private, "class", "left")
-            .where(f"100 * (n - coalesce(private, 0)) >= {percent} * n").select("id"))
+    able = stored(known.groupBy("class").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n"))
+                  .join(private, "class", "left")
+                  .where(f"100 * (n - coalesce(private, 0)) >= {percent} * n").select("id"), "shingle-holders")
     whole = stored(docs.join(able, "id", "left_semi")
-                   .mapInArrow(_whole_sets(n), "class long, n long, grams array<long>").dropDuplicates(["class"]),
-                   "shingle-sets")
+                   .mapInArrow(_whole_sets(n), "class long, n long, grams array<long>"), "shingle-sets")
     grams = whole.select("class", "n", F.explode("grams").alias("gram"))
-    df = grams.groupBy("gram").agg(F.count("*").alias("df")).where("df > 1")
+    df = (grams.groupBy("gram").agg(F.count("*").alias("df"), F.min("class").alias("lo"), F.max("class").alias("hi"))
+          .where("lo < hi").select("gram", "df"))
     return (grams.join(df, "gram").groupBy("class", "n")
-            .agg(F.sort_array(F.collect_list(F.struct("df", "gram"))).alias("grams"))
+            .agg(F.sort_array(F.collect_set(F.struct("df", "gram"))).alias("grams"))
             .withColumn("shared", F.size("grams")).where(f"100 * shared >= {percent} * n"))
 
 

@@ -10,7 +10,12 @@ from tapline.sources.sinks import shared_dir
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet under ``spark.checkpoint.dir`` and return the written table."""
+    """Write ``df`` as Parquet under ``spark.checkpoint.dir`` and return the written table.
+
+    No later step needs the shuffle files behind it then. Spark deletes them when the JVM collects the finished
+    plan, which can take half an hour; asking for it here keeps a job's disk use near that of its largest step.
+    """
     path = f"{shared_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)

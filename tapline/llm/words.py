@@ -43,6 +43,8 @@ def _powers(factor: int, n: int) -> np.ndarray:
 _VALUES = {fold: _byte_values(fold) for fold in (False, True)}
 for _table in _VALUES.values():
     _table[_SPACES] = 0
+_LINE_VALUES = _byte_values(False)
+_LINE_VALUES[10] = 0
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[_SPACES] = True
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
@@ -140,11 +142,26 @@ def ngrams(found: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     return mixed(total[keep]), np.concatenate([[0], np.cumsum(sizes)])
 
 
-def line_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Byte spans of all lines (split at ``\\n``) and where each row's lines begin; an empty row has one empty line."""
+class Lines(NamedTuple):
+    """The lines with a word of a batch: hash of each one's bytes, its number in the text, and its word count."""
+
+    hashes: np.ndarray
+    numbers: np.ndarray
+    n_words: np.ndarray
+    rows: np.ndarray  # rows[i]:rows[i + 1] are the lines of row i
+
+
+def text_lines(texts: pa.Array, found: Words) -> Lines:
+    """The lines of every row, split at ``\\n``, that hold at least one of its words ``found``."""
     data, offsets = text_buffer(texts)
-    breaks = np.flatnonzero(data == 10)
-    starts = np.sort(np.concatenate([offsets[:-1], breaks + 1]), kind="stable")
-    ends = np.sort(np.concatenate([breaks, offsets[1:]]), kind="stable")
-    per_row = np.searchsorted(breaks, offsets[1:]) - np.searchsorted(breaks, offsets[:-1]) + 1
-    return starts, ends, np.concatenate([[0], np.cumsum(per_row)])
+    starts = np.unique(np.concatenate([offsets[:-1], np.flatnonzero(data == 10) + 1]))
+    starts = starts[starts < len(data)]
+    if not len(starts):
+        none = np.zeros(0, dtype=np.int64)
+        return Lines(none.astype(np.uint64), none, none, np.zeros(len(offsets), dtype=np.int64))
+    first = np.searchsorted(found.starts, np.append(starts, len(data)))
+    n_words = np.diff(first)
+    full = n_words > 0
+    numbers = np.arange(len(starts)) - np.searchsorted(starts, offsets[:-1])[np.searchsorted(offsets, starts, side="right") - 1]
+    hashes = _segment_hashes(data, starts, len(data), _LINE_VALUES)
+    return Lines(hashes[full], numbers[full], n_words[full], np.searchsorted(starts[full], offsets))
