@@ -96,14 +96,13 @@ def _members(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFram
             .withColumn("shared", F.size("grams")).where(f"100 * shared >= {percent} * n"))
 
 
-def _linked(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose common n-grams, counted fragment by fragment, reach the similarity."""
+def _common(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
+    """How many n-grams each pair ``(a, b)`` has in common, counted fragment by fragment and summed."""
     of_a = fragments.select(F.col("class").alias("a"), F.col("n").alias("n_a"), "fragment", F.col("grams").alias("in_a"))
     of_b = fragments.select(F.col("class").alias("b"), F.col("n").alias("n_b"), "fragment", F.col("grams").alias("in_b"))
     return (pairs.join(of_a, "a").join(of_b, ["b", "fragment"])
             .select("a", "b", "n_a", "n_b", F.size(F.array_intersect("in_a", "in_b")).alias("common"))
-            .groupBy("a", "b", "n_a", "n_b").agg(F.sum("common").alias("common"))
-            .where(_can_link(percent, "common", "n_a", "n_b")).select("a", "b"))
+            .groupBy("a", "b", "n_a", "n_b").agg(F.sum("common").alias("common")))
 
 
 def _links(members: DataFrame, percent: int) -> DataFrame:
@@ -112,24 +111,34 @@ def _links(members: DataFrame, percent: int) -> DataFrame:
                        .groupBy("class", "n", F.floor(F.log2("g.df")).alias("fragment"))
                        .agg(F.collect_list("g.gram").alias("grams")), "shingle-fragments")
     # of n n-grams, n - ceil(n * similarity) + 1 from the rare end must meet a partner's; those held alone come first
-    rare = stored(members.select("class", "n", "shared", F.explode(F.expr(
-        f"slice(grams, 1, cast(shared - ceil({percent} * n / 100) + 1 as int)).gram")).alias("gram")), "rare-shingles")
+    rare = stored(members.select("class", "n", "shared", F.posexplode(F.expr(
+        f"slice(grams, 1, cast(shared - ceil({percent} * n / 100) + 1 as int)).gram")).alias("place", "gram"))
+        .withColumn("onward", F.col("shared") - F.col("place")), "rare-shingles")
     centre = rare.groupBy("gram").agg(F.min(F.struct((F.col("n") - F.col("shared")).alias("private"), "class", "n",
                                                      "shared")).alias("c"))
     near = (rare.join(centre, "gram").where("class <> c.class")
             .where(_can_link(percent, "least(shared, c.shared)", "n", "c.n"))
             .groupBy("class").agg(F.min("c").alias("c")).select(F.col("c.class").alias("a"), F.col("class").alias("b")))
-    first = stored(_linked(near, fragments, percent), "near-links")
+    compared = stored(_common(near, fragments), "compared-with-centres")
+    linked = _can_link(percent, "common", "n_a", "n_b")
+    first = compared.where(linked).select("a", "b")
     roots = connected_components(first).select(F.col("node").alias("class"), "root")
-    placed = rare.join(roots, "class", "left").withColumn("root", F.coalesce("root", "class"))
+    centres = compared.select(F.col("b").alias("class"), F.col("a").alias("centre"), F.col("common").alias("central"))
+    placed = (rare.join(roots, "class", "left").join(centres, "class", "left")
+              .withColumn("root", F.coalesce("root", "class")).withColumn("central", F.coalesce("central", F.lit(0))))
     open_grams = placed.groupBy("gram").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo < hi")
     left = placed.join(open_grams.select("gram"), "gram", "left_semi")
-    a = left.select("gram", *[F.col(c).alias(f"{c}_a") for c in ("class", "n", "shared", "root")])
-    b = left.select("gram", *[F.col(c).alias(f"{c}_b") for c in ("class", "n", "shared", "root")])
+    columns = ("class", "n", "shared", "root", "centre", "central", "onward")
+    a = left.select("gram", *[F.col(c).alias(f"{c}_a") for c in columns])
+    b = left.select("gram", *[F.col(c).alias(f"{c}_b") for c in columns])
+    # with one centre, what two classes have in common lies within what each has of it, or is shared outside of it
+    most = ("if(centre_a <=> centre_b, least(central_a, central_b) + least(shared_a - central_a, shared_b - central_b), "
+            "least(shared_a, shared_b))")
+    # at their first common n-gram, what is left of either from there on must suffice too
     rest = (a.join(b, "gram").where("class_a < class_b AND root_a <> root_b")
-            .where(_can_link(percent, "least(shared_a, shared_b)", "n_a", "n_b"))
+            .where(_can_link(percent, f"least({most}, onward_a, onward_b)", "n_a", "n_b"))
             .select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct())
-    return first.unionByName(_linked(rest, fragments, percent))
+    return first.unionByName(_common(rest, fragments).where(linked).select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_column: str = "doc_id",
