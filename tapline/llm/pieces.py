@@ -13,6 +13,8 @@ encoding exactly when all its neighbours are such pairs, so one path is left.
 from __future__ import annotations
 
 import os
+import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -26,8 +28,9 @@ from sentencepiece import sentencepiece_model_pb2
 from tapline.llm.batches import list_column, slices
 
 SPACE = "▁"
-CHUNKS = regex.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-REMEMBERED = 300_000
+CHUNKS = re.compile(rf"{SPACE}*[a-zA-Z]+(?=[.,])|{SPACE}*[^{SPACE}]+|{SPACE}+")
+CROSSED = regex.compile(rf"[^{SPACE}]{SPACE}|\p{{L}}[.,]")
+REMEMBERED = 500_000
 
 
 class PieceMachine:
@@ -47,7 +50,7 @@ class PieceMachine:
             raise ValueError("only a normaliser that keeps characters and white space is supported")
         self.prefix = SPACE if rules.add_dummy_prefix else ""
         self.ids = {p.piece: i for i, p in enumerate(spec.pieces) if p.type in (kinds.NORMAL, kinds.USER_DEFINED)}
-        if any(regex.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ids):
+        if any(map(CROSSED.search, self.ids)):
             raise ValueError("pieces that go on after a word's end are not supported")
         self.scores = {p.piece: p.score for p in spec.pieces}
         self.bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(spec.pieces) if p.type == kinds.BYTE}
@@ -57,7 +60,7 @@ class PieceMachine:
         self.texts = [p.piece.replace(SPACE, " ").encode() if p.type != kinds.BYTE else bytes([int(p.piece[3:5], 16)])
                       for p in spec.pieces]
         self.texts = [b"" if p.type in (kinds.CONTROL, kinds.UNKNOWN) else t for p, t in zip(spec.pieces, self.texts)]
-        self.follows: dict[tuple[str, str], bool] = {}
+        self.follows: defaultdict[str, dict[str, bool]] = defaultdict(dict)  # arcs looked at, by state
         self.splits: dict[str, tuple] = {}
         self.starts: dict[str, list | None] = {}
         self.ends: dict[str, list | None] = {}
@@ -119,29 +122,28 @@ class PieceMachine:
         path: list[tuple[int, str, int]] = []  # where an arc begins, its piece ("" for bytes), where to look next
         dead: set[tuple[int, str]] = set()
         i, last, j = 0, "", min(size, reach.get(chunk[:2], 1))
+        after = follows[""]
         while i < size:
             while j > i:
                 piece = chunk[i:j]
-                if piece in ids and (j, piece) not in dead:
-                    pair = last, piece
-                    fits = follows.get(pair)
+                if piece in ids and not (dead and (j, piece) in dead):
+                    fits = after.get(piece)
                     if fits is None:
-                        if len(follows) >= REMEMBERED:
-                            follows.clear()
-                        fits = follows[pair] = self._may_follow(last, piece)
+                        fits = after[piece] = self._may_follow(last, piece)
                     if fits:
                         break
                 j -= 1
             if j > i:
                 path.append((i, piece, j))
-                i, last = j, piece
+                i, last, after = j, piece, follows[piece]
             elif chunk[i] not in ids and (i + 1, "") not in dead:
                 path.append((i, "", i))
-                i, last = i + 1, ""
+                i, last, after = i + 1, "", follows[""]
             else:
                 dead.add((i, last))
                 i, _, j = path.pop()
                 last, j = path[-1][1] if path else "", j - 1
+                after = follows[last]
                 continue
             j = min(size, i + reach.get(chunk[i:i + 2], 1))
         out: list[int] = []
@@ -160,6 +162,8 @@ class PieceMachine:
             if ids is None:
                 if len(known) >= REMEMBERED:
                     known.clear()
+                    if sum(map(len, self.follows.values())) >= 10 * REMEMBERED:
+                        self.follows.clear()
                 ids = known[chunk] = self._shortest_path(chunk)
             out += ids
         return out
