@@ -1,83 +1,50 @@
-"""Text summary report of a feature table, rendered from profile frames.
+"""A feature table's summary as Markdown lines ``(line_no, line)``.
 
-Numbers carry thousands separators; null percentages have one decimal and
-other numbers two. Lines are rows ``(line_no, line)`` so a sink can write
-them in order.
+Counts carry thousands separators, shares of missing values one decimal, and other numbers two. A value that can't be
+computed is shown as a dash.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-
-
-def _line(no: int, text):
-    return F.struct(F.lit(no).alias("line_no"), F.coalesce(text, F.lit("")).alias("line"))
+from functools import reduce
 
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-def _fmt_int(c):
-    return F.format_number(F.col(c).cast("double"), 0)
 
+def _number(column: str, decimals: int = 0, factor: float = 1.0) -> Column:
+    return F.coalesce(F.format_number(F.col(column).cast("double") * factor, decimals), F.lit("-"))
 
-def _fmt2(c):
-    return F.coalesce(F.format_number(F.col(c), 2), F.lit("n/a"))
 
+def _facts(frame: DataFrame, first_line: int, title: str, facts: dict[str, Column]) -> DataFrame:
+    """A section: its title, and a list with one line for each fact of a one-row frame."""
+    lines = [F.lit(f"## {title}"), *[F.concat(F.lit(f"- {name}: "), value) for name, value in facts.items()], F.lit("")]
+    return frame.select(F.posexplode(F.array(*lines)).alias("n", "line")).select(
+        (F.col("n") + first_line).alias("line_no"), "line")
 
-def report_lines(summary: DataFrame, clicks: DataFrame | None, audience: DataFrame | None,
-                 rows: DataFrame, column_count: int, title: str = "DATASET SUMMARY REPORT") -> DataFrame:
-    """Header, one line per column, then click and audience sections when given.
 
-    ``summary`` is :func:`tapline.operators.profile.summary_report` output,
-    ``rows`` a one-row frame with ``row_count``.
-    """
-    spark = summary.sparkSession
-    rule = "=" * 50
-    head = rows.select(F.explode(F.array(
-        _line(0, F.lit(rule)),
-        _line(1, F.lit(title)),
-        _line(2, F.lit(rule)),
-        _line(3, F.concat(F.lit("Generation date: "),
-                                    F.date_format(F.localtimestamp(), "yyyy-MM-dd HH:mm:ss"))),
-        _line(4, F.concat(F.lit("Total records: "), _fmt_int("row_count"))),
-        _line(5, F.lit(f"Total columns: {column_count}")),
-        _line(6, F.lit("")),
-        _line(7, F.lit("COLUMNS:")),
-        _line(8, F.lit("-" * 20)),
-    )).alias("l")).select("l.*")
-    nulls = F.concat(F.lit(" | Nulls: "), _fmt_int("null_count"), F.lit(" ("),
-                     F.coalesce(F.format_number(F.col("null_percent"), 1), F.lit("n/a")), F.lit("%)"))
-    detail = (F.when(F.col("distinct_count").isNotNull(), F.concat(F.lit(" | Unique: "), _fmt_int("distinct_count")))
-              .when(F.col("min_ts").isNotNull() | (F.col("data_type") == "timestamp_ntz"),
-                    F.concat(F.lit(" | Min: "), F.coalesce(F.col("min_ts").cast("string"), F.lit("n/a")),
-                             F.lit(" | Max: "), F.coalesce(F.col("max_ts").cast("string"), F.lit("n/a"))))
-              .when(F.col("mean").isNotNull() | F.col("std").isNotNull(),
-                    F.concat(F.lit(" | Mean: "), _fmt2("mean"), F.lit(" | Std: "), _fmt2("std")))
-              .otherwise(F.lit("")))
-    # One row per column of the table, so this ordering window is tiny.
-    order = F.row_number().over(Window.orderBy("column_name"))
-    cols = summary.select((F.lit(100) + order).alias("line_no"),
-                          F.concat(F.col("column_name"), F.lit(": "), F.col("data_type"), nulls, detail).alias("line"))
-    parts = [head, cols]
+def report_lines(summary: DataFrame, clicks: DataFrame | None, audience: DataFrame | None, rows: DataFrame,
+                 column_count: int, title: str = "Feature table") -> DataFrame:
+    """Size, clicks and audience (where given), then a table with one line for each column of ``summary``."""
+    parts = [_facts(rows, 0, title, {"rows": _number("row_count"), "columns": F.lit(str(column_count)),
+                                     "written": F.date_format(F.localtimestamp(), "yyyy-MM-dd HH:mm")})]
     if clicks is not None:
-        parts.append(clicks.select(F.explode(F.array(
-            _line(1000, F.lit("")),
-            _line(1001, F.lit("CLICK STATISTICS:")),
-            _line(1002, F.lit("-" * 20)),
-            _line(1003, F.concat(F.lit("Click rate: "),
-                                           F.coalesce(F.format_number(F.col("click_rate") * 100, 2), F.lit("n/a")),
-                                           F.lit("%"))),
-            _line(1004, F.concat(F.lit("Total clicks: "), _fmt_int("clicks"))),
-            _line(1005, F.concat(F.lit("Total impressions: "), _fmt_int("impressions"))),
-        )).alias("l")).select("l.*"))
+        parts.append(_facts(clicks, 10, "Clicks", {
+            "impressions": _number("impressions"), "clicked": _number("clicks"),
+            "share clicked": F.concat(_number("click_rate", 2, 100.0), F.lit(" %"))}))
     if audience is not None:
-        parts.append(audience.select(F.explode(F.array(
-            _line(2000, F.lit("")),
-            _line(2001, F.lit("USER STATISTICS:")),
-            _line(2002, F.lit("-" * 20)),
-            _line(2003, F.concat(F.lit("Unique users: "), _fmt_int("unique_users"))),
-            _line(2004, F.concat(F.lit("Average records per user: "), _fmt2("rows_per_user"))),
-        )).alias("l")).select("l.*"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        parts.append(_facts(audience, 20, "Audience", {
+            "users": _number("unique_users"), "rows for each user": _number("rows_per_user", 2)}))
+    spread = F.concat(_number("mean", 2), F.lit(" ± "), _number("std", 2))
+    span = F.concat_ws(" to ", F.col("min_ts").cast("string"), F.col("max_ts").cast("string"))
+    values = (F.when(F.col("distinct_count").isNotNull(), F.concat(_number("distinct_count"), F.lit(" different")))
+              .when(F.col("min_ts").isNotNull(), span).when(F.col("mean").isNotNull(), spread).otherwise("-"))
+    cells = F.concat(F.lit("| "), F.concat_ws(" | ", "column_name", "data_type", _number("null_count"),
+                                              F.concat(_number("null_percent", 1), F.lit(" %")), values), F.lit(" |"))
+    head = rows.select(F.posexplode(F.array(F.lit("| column | type | missing | share | values |"),
+                                            F.lit("|---|---|---|---|---|"))).alias("n", "line"))
+    parts.append(head.select((F.col("n") + 30).alias("line_no"), "line"))
+    # one row for each column of the table, so one ordered window is enough
+    parts.append(summary.select((F.row_number().over(Window.orderBy("column_name")) + 31).alias("line_no"),
+                                cells.alias("line")))
+    return reduce(DataFrame.unionByName, parts)
