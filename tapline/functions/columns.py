@@ -14,10 +14,16 @@ def _as_column(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _parsed(text: Column) -> Column:
-    """Parse JSON text strictly: null for unparsable text or trailing garbage."""
-    ends_cleanly = text.rlike(r"[\}\]\"0-9el]\s*$")
-    return F.when(ends_cleanly, F.try_parse_json(text))
+def parse_one_value(text: Column) -> Column:
+    """Parse JSON text strictly: null unless the text is one value and nothing else.
+
+    Spark's parser stops after the first value. An object that closes only at the text's end leaves nothing behind
+    it; any other text must also parse as the only member of an array and of an object.
+    """
+    plain = text.rlike(r"^\s*\{[^{}]*\}\s*$")
+    alone = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull())
+    return F.when(plain | alone, F.try_parse_json(text))
 
 
 def item_from_payload(payload: Column | str, key: str = ITEM_KEY) -> Column:
@@ -27,7 +33,7 @@ def item_from_payload(payload: Column | str, key: str = ITEM_KEY) -> Column:
     or holds a non-string value there (JSON null, number, object...). The
     decoded string is returned as is: no trimming or case folding.
     """
-    v = _parsed(_as_column(payload))
+    v = parse_one_value(_as_column(payload))
     return item_from_variant(v, key)
 
 
@@ -49,7 +55,7 @@ def with_payload_item(df: DataFrame, payload: str = "event_data", out: str = "va
     it twice, Catalyst keeps it separate instead of parsing the JSON twice.
     """
     tmp = f"_{out}_value"
-    staged = df.withColumn(tmp, F.try_variant_get(_parsed(F.col(payload)), f"$.{key}", "variant"))
+    staged = df.withColumn(tmp, F.try_variant_get(parse_one_value(F.col(payload)), f"$.{key}", "variant"))
     return staged.withColumn(out, string_value(F.col(tmp))).drop(tmp)
 
 
@@ -59,7 +65,7 @@ def payload_shape(payload: Column | str, key: str = ITEM_KEY) -> Column:
     null_payload, unparsable, not_object, no_key, null_value, not_string, item.
     """
     text = _as_column(payload)
-    v = _parsed(text)
+    v = parse_one_value(text)
     top = F.schema_of_variant(v)
     value = F.try_variant_get(v, f"$.{key}", "variant")
     value_type = F.schema_of_variant(value)
@@ -111,3 +117,9 @@ def shift_days(value: dt.datetime, days: int) -> dt.datetime:
 def safe_ratio(num: Column | str, den: Column | str) -> Column:
     """num / den as double; null when the denominator is 0 or null."""
     return F.try_divide(_as_column(num).cast("double"), _as_column(den).cast("double"))
+
+
+def wall_clock_micros(time: Column) -> Column:
+    """Microseconds from 1970 to a timestamp without zone. The session's time zone and its clock changes have no part."""
+    seconds = F.datediff(time, F.lit("1970-01-01")).cast("long") * 86_400 + F.hour(time) * 3_600 + F.minute(time) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), time) * 1_000_000).cast("long")

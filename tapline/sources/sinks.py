@@ -7,6 +7,7 @@ session put them under the shared checkpoint folder of the cluster
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,9 @@ from tapline.schemas import FEATURE_SCHEMA
 
 # Timestamps are written and read with date and time to the microsecond.
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+NO_TEXT = "\u0000"  # stands for null while reading; CSV text can't hold it
+# A file whose fields may hold line breaks is read by one task, so files stay of a size for one.
+ROWS_PER_FILE = 1_000_000
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -33,9 +37,10 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
-def output_path(spark: SparkSession, *parts: str) -> str:
-    """A stable output location for a job under the shared folder."""
-    return "/".join([shared_dir(spark), "tapline-output", *parts])
+def output_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """A job's default output location: under the shared folder, apart for each data folder."""
+    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return "/".join([shared_dir(spark), "tapline-output", key, *parts])
 
 
 def write_csv(df: DataFrame, path: str, single_writer: bool = False) -> None:
@@ -48,13 +53,17 @@ def write_csv(df: DataFrame, path: str, single_writer: bool = False) -> None:
     (out.write.mode("overwrite").option("header", True)
      .option("timestampNTZFormat", TIMESTAMP_FORMAT).option("nullValue", "")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(path))
+     .option("escape", '"').option("maxRecordsPerFile", ROWS_PER_FILE).csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType = FEATURE_SCHEMA) -> DataFrame:
-    """A CSV file or folder with a header, read back under a declared schema."""
+    """A CSV file or folder with a header, read back under a declared schema.
+
+    An empty field is null, and a quoted empty one is empty text. Quoted fields may hold line breaks.
+    """
     return (spark.read.option("header", True).option("timestampNTZFormat", TIMESTAMP_FORMAT)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("escape", '"').option("nullValue", NO_TEXT).option("multiLine", True).option("lineSep", "\n")
             .option("mode", "FAILFAST").schema(schema).csv(path))
 
 
