@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapline.functions.columns import timestamp_literal, to_datetime
+from tapline.functions.columns import timestamp_literal, to_datetime, wall_clock_micros
 from tapline.operators.features import expand_copies, key_copies
 from tapline.operators.history import DEFAULT_FEATURES, validate_features
 from tapline.operators.grouping import keyed_groups
@@ -105,7 +105,7 @@ def daily_backfill(prints: DataFrame, taps: DataFrame, pays: DataFrame, first=No
           for c in keyed.columns],
         F.col(TIME).alias("_at"), F.lit(True).alias("_event"), *partial_cols)
     day_us = 86_400 * 1_000_000
-    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("_at"))
+    micros = wall_clock_micros(F.col("_at"))
     w = (Window.partitionBy(USER, ITEM).orderBy(micros)
          .rangeBetween(-history_days * day_us, -recent_days * day_us - 1))
     both = anchor_rows.unionByName(event_rows)
@@ -133,8 +133,8 @@ def _schema(features):
     return T.StructType(fields)
 
 
-def write_daily_slices(df: DataFrame, path: str) -> None:
-    """One Parquet partition per anchor day; only the days present in ``df`` are replaced."""
+def write_daily_slices(df: DataFrame, path: str, all_days: bool = False) -> None:
+    """One Parquet partition per anchor day. Days missing from ``df`` stay, unless it holds ``all_days``."""
     (df.withColumn("anchor_day", F.to_date("anchor"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static" if all_days else "dynamic")
      .partitionBy("anchor_day").parquet(path))

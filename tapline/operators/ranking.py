@@ -10,6 +10,9 @@ after the reduction, so no task sees the hot value's rows.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,37 +58,20 @@ def running_counts(counts: DataFrame, value: str, group_cols=(), descending: boo
     w = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1) \
         if group_cols else Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_pid", *group_cols, F.coalesce(F.sum("_total").over(w), F.lit(0)).alias("_offset"))
-    join_on = ["_pid"] + group_cols
-    return (prefixed.join(F.broadcast(offsets), join_on)
-            .withColumn("_before", F.col("_before") + F.col("_offset")).drop("_offset", "_pid"))
-
-
-# Distinct values up to which one task may order them (checked before use).
-SMALL_DISTINCT = 200_000
-
-
-def _few(counts: DataFrame, limit: int) -> bool:
-    """True when ``counts`` has at most ``limit`` rows (the check reads at most limit + 1)."""
-    return counts.limit(limit + 1).count() <= limit
+    offsets = offsets.withColumnsRenamed({c: f"_o_{c}" for c in ["_pid", *group_cols]})
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_o_{c}")) for c in ["_pid", *group_cols]])
+    return prefixed.join(offsets, same).withColumn("_before", F.col("_before") + F.col("_offset")).select(*counts.columns, "_before")
 
 
 def competition_rank(df: DataFrame, value: str, descending: bool = True, name: str = "rank",
-                     partitions: int | None = None, small: int = SMALL_DISTINCT) -> DataFrame:
+                     partitions: int | None = None) -> DataFrame:
     """Add ``name`` (int): 1 + the number of rows with a strictly better ``value``.
 
-    Rows whose value is null get a null rank. When the distinct values are
-    at most ``small`` (checked), one ordered window over them suffices;
-    otherwise ranks come from distributed running counts.
+    Rows whose value is null get a null rank.
     """
     counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-    order = F.col(value).desc() if descending else F.col(value).asc()
-    if _few(counts, small):
-        before = F.coalesce(F.sum("_n").over(Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)),
-                            F.lit(0))
-        ranks = counts.select(F.col(value).alias("_rank_value"), (before + 1).cast("int").alias(name))
-    else:
-        ranks = (running_counts(counts, value, descending=descending, partitions=partitions)
-                 .select(F.col(value).alias("_rank_value"), (F.col("_before") + 1).cast("int").alias(name)))
+    ranks = (running_counts(counts, value, descending=descending, partitions=partitions)
+             .select(F.col(value).alias("_rank_value"), (F.col("_before") + 1).cast("int").alias(name)))
     return df.join(ranks, F.col(value) == F.col("_rank_value"), "left").drop("_rank_value")
 
 
@@ -111,8 +97,7 @@ def top_k_with_ties(counts: DataFrame, value: str, k: int, name: str = "rank") -
     return kept.withColumn(name, mapping[F.col(value)].cast("int"))
 
 
-def exact_quantiles(long_values: DataFrame, group_cols, value: str, probs, small: int = SMALL_DISTINCT,
-                    weight: str | None = None) -> DataFrame:
+def exact_quantiles(long_values: DataFrame, group_cols, value: str, probs, weight: str | None = None) -> DataFrame:
     """Exact quantiles with linear interpolation, per group.
 
     ``long_values`` holds one row per observed value (nulls excluded by the
@@ -121,39 +106,25 @@ def exact_quantiles(long_values: DataFrame, group_cols, value: str, probs, small
     values, between its two neighbours. Returns one row per group that has
     values, with columns ``q0, q1, ...`` in the order of ``probs``.
 
-    Group sizes are fetched (one row per group); the wanted positions, two
-    per quantile and group, form a small table that is broadcast against
-    the ranked distinct values, so no group is gathered into one task.
+    The wanted positions, two per quantile and group, are joined to the
+    ranked distinct values, so no group is gathered into one task.
     """
     group_cols = list(group_cols)
-    spark = long_values.sparkSession
     n = F.sum(weight).cast("long") if weight else F.count(F.lit(1))
     counts = long_values.groupBy(*group_cols, value).agg(n.alias("_n")).where(F.col("_n") > 0)
-    if _few(counts, small):
-        # Spark's percentile keeps one entry per distinct value, which the check bounds.
-        qs = F.percentile(F.col(value).cast("double"), [float(p) for p in probs], F.col("_n"))
-        out = counts.groupBy(*group_cols).agg(qs.alias("_q"))
-        return out.select(*group_cols, *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))])
     ranked = running_counts(counts, value, group_cols)
-    sizes = counts.groupBy(*group_cols).agg(F.sum("_n").alias("_size")).collect()
-    group_fields = [f for f in counts.schema.fields if f.name in group_cols]
-    schema = T.StructType(group_fields + [T.StructField("_q", T.IntegerType()), T.StructField("_pos", T.DoubleType()),
-                                          T.StructField("_k", T.LongType())])
-    rows = []
-    for s in sizes:
-        n = s["_size"]
-        for i, p in enumerate(probs):
-            pos = (n - 1) * float(p)
-            for k in sorted({int(pos // 1), int(-(-pos // 1))}):
-                rows.append((*[s[g] for g in group_cols], i, pos, k))
-    points = spark.createDataFrame(rows, schema).select(
-        *[F.col(g).alias(f"_g_{g}") for g in group_cols], "_q", "_pos", "_k")
+    sizes = counts.groupBy(*group_cols).agg(F.sum("_n").alias("_size"))
+    points = (sizes.select(*[F.col(g).alias(f"_g_{g}") for g in group_cols], "_size",
+                           F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("_q", "_p"))
+              .withColumn("_pos", (F.col("_size") - 1) * F.col("_p"))
+              .withColumn("_k", F.explode(F.array_distinct(F.array(F.floor("_pos"), F.ceil("_pos")))))
+              .drop("_size", "_p"))
     cond = [F.col(g).eqNullSafe(F.col(f"_g_{g}")) for g in group_cols]
     cond.append((F.col("_k") >= F.col("_before")) & (F.col("_k") < F.col("_before") + F.col("_n")))
     match = cond[0]
     for c in cond[1:]:
         match = match & c
-    hit = ranked.join(F.broadcast(points), match, "inner")
+    hit = ranked.join(points, match, "inner")
     per_q = hit.groupBy(*group_cols, "_q", "_pos").agg(
         F.min(F.struct(F.col("_k"), F.col(value).cast("double").alias("v"))).alias("lo"),
         F.max(F.struct(F.col("_k"), F.col(value).cast("double").alias("v"))).alias("hi"))

@@ -61,7 +61,7 @@ def build_from_files(spark: SparkSession, data_dir: str, anchor=None, out: str |
     """
     logs = _logs(spark, data_dir)
     features = build_dataset(logs, anchor)
-    out = out or sinks.output_path(spark, "build_from_files")
+    out = out or sinks.output_path(spark, data_dir, "build_from_files")
     sinks.write_json_record(source_counts({n: load_table(spark, data_dir, n) for n in LOG_NAMES}),
                             f"{out}/source_counts")
     stats = profile.feature_statistics(feature_keys(logs, anchor), weight="_copies")
@@ -76,7 +76,7 @@ def build_and_save(spark: SparkSession, data_dir: str, out: str | None = None, s
                    anchor=None) -> DataFrame:
     """Build the feature table and write it as a CSV folder with a header, replacing
     earlier output; optionally also as one CSV file. Returns the written rows read back."""
-    out = out or sinks.output_path(spark, "feature_table_csv")
+    out = out or sinks.output_path(spark, data_dir, "feature_table_csv")
     features = build_dataset(_logs(spark, data_dir), anchor)
     sinks.write_csv(features, out)
     written = sinks.read_csv(spark, out, FEATURE_SCHEMA)
@@ -94,7 +94,7 @@ def validated_build(spark: SparkSession, data_dir: str, anchor=None, out: str |
     logs = _logs(spark, data_dir)
     features = build_dataset(logs, anchor)
     findings = quality.output_checks(feature_keys(logs, anchor), weight="_copies")
-    out = out or sinks.output_path(spark, "validated_build")
+    out = out or sinks.output_path(spark, data_dir, "validated_build")
     sinks.write_json_record(findings, f"{out}/findings")
     for row in spark.read.json(f"{out}/findings").where(F.col("violations") > 0).collect():
         log.warning("feature check %s on %s: %d rows", row["check"], row["column_name"], row["violations"])
@@ -107,7 +107,7 @@ VALIDATED_BUILD_SQL = feature_sql()
 def build_with_reports(spark: SparkSession, data_dir: str, out: str | None = None, anchor=None) -> DataFrame:
     """Build and write the feature table, then write a summary report, the run summary
     and a metadata record, all computed from the written table. Returns the run summary."""
-    out = out or sinks.output_path(spark, "build_with_reports")
+    out = out or sinks.output_path(spark, data_dir, "build_with_reports")
     written = build_and_save(spark, data_dir, out=f"{out}/feature_table", anchor=anchor)
     summary = profile.run_summary(written, columns=len(written.columns), pipeline_type="spark")
     lines = report_lines(profile.summary_report(written), profile.click_statistics(written),
@@ -133,10 +133,10 @@ def daily_feature_backfill(spark: SparkSession, data_dir: str, out: str | None =
     """
     logs = _logs(spark, data_dir)
     quality.check_required_columns(logs)
-    out = out or sinks.output_path(spark, "daily_feature_backfill")
+    out = out or sinks.output_path(spark, data_dir, "daily_feature_backfill")
     slices = backfill.daily_backfill(logs["prints"], logs["taps"], logs["pays"], first, last)
-    backfill.write_daily_slices(slices, out)
-    return spark.read.parquet(out).drop("anchor_day").select("anchor", *FEATURE_COLUMNS)
+    backfill.write_daily_slices(slices, out, all_days=first is None and last is None)
+    return spark.read.schema(slices.schema).parquet(out).select("anchor", *FEATURE_COLUMNS)
 
 
 DAILY_FEATURE_BACKFILL_SQL = f"""WITH {CANONICAL},

@@ -170,7 +170,7 @@ def summary_report(spark: SparkSession, data_dir: str, run: str = LATEST_RUN, ou
     summary = profile.summary_report(table)
     lines = report_lines(summary, profile.click_statistics(table), profile.audience_statistics(table),
                          table.agg(F.count(F.lit(1)).alias("row_count")), len(table.columns))
-    sinks.write_text_lines(lines, out or sinks.output_path(spark, "summary_report", run))
+    sinks.write_text_lines(lines, out or sinks.output_path(spark, data_dir, "summary_report", run))
     return summary
 
 
@@ -280,7 +280,7 @@ def compare_outputs(spark: SparkSession, data_dir: str, left_run: str = LEFT_RUN
     """Compare two export runs: write shape, columns and distributions as a JSON
     record, and return the mean drift of the label and features."""
     left, right = _sides(spark, data_dir, left_run, right_run)
-    out = out or sinks.output_path(spark, "compare_outputs", f"{left_run}__{right_run}")
+    out = out or sinks.output_path(spark, data_dir, "compare_outputs", f"{left_run}__{right_run}")
     parts = {
         "shape": compare.compare_shape(left, right, left_run, right_run),
         "columns": compare.compare_columns(spark, left, right),
@@ -304,7 +304,7 @@ COMPARE_OUTPUTS_SQL = METRIC_DRIFT_SQL
 def metadata_export(spark: SparkSession, data_dir: str, run: str = LATEST_RUN, out: str | None = None) -> DataFrame:
     """Write ``{created_at, dataset_info}`` for one export run and read it back as a row."""
     summary = profile.run_summary(export_run(spark, data_dir, run), columns=len(FEATURE_COLUMNS))
-    out = out or sinks.output_path(spark, "metadata", run)
+    out = out or sinks.output_path(spark, data_dir, "metadata", run)
     sinks.write_json_record(sinks.metadata_record(summary), out)
     schema = ("created_at timestamp_ntz, dataset_info struct<total_records: bigint, total_columns: int, "
               "click_rate: double, unique_users: bigint, unique_value_props: bigint>")
@@ -314,7 +314,7 @@ def metadata_export(spark: SparkSession, data_dir: str, run: str = LATEST_RUN, o
 
 def result_read_back(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write every export row as a CSV folder with a header and read it back typed."""
-    out = out or sinks.output_path(spark, "feature_exports_csv")
+    out = out or sinks.output_path(spark, data_dir, "feature_exports_csv")
     sinks.write_csv(exports(spark, data_dir), out)
     return sinks.read_csv(spark, out, EXPORT_SCHEMA)
 
@@ -324,7 +324,7 @@ RESULT_READ_BACK_SQL = "SELECT * FROM feature_exports"
 
 def csv_export_single_file(spark: SparkSession, data_dir: str, run: str = LATEST_RUN, out: str | None = None) -> DataFrame:
     """Export one run as a single CSV file with a header and read the file back typed."""
-    out = out or sinks.output_path(spark, "exports", f"{run}.csv")
+    out = out or sinks.output_path(spark, data_dir, "exports", f"{run}.csv")
     sinks.export_csv_file(export_run(spark, data_dir, run).select(*FEATURE_COLUMNS), out)
     return sinks.read_csv(spark, out)
 
