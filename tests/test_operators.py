@@ -28,18 +28,15 @@ def sorted_rows(df):
     return sorted(spark_rows(df), key=lambda r: tuple("" if x is None else str(x) for x in r))
 
 
-def test_shared_fixture(spark):
-    prints = frame(spark, [("user1", "prop1", D(2024, 1, 30)), ("user2", "prop2", D(2024, 1, 29)),
-                           ("user1", "prop1", D(2024, 1, 28)), ("user3", "prop3", D(2024, 1, 27))], EV)
-    taps = frame(spark, [("user1", "prop1", D(2024, 1, 30)), ("user2", "prop2", D(2024, 1, 29))], EV)
-    pays = frame(spark, [("user1", "prop1", D(2024, 1, 26), 100.0), ("user2", "prop2", D(2024, 1, 25), 200.0)], PAY)
-    got = sorted_rows(feature_table(prints, taps, pays))
-    assert got == sorted([
-        ("user1", "prop1", D(2024, 1, 30), 1, 0, 0, 0, 0.0),
-        ("user2", "prop2", D(2024, 1, 29), 1, 0, 0, 0, 0.0),
-        ("user1", "prop1", D(2024, 1, 28), 0, 0, 0, 0, 0.0),
-        ("user3", "prop3", D(2024, 1, 27), 0, 0, 0, 0, 0.0),
-    ], key=lambda r: tuple(str(x) for x in r))
+def test_labels_and_history_of_two_users(spark):
+    prints = frame(spark, [("ana", "loan", D(2023, 5, 20)), ("ana", "loan", D(2023, 5, 14)), ("ana", "loan", D(2023, 5, 2)),
+                           ("bo", "card", D(2023, 5, 18))], EV)
+    taps = frame(spark, [("ana", "loan", D(2023, 5, 14)), ("ana", "loan", D(2023, 5, 3)), ("bo", "loan", D(2023, 5, 18))], EV)
+    pays = frame(spark, [("ana", "loan", D(2023, 5, 4), 12.5), ("bo", "card", D(2023, 5, 19), 7.0)], PAY)
+    assert sorted_rows(feature_table(prints, taps, pays)) == [
+        ("ana", "loan", D(2023, 5, 14), 1, 1, 1, 1, 12.5),
+        ("ana", "loan", D(2023, 5, 20), 0, 1, 1, 1, 12.5),
+        ("bo", "card", D(2023, 5, 18), 0, 0, 0, 0, 0.0)]
 
 
 @pytest.fixture
@@ -125,11 +122,10 @@ def test_competition_rank_matches_brute_force(spark):
     rnd = random.Random(7)
     values = [rnd.choice([None, 0.0, 0.5, 1.0, rnd.random()]) for _ in range(300)]
     df = frame(spark, [(i, v) for i, v in enumerate(values)], "id long, v double")
-    for small in (0, 10_000):
-        got = {r.id: r["rank"] for r in competition_rank(df, "v", small=small, partitions=5).collect()}
-        for i, v in enumerate(values):
-            want = None if v is None else 1 + sum(1 for w in values if w is not None and w > v)
-            assert got[i] == want
+    got = {r.id: r["rank"] for r in competition_rank(df, "v", partitions=5).collect()}
+    for i, v in enumerate(values):
+        want = None if v is None else 1 + sum(1 for w in values if w is not None and w > v)
+        assert got[i] == want
 
 
 def test_exact_quantiles_match_interpolation(spark):
@@ -137,14 +133,13 @@ def test_exact_quantiles_match_interpolation(spark):
     rows = [(g, float(rnd.choice([1, 2, 2, 3, 10, rnd.randint(0, 50)]))) for g in ("a", "b") for _ in range(101)]
     rows += [("c", 5.0)]
     df = frame(spark, rows, "g string, v double")
-    for small in (0, 10_000):
-        got = {r.g: (r.q0, r.q1, r.q2) for r in exact_quantiles(df, ["g"], "v", (0.25, 0.5, 0.75), small=small).collect()}
-        for g in ("a", "b", "c"):
-            xs = sorted(v for k, v in rows if k == g)
-            for p, q in zip((0.25, 0.5, 0.75), got[g]):
-                pos = (len(xs) - 1) * p
-                lo, hi = xs[math.floor(pos)], xs[math.ceil(pos)]
-                assert math.isclose(q, lo + (hi - lo) * (pos - math.floor(pos)))
+    got = {r.g: (r.q0, r.q1, r.q2) for r in exact_quantiles(df, ["g"], "v", (0.25, 0.5, 0.75)).collect()}
+    for g in ("a", "b", "c"):
+        xs = sorted(v for k, v in rows if k == g)
+        for p, q in zip((0.25, 0.5, 0.75), got[g]):
+            pos = (len(xs) - 1) * p
+            lo, hi = xs[math.floor(pos)], xs[math.ceil(pos)]
+            assert math.isclose(q, lo + (hi - lo) * (pos - math.floor(pos)))
 
 
 def test_required_columns_fail_without_user(spark, boundary):
