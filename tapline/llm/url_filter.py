@@ -116,7 +116,7 @@ def host_scores(seeds: DataFrame, links: DataFrame, damping: float = 0.75, steps
                         share("distrust", "all_backward").alias("distrust"))
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = 0.5, id_column: str = "page_id",
+def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = 0.4, id_column: str = "page_id",
                url_column: str = "url", html_column: str = "html") -> DataFrame:
     """One row per page: its id, ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust``.
 

@@ -127,7 +127,7 @@ def ngrams(found: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     counts = np.diff(rows)
     factors = _powers(0xD6E8FEB86659FD93, n + 1)
     total = np.zeros(len(hashes), dtype=np.uint64)
-    for k in range(n):
+    for k in range(min(n, len(hashes))):
         total[: len(hashes) - k] += hashes[k:] * factors[k]
     keep = np.ones(len(hashes), dtype=bool)
     for k in range(1, n):
