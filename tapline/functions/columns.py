@@ -47,6 +47,11 @@ def string_value(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == F.lit("STRING"), value.cast("string"))
 
 
+def number_value(value: Column) -> Column:
+    """The number held by a VARIANT value as a double, or null when it holds anything else."""
+    return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)"), value.cast("double"))
+
+
 def with_payload_item(df: DataFrame, payload: str = "event_data", out: str = "value_prop_id",
                       key: str = ITEM_KEY) -> DataFrame:
     """Add ``out`` by the rule of :func:`item_from_payload`, parsing each payload once.

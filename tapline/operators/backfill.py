@@ -16,11 +16,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapline.functions.columns import timestamp_literal, to_datetime, wall_clock_micros
-from tapline.operators.features import expand_copies, key_copies
+from tapline.functions.columns import shift_days, timestamp_literal, to_datetime, wall_clock_micros
+from tapline.operators.features import expand_copies
 from tapline.operators.history import DEFAULT_FEATURES, validate_features
 from tapline.operators.grouping import keyed_groups
-from tapline.operators.labels import label_keys
+from tapline.operators.labels import labelled_keys
 from tapline.operators.windows import HISTORY_DAYS, RECENT_DAYS, tagged_events
 from tapline.schemas import FEATURE_COLUMNS, ITEM, TIME, USER
 
@@ -80,11 +80,16 @@ def daily_backfill(prints: DataFrame, taps: DataFrame, pays: DataFrame, first=No
     first, last = to_datetime(first), to_datetime(last)
     t = F.col(TIME)
 
-    keys = label_keys(key_copies(prints.where(t.isNotNull())), taps)
+    # only these days can be in a window of the span
+    earliest, recent_end = shift_days(first, -history_days), shift_days(last, -recent_days)
+    in_recent = (t >= timestamp_literal(shift_days(first, -recent_days))) & (t <= timestamp_literal(last))
+    in_history = (t >= timestamp_literal(earliest)) & (t < timestamp_literal(recent_end))
+    keys = labelled_keys(prints.where(in_recent), taps.where(in_recent))
     keyed = keys.withColumn("anchor", F.explode(_anchors(_ceil_day(t), _floor_day(t + _days(recent_days)),
                                                          first, last)))
 
-    events = tagged_events({"prints": prints, "taps": taps, "pays": pays}).where(t.isNotNull() & F.col(USER).isNotNull())
+    logs = {"prints": prints, "taps": taps, "pays": pays}
+    events = tagged_events({name: log.where(in_history) for name, log in logs.items()}).where(F.col(USER).isNotNull())
     partials = []
     for i, f in enumerate(features):
         hit = F.col("source") == F.lit(f.source)

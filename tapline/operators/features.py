@@ -3,8 +3,8 @@
 One output row per impression of the recent window (repeats kept), labelled
 clicked or not and carrying per-(user, item) history features.
 
-Plan: impressions are first reduced to (user, item, time, copies). The label
-join and the history join then run on that key table, which a hot user or a
+Plan: one grouping of impressions and clicks gives (user, item, time, copies,
+clicked). The history join runs on that key table, which a hot user or a
 repeated impression cannot inflate, and each key is finally expanded back to
 its ``copies`` rows. Keys with very many copies are cut into chunks that are
 spread over tasks before they are expanded, so one hot key never becomes one
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapline.operators.history import DEFAULT_FEATURES, aggregate_history, attach_history, validate_features
-from tapline.operators.labels import label_keys
+from tapline.operators.labels import labelled_keys
 from tapline.operators.windows import (
     HISTORY_DAYS,
     RECENT_DAYS,
@@ -57,8 +57,7 @@ def expand_copies(keyed: DataFrame, chunk: int = EXPAND_CHUNK, spread: int | Non
 
 def label_recent(prints: DataFrame, taps: DataFrame, bounds: WindowBounds, chunk: int = EXPAND_CHUNK) -> DataFrame:
     """Recent impressions with ``clicked``: one row per impression."""
-    recent_taps = recent_rows(taps, bounds)
-    keys = label_keys(key_copies(recent_rows(prints, bounds)), recent_taps)
+    keys = labelled_keys(recent_rows(prints, bounds), recent_rows(taps, bounds))
     return expand_copies(keys, chunk).select(USER, ITEM, TIME, "clicked")
 
 
@@ -71,9 +70,8 @@ def feature_keys(prints: DataFrame, taps: DataFrame, pays: DataFrame, anchor=Non
     bounds = resolve_bounds(prints, anchor, recent_days, history_days)
     if bounds is None:
         return _empty(prints.sparkSession, features, label).withColumn("_copies", F.lit(0).cast("bigint"))
-    keys = key_copies(recent_rows(prints, bounds))
-    if label:
-        keys = label_keys(keys, recent_rows(taps, bounds))
+    recent = recent_rows(prints, bounds)
+    keys = labelled_keys(recent, recent_rows(taps, bounds)) if label else key_copies(recent)
     history = aggregate_history(history_events(prints, taps, pays, bounds), features)
     out_cols = [USER, ITEM, TIME] + (["clicked"] if label else []) + [f.name for f in features]
     return attach_history(keys, history, features).select(*out_cols, "_copies")
@@ -106,3 +104,19 @@ def feature_table(prints: DataFrame, taps: DataFrame, pays: DataFrame, anchor=No
                   chunk: int = EXPAND_CHUNK) -> DataFrame:
     """The eight-column feature table in its fixed column order."""
     return build_features(prints, taps, pays, anchor=anchor, chunk=chunk).select(*FEATURE_COLUMNS)
+
+
+def feature_table_all_columns(prints: DataFrame, taps: DataFrame, pays: DataFrame, anchor=None) -> DataFrame:
+    """The feature table with every further column of ``prints`` kept as it is.
+
+    Impressions that differ only in such columns stay separate rows. A further
+    column that has the name of a label or feature gives way to it.
+    """
+    bounds = resolve_bounds(prints, anchor)
+    others = [c for c in prints.columns if c not in FEATURE_COLUMNS]
+    recent = (recent_rows(prints, bounds) if bounds else prints.limit(0)).select(USER, ITEM, TIME, *others)
+    keyed = (feature_keys(prints, taps, pays, bounds and bounds.anchor).drop("_copies")
+             .withColumnsRenamed({c: f"_k_{c}" for c in (USER, ITEM, TIME)}))
+    same = (F.col(USER).eqNullSafe(F.col(f"_k_{USER}")) & F.col(ITEM).eqNullSafe(F.col(f"_k_{ITEM}"))
+            & (F.col(TIME) == F.col(f"_k_{TIME}")))
+    return recent.join(keyed, same).select(*FEATURE_COLUMNS, *others)

@@ -78,21 +78,22 @@ def validate_features(features, sources=("prints", "taps", "pays")) -> tuple[His
     return features
 
 
-def aggregate_history(events: DataFrame, features) -> DataFrame:
-    """One row per non-null (user, item) with at least one event; raw aggregates.
+def aggregate_history(events: DataFrame, features, keys=(USER, ITEM)) -> DataFrame:
+    """One row per non-null key, by default (user, item), with at least one event; raw aggregates.
 
     Map-side partial aggregation runs before the shuffle, so a very active
     key is reduced to one row per task before it moves.
     """
     features = validate_features(features)
-    return keyed_groups(events.where(F.col(USER).isNotNull()), (USER, ITEM), *[f.expression() for f in features])
+    if USER in keys:
+        events = events.where(F.col(USER).isNotNull())
+    return keyed_groups(events, keys, *[f.expression() for f in features])
 
 
-def attach_history(rows: DataFrame, history: DataFrame, features) -> DataFrame:
-    """Left-join history to rows on plain (user, item) equality, zero-filled."""
+def attach_history(rows: DataFrame, history: DataFrame, features, keys=(USER, ITEM)) -> DataFrame:
+    """Left-join history to rows on plain equality of ``keys``, zero-filled."""
     features = validate_features(features)
-    h = history.select(F.col(USER).alias("_h_user"), F.col(ITEM).alias("_h_item"),
-                       *[F.col(f.name) for f in features])
-    joined = rows.join(h, (F.col(USER) == F.col("_h_user")) & (F.col(ITEM) == F.col("_h_item")), "left")
+    h = history.select(*[F.col(k).alias(f"_h_{k}") for k in keys], *[F.col(f.name) for f in features])
+    joined = rows.join(h, [F.col(k) == F.col(f"_h_{k}") for k in keys], "left")
     filled = {f.name: F.coalesce(F.col(f.name), f.zero) for f in features}
-    return joined.withColumns(filled).drop("_h_user", "_h_item")
+    return joined.withColumns(filled).drop(*[f"_h_{k}" for k in keys])

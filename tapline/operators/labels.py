@@ -19,6 +19,19 @@ def distinct_tap_keys(taps: DataFrame) -> DataFrame:
     return taps.select(USER, ITEM, TIME).dropDuplicates()
 
 
+def labelled_keys(prints: DataFrame, taps: DataFrame) -> DataFrame:
+    """Distinct (user, item, time) keys of ``prints`` with ``_copies``, their number of rows, and ``clicked`` (0/1).
+
+    Both logs go through one grouping, which takes null as equal to null; no join is needed. Rows without a time
+    are left out.
+    """
+    both = (prints.select(USER, ITEM, TIME, F.lit(0).alias("_tap"))
+            .unionByName(taps.select(USER, ITEM, TIME, F.lit(1).alias("_tap"))).where(F.col(TIME).isNotNull()))
+    return (both.groupBy(USER, ITEM, TIME)
+            .agg(F.count_if(F.col("_tap") == 0).alias("_copies"), F.max("_tap").alias("clicked"))
+            .where("_copies > 0"))
+
+
 def label_keys(keys: DataFrame, taps: DataFrame) -> DataFrame:
     """Add ``clicked`` (0/1) to rows keyed by (user, item, time).
 
@@ -62,4 +75,6 @@ def pay_without_tap(taps: DataFrame, pays: DataFrame) -> DataFrame:
                  .select(F.col(USER).alias("_f_user"), F.col(ITEM).alias("_f_item"), "_first_tap"))
     cond = ((F.col(USER) == F.col("_f_user")) & (F.col(ITEM) == F.col("_f_item"))
             & (F.col("_first_tap") <= F.col(TIME)))
-    return pays.join(first_tap, cond, "left_anti")
+    # payments with a null key match nothing; kept out of the join, they can't pile up in one of its tasks
+    complete = F.col(USER).isNotNull() & F.col(ITEM).isNotNull() & F.col(TIME).isNotNull()
+    return pays.where(complete).join(first_tap, cond, "left_anti").unionByName(pays.where(~complete))

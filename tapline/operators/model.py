@@ -7,8 +7,11 @@ only; scoring reads the features alone, so equal inputs get equal scores.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -33,13 +36,15 @@ def model_inputs(df: DataFrame) -> DataFrame:
     return df.withColumns(cols)
 
 
-def train_click_model(rows: DataFrame, reg: float = 1e-4, max_iter: int = 100) -> PipelineModel:
-    """Fit logistic regression of ``clicked`` on the history features."""
+def train_click_model(rows: DataFrame, reg: float = 1e-4, max_iter: int = 100,
+                      weight: str | None = None) -> PipelineModel:
+    """Fit logistic regression of ``clicked`` on the history features; a row counts ``weight`` times."""
     data = model_inputs(rows).where(F.col("clicked").isin(0, 1)).withColumn("_label", F.col("clicked").cast("double"))
+    weighted = {"weightCol": weight} if weight else {}
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(INPUT_COLUMNS), outputCol="_features"),
         LogisticRegression(featuresCol="_features", labelCol="_label", regParam=reg, maxIter=max_iter,
-                           probabilityCol="_probability", rawPredictionCol="_raw", predictionCol="_prediction"),
+                           probabilityCol="_probability", rawPredictionCol="_raw", predictionCol="_prediction", **weighted),
     ])
     return pipeline.fit(data)
 
@@ -59,3 +64,35 @@ def rank_offers(scored_keys: DataFrame) -> DataFrame:
     """
     w = Window.partitionBy(USER).orderBy(F.col("score").desc(), F.col(ITEM))
     return scored_keys.withColumn("rank", F.row_number().over(w))
+
+
+def _loss(probability: float, clicked: float) -> float:
+    """Mean log loss when a share ``clicked`` of the rows is clicked and all get the same ``probability``."""
+    return -(clicked * math.log(probability) + (1 - clicked) * math.log(1 - probability))
+
+
+def evaluate_week(train: DataFrame, test: DataFrame, copies: str = "_copies") -> dict:
+    """Train on one week's feature keys, score another's, and compare with the training rows' click rate.
+
+    Both tables hold keys that stand for ``copies`` rows each. The area under the curve and both losses are None
+    when the training rows lack a label; the area also when the test rows do.
+    """
+    counts = [F.coalesce(F.sum(copies), F.lit(0)).alias("rows"),
+              F.coalesce(F.sum(F.col(copies) * F.col("clicked")), F.lit(0)).alias("clicks")]
+    seen, tried = train.agg(*counts).first(), test.agg(*counts).first()
+    out = {"train_rows": seen["rows"], "test_rows": tried["rows"],
+           "click_rate": tried["clicks"] / tried["rows"] if tried["rows"] else None,
+           "auc": None, "log_loss": None, "baseline_log_loss": None}
+    if not tried["rows"] or not 0 < seen["clicks"] < seen["rows"]:
+        return out
+    scored = (score_rows(train_click_model(train, weight=copies), test)
+              .groupBy("score", F.col("clicked").cast("double").alias("clicked"))
+              .agg(F.sum(copies).cast("double").alias("rows")))
+    given = F.when(F.col("clicked") == 1, F.col("score")).otherwise(1 - F.col("score"))
+    out["log_loss"] = scored.agg(F.sum(-F.log(F.greatest(given, F.lit(1e-15))) * F.col("rows")) / F.sum("rows")).first()[0]
+    out["baseline_log_loss"] = _loss(seen["clicks"] / seen["rows"], out["click_rate"])
+    if 0 < tried["clicks"] < tried["rows"]:
+        # without bins every distinct score is a threshold, so that ties count half
+        out["auc"] = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="clicked", weightCol="rows",
+                                                   numBins=0).evaluate(scored)
+    return out

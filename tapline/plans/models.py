@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapline.operators import model
-from tapline.operators.features import feature_table
+from tapline.operators.features import feature_keys, feature_table
 from tapline.schemas import FEATURE_NAMES, ITEM, TIME, USER
 from tapline.sources.logs import load_logs
 
@@ -34,3 +34,22 @@ def offer_ranking_per_user(spark: SparkSession, data_dir: str, train_anchor=TRAI
     pairs = (latest.where(F.col(USER).isNotNull() & F.col(ITEM).isNotNull())
              .groupBy(USER, ITEM).agg(*[F.first(n).alias(n) for n in FEATURE_NAMES]))
     return model.rank_offers(model.score_rows(fitted, pairs)).select(USER, ITEM, "score", "rank")
+
+
+BACKTEST_SCHEMA = ("anchor timestamp_ntz, train_rows bigint, test_rows bigint, click_rate double, auc double, "
+                   "log_loss double, baseline_log_loss double")
+
+
+def click_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest the click model: for every eighth day back from the latest, train on the week before and test.
+
+    Windows span eight dates, so no impression is tested twice. Each anchor needs 29 days of log before it.
+    """
+    prints, taps, pays = load_logs(spark, data_dir)
+    span = prints.agg(F.min(TIME).alias("first"), F.max(TIME).alias("last")).first()
+    anchor, weeks = span["last"], []
+    while anchor and anchor - dt.timedelta(days=29) >= span["first"]:
+        train, test = (feature_keys(prints, taps, pays, anchor=day) for day in (anchor - dt.timedelta(days=8), anchor))
+        weeks.append({"anchor": anchor, **model.evaluate_week(train, test)})
+        anchor -= dt.timedelta(days=8)
+    return spark.createDataFrame(weeks, BACKTEST_SCHEMA)
