@@ -28,20 +28,20 @@ def _day() -> Column:
     return F.make_dt_interval(F.lit(1))
 
 
-def _days(n: int) -> Column:
+def days(n: int) -> Column:
     return F.make_dt_interval(F.lit(n))
 
 
-def _floor_day(ts: Column) -> Column:
+def floor_day(ts: Column) -> Column:
     return F.to_date(ts).cast("timestamp_ntz")
 
 
-def _ceil_day(ts: Column) -> Column:
-    floor = _floor_day(ts)
+def ceil_day(ts: Column) -> Column:
+    floor = floor_day(ts)
     return F.when(floor == ts, floor).otherwise(floor + _day())
 
 
-def _anchors(lo: Column, hi: Column, first: dt.datetime, last: dt.datetime) -> Column:
+def anchor_days(lo: Column, hi: Column, first: dt.datetime, last: dt.datetime) -> Column:
     """Midnights in [lo, hi] intersected with [first, last], as an array."""
     start = F.greatest(lo, timestamp_literal(first))
     stop = F.least(hi, timestamp_literal(last))
@@ -85,7 +85,7 @@ def daily_backfill(prints: DataFrame, taps: DataFrame, pays: DataFrame, first=No
     in_recent = (t >= timestamp_literal(shift_days(first, -recent_days))) & (t <= timestamp_literal(last))
     in_history = (t >= timestamp_literal(earliest)) & (t < timestamp_literal(recent_end))
     keys = labelled_keys(prints.where(in_recent), taps.where(in_recent))
-    keyed = keys.withColumn("anchor", F.explode(_anchors(_ceil_day(t), _floor_day(t + _days(recent_days)),
+    keyed = keys.withColumn("anchor", F.explode(anchor_days(ceil_day(t), floor_day(t + days(recent_days)),
                                                          first, last)))
 
     logs = {"prints": prints, "taps": taps, "pays": pays}

@@ -12,9 +12,17 @@ from tapline.operators.features import feature_keys as build_keys
 from tapline.operators.features import feature_table as build_feature_table
 from tapline.operators.report import report_lines
 from tapline.plans.sqlparts import CANONICAL, feature_sql
-from tapline.schemas import FEATURE_COLUMNS, FEATURE_SCHEMA
+from tapline.schemas import FEATURE_COLUMNS, FEATURE_SCHEMA, REQUIRED_COLUMNS
 from tapline.sources import sinks
-from tapline.sources.logs import LOG_NAMES, load_canonical, load_table, source_counts
+from tapline.sources.logs import (
+    LOG_NAMES,
+    canonical,
+    load_canonical,
+    load_table,
+    read_event_json,
+    read_pays_csv,
+    source_counts,
+)
 
 log = logging.getLogger(__name__)
 
@@ -59,16 +67,34 @@ def build_from_files(spark: SparkSession, data_dir: str, anchor=None, out: str |
 
     Side outputs under ``out``: rows per source and feature statistics (JSON).
     """
-    logs = _logs(spark, data_dir)
-    features = build_dataset(logs, anchor)
     out = out or sinks.output_path(spark, data_dir, "build_from_files")
-    sinks.write_json_record(source_counts({n: load_table(spark, data_dir, n) for n in LOG_NAMES}),
-                            f"{out}/source_counts")
+    return _build_with_figures(_logs(spark, data_dir), {n: load_table(spark, data_dir, n) for n in LOG_NAMES}, out, anchor)
+
+
+def _build_with_figures(logs: dict[str, DataFrame], sources: dict[str, DataFrame], out: str, anchor) -> DataFrame:
+    """The feature table; rows per source and feature statistics are written under ``out``."""
+    features = build_dataset(logs, anchor)
+    sinks.write_json_record(source_counts(sources), f"{out}/source_counts")
     stats = profile.feature_statistics(feature_keys(logs, anchor), weight="_copies")
     sinks.write_json_record(stats, f"{out}/feature_statistics")
     return features
 
 
+def build_from_raw_files(spark: SparkSession, root: str, out: str, anchor=None) -> DataFrame:
+    """The feature table from raw files: JSON lines under ``root/prints`` and ``root/taps``, CSV files under ``root/pays``.
+
+    A malformed line stops the job, and so does a log without a required column, before anything is built. The files
+    are parsed once, into typed tables under ``out/logs``; rows per source and feature statistics go under ``out`` too.
+    """
+    logs = {name: canonical(read_event_json(spark, f"{root}/{name}", strict=True)) for name in ("prints", "taps")}
+    logs["pays"] = canonical(read_pays_csv(spark, f"{root}/pays"))
+    quality.check_required_columns(logs)
+    for name, log in logs.items():
+        log.select(*REQUIRED_COLUMNS[name]).write.mode("overwrite").parquet(f"{out}/logs/{name}")
+        logs[name] = spark.read.parquet(f"{out}/logs/{name}")
+    return _build_with_figures(logs, logs, out, anchor)
+
+
 BUILD_FROM_FILES_SQL = feature_sql()
 
 

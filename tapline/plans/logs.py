@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapline.operators import activity, labels, quality
+from tapline.operators import activity, cleaning, labels, quality
 from tapline.operators.grouping import keyed_groups
 from tapline.operators.windows import resolve_bounds
 from tapline.plans.sqlparts import BOUNDS, CANONICAL
-from tapline.schemas import ITEM, USER
-from tapline.sources.logs import LOG_NAMES, item_key_column, load_canonical, load_table, source_counts as count_sources
+from tapline.schemas import AMOUNT, ITEM, TIME, USER
+from tapline.sources import sinks
+from tapline.sources.logs import LOG_NAMES, canonical, item_key_column, load_canonical, load_table, source_counts as count_sources
 
 
 def _canonical_logs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -256,3 +257,43 @@ l AS (SELECT CAST(p."timestamp" AS DATE) AS day,
              AND t.value_prop_id IS NOT DISTINCT FROM p.value_prop_id) AS INTEGER) AS clicked
       FROM canonical_prints p WHERE p."timestamp" IS NOT NULL)
 SELECT day, count(*) AS impressions, sum(clicked) AS clicks, sum(clicked) / count(*) AS click_rate FROM l GROUP BY day"""
+
+
+def clean_event_logs(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The three logs with offers' text variants unified, unusable rows set aside and repeated deliveries removed.
+
+    Written under ``out``: ``clean`` (one partition per log), ``quarantine`` (original values and the reason) and
+    ``counts`` (rows corrected, quarantined and removed per log). A row counts as corrected if it is usable and its
+    user or offer had other text. Returns the clean rows.
+    """
+    parts = []
+    for name in LOG_NAMES:
+        log = load_table(spark, data_dir, name)
+        payload = F.col("event_data") if "event_data" in log.columns else F.lit(None).cast("string")
+        log = canonical(log.withColumn("payload", payload))
+        amount = F.col(AMOUNT) if AMOUNT in log.columns else F.lit(None).cast("double")
+        parts.append(log.select(F.lit(name).alias("source"), USER, ITEM, TIME, "received_at", amount.alias(AMOUNT), "payload"))
+    checked = cleaning.checked_events(parts[0].unionByName(parts[1]).unionByName(parts[2]))
+    out = out or sinks.output_path(spark, data_dir, "clean_event_logs")
+    found = cleaning.clean_events(checked)
+    found.write.mode("overwrite").partitionBy("source").parquet(f"{out}/clean")
+    cleaning.quarantined_events(checked).write.mode("overwrite").parquet(f"{out}/quarantine")
+    clean = spark.read.schema(found.schema).parquet(f"{out}/clean")
+    zero = F.lit(0).cast("long")
+    counts = (clean.select("source", "corrected", zero.alias("quarantined"), (F.col("copies") - 1).alias("removed"))
+              .unionByName(spark.read.parquet(f"{out}/quarantine")
+                           .select("source", zero.alias("corrected"), F.lit(1).alias("quarantined"), zero.alias("removed")))
+              .groupBy("source").agg(*[F.sum(c).alias(c) for c in ("corrected", "quarantined", "removed")]))
+    sinks.write_json_record(counts, f"{out}/counts")
+    return clean.select(*cleaning.CLEAN_COLUMNS)
+
+
+_TRIMMED = "nullif(trim({}, '" + cleaning.WHITE_SPACE + "'), '')"
+CLEAN_EVENT_LOGS_SQL = f"""WITH {CANONICAL},
+ev AS (SELECT 'prints' AS source, *, NULL::DOUBLE AS amount FROM canonical_prints
+       UNION ALL SELECT 'taps', *, NULL FROM canonical_taps
+       UNION ALL SELECT 'pays', user_id, value_prop_id, "timestamp", received_at, amount FROM canonical_pays),
+clean AS (SELECT DISTINCT source, {_TRIMMED.format("user_id")} AS user_id,
+                 nfc_normalize(lower({_TRIMMED.format("value_prop_id")})) AS value_prop_id, "timestamp", received_at, amount
+          FROM ev)
+SELECT * FROM clean WHERE user_id IS NOT NULL AND value_prop_id IS NOT NULL AND "timestamp" IS NOT NULL"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapline.operators import attribution, features, point_in_time
+from tapline.operators import attribution, features, lateness, point_in_time
 from tapline.operators.history import DEFAULT_FEATURES, HistoryFeature, aggregate_history, attach_history
 from tapline.operators.windows import history_events, resolve_bounds, tagged_events
 from tapline.plans.sqlparts import BOUNDS, CANONICAL, HISTORY_EVENTS, feature_sql
@@ -103,3 +103,37 @@ SELECT p.user_id, p.value_prop_id, p."timestamp",
        coalesce(n_pay, 0) AS pay_count_3w, coalesce(paid, 0) AS total_amount_3w
 FROM canonical_prints p LEFT JOIN hist h USING (user_id, value_prop_id, "timestamp")
 WHERE p."timestamp" >= (SELECT min("timestamp") + INTERVAL 21 DAY FROM canonical_prints)"""
+
+
+def late_data_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per anchor day, the label and feature means known at the day's end beside the final ones."""
+    return lateness.late_data_impact(*load_logs(spark, data_dir))
+
+
+_METRICS = {"clicked": "clicked", "print_count_3w": "n_print", "tap_count_3w": "n_tap", "pay_count_3w": "n_pay",
+            "total_amount_3w": "paid"}
+LATE_DATA_IMPACT_SQL = f"""WITH {CANONICAL},
+versions AS (SELECT d, version FROM (SELECT unnest(generate_series(min("timestamp") + INTERVAL 21 DAY, max("timestamp"),
+                                                                   INTERVAL 1 DAY)) AS d FROM canonical_prints),
+                    (VALUES ('known'), ('final')) v(version)),
+ev AS (SELECT 'prints' AS source, user_id, value_prop_id, "timestamp" AS happened, received_at, NULL::DOUBLE AS amount FROM canonical_prints
+       UNION ALL SELECT 'taps', user_id, value_prop_id, "timestamp", received_at, NULL FROM canonical_taps
+       UNION ALL SELECT 'pays', user_id, value_prop_id, "timestamp", received_at, amount FROM canonical_pays),
+seen AS (SELECT * FROM ev JOIN versions ON happened BETWEEN d - INTERVAL 21 DAY AND d
+                                       AND (version = 'final' OR received_at < d + INTERVAL 1 DAY)),
+hist AS (SELECT d, version, user_id, value_prop_id, count(*) FILTER (WHERE source = 'prints') AS n_print,
+                count(*) FILTER (WHERE source = 'taps') AS n_tap, count(*) FILTER (WHERE source = 'pays') AS n_pay,
+                sum(amount) AS paid
+         FROM seen WHERE happened < d - INTERVAL 7 DAY GROUP BY ALL),
+tapped AS (SELECT DISTINCT d, version, user_id, value_prop_id, happened, 1 AS hit FROM seen WHERE source = 'taps'),
+labelled AS (SELECT s.*, coalesce(hit, 0) AS clicked FROM seen s LEFT JOIN tapped t
+             ON t.d = s.d AND t.version = s.version AND t.happened = s.happened AND t.user_id IS NOT DISTINCT FROM s.user_id
+             AND t.value_prop_id IS NOT DISTINCT FROM s.value_prop_id
+             WHERE source = 'prints' AND s.happened >= s.d - INTERVAL 7 DAY),
+means AS (SELECT d, version, count(*) AS n, {", ".join(f"avg(coalesce({c}, 0)) AS {m}" for m, c in _METRICS.items())}
+          FROM labelled LEFT JOIN hist USING (d, version, user_id, value_prop_id) GROUP BY d, version)
+""" + "\nUNION ALL ".join(
+    f"""SELECT v.d AS anchor, '{m}' AS metric, coalesce(k.n, 0) AS known_rows, coalesce(f.n, 0) AS final_rows,
+       k.{m} AS known_mean, f.{m} AS final_mean
+FROM versions v LEFT JOIN means k ON k.d = v.d AND k.version = 'known' LEFT JOIN means f ON f.d = v.d AND f.version = 'final'
+WHERE v.version = 'final'""" for m in _METRICS)

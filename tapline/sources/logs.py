@@ -8,6 +8,9 @@ normalises text, so ``'LOAN_OFFER'`` and ``' loan_offer'`` stay two items.
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +23,7 @@ from tapline.functions.columns import (
     with_payload_item,
 )
 from tapline.schemas import AMOUNT, ITEM, RAW_PAY_SCHEMA, TIME, USER
+from tapline.sources.sinks import read_csv
 
 # Raw column names and the canonical names they take.
 CANONICAL_RENAMES = {
@@ -133,30 +137,60 @@ JSON_EVENT_SCHEMA = T.StructType([
 CSV_PAY_SCHEMA = T.StructType([f for f in RAW_PAY_SCHEMA.fields if f.name != "received_at"])
 
 
-def read_event_json(spark: SparkSession, path: str, schema: T.StructType | None = JSON_EVENT_SCHEMA) -> DataFrame:
+def read_event_json(spark: SparkSession, path: str, schema: T.StructType | None = JSON_EVENT_SCHEMA,
+                    strict: bool = False) -> DataFrame:
     """JSON-lines impressions or clicks.
 
     With a declared schema, fields bind by name and absent fields are null;
     ``event_data`` is kept as a VARIANT so that only a real object yields an
     item. With ``schema=None`` the layout is inferred (one extra pass).
+    A malformed line gives nulls; with ``strict`` it stops the job, and a
+    declared field that no line has is left out of the result.
     """
     reader = spark.read
     if schema is not None:
+        if strict:
+            schema = T.StructType([f for f in schema if f.name in _json_fields(spark, path, schema.names)])
         reader = reader.schema(schema)
-    return reader.option("mode", "PERMISSIVE").json(path)
+    return reader.option("mode", "FAILFAST" if strict else "PERMISSIVE").json(path)
+
+
+def _json_fields(spark: SparkSession, path: str, names: list[str]) -> list[str]:
+    """Which of ``names`` the JSON lines have. Each search ends at the first line with the field; no lines lack none."""
+    lines = spark.read.option("singleVariantColumn", "line").json(path)
+    found = [n for n in names if not lines.where(F.try_variant_get("line", f"$.{n}", "variant").isNotNull()).isEmpty()]
+    return found or ([] if not lines.isEmpty() else list(names))
+
+
+def _csv_headers(spark: SparkSession, path: str) -> list[tuple[str, list[str]]]:
+    """The different first lines of the files under ``path``, each with the paths of its files."""
+    lines = (spark.read.option("lineSep", "\n").text(path)
+             .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+                     F.monotonically_increasing_id().alias("place"), "value").where("block = 0"))
+    first = lines.groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    return [tuple(r) for r in first.groupBy("header").agg(F.collect_list("file")).collect()]
 
 
 def read_pays_csv(spark: SparkSession, path: str, declared: bool = False) -> DataFrame:
     """Payment CSV files with a header.
 
-    By default columns bind by header name and are then cast by name, so
-    files may order their columns differently. ``declared=True`` binds the
-    declared schema by position and rejects a header that does not match it.
+    By default every file binds its columns by its own header, so files of
+    one folder may order them differently; a column that only some files have
+    is null for the others. ``declared=True`` binds the declared schema by
+    position and rejects a header that does not match it.
     """
     if declared:
         return (spark.read.option("header", True).option("enforceSchema", False)
                 .schema(CSV_PAY_SCHEMA).csv(path))
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    parts = []
+    for header, files in _csv_headers(spark, path):
+        names = next(csv.reader([header.removeprefix("\ufeff").rstrip("\r")]))
+        layout = T.StructType([T.StructField(n, T.StringType()) for n in names])
+        part = read_csv(spark, path, layout, line_sep="\r\n" if header.endswith("\r") else "\n")
+        parts.append(part.where(F.col("_metadata.file_path").isin(files)).select(*[F.col(f"`{n}`") for n in names]))
+    if not parts:
+        return spark.createDataFrame([], CSV_PAY_SCHEMA)
+    raw = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     casts = {
         "pay_date": F.try_to_date(F.col("pay_date"), "yyyy-MM-dd"),
         "total": F.col("total").try_cast("double"),

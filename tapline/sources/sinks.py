@@ -56,14 +56,14 @@ def write_csv(df: DataFrame, path: str, single_writer: bool = False) -> None:
      .option("escape", '"').option("maxRecordsPerFile", ROWS_PER_FILE).csv(path))
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType = FEATURE_SCHEMA) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType = FEATURE_SCHEMA, line_sep: str = "\n") -> DataFrame:
     """A CSV file or folder with a header, read back under a declared schema.
 
     An empty field is null, and a quoted empty one is empty text. Quoted fields may hold line breaks.
     """
     return (spark.read.option("header", True).option("timestampNTZFormat", TIMESTAMP_FORMAT)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("escape", '"').option("nullValue", NO_TEXT).option("multiLine", True).option("lineSep", "\n")
+            .option("escape", '"').option("nullValue", NO_TEXT).option("multiLine", True).option("lineSep", line_sep)
             .option("mode", "FAILFAST").schema(schema).csv(path))
 
 

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from tapline.functions.columns import payload_shape
 from tapline.sources import landing, logs, sinks
 from tapline.schemas import FEATURE_SCHEMA
+from tapline.operators.quality import MissingColumnsError
+from tapline.plans import builds
 from tapline.plans.features import feature_table as feature_job
+from tapline.plans.landing import ingest_landing
 from tests.conftest import sf_dir, spark_rows
 
 D = dt.datetime
@@ -79,6 +82,44 @@ def test_csv_reader_binds_by_header(spark):
         logs.read_pays_csv(spark, f"{root}/pays2", declared=True).collect()
 
 
+def test_csv_files_of_one_folder_bind_by_their_own_headers(spark):
+    root = tempfile.mkdtemp()
+    write(f"{root}/a b.csv", 'pay_date,total,user_id,value_prop\n2024-01-09,10.50,"","x\ny, ""z"""\n')
+    write(f"{root}/b.csv", "\ufeffuser_id,value_prop,pay_date,total\nu2, b ,2024-01-10,4.5\n,,,\n")
+    write(f"{root}/c.csv", "value_prop,user_id,pay_date\r\nc,u3,2024-01-11\r\n")
+    got = spark_rows(logs.canonical(logs.read_pays_csv(spark, root)).select("user_id", "value_prop_id", "timestamp", "amount"))
+    assert sorted(got, key=str) == sorted([("", 'x\ny, "z"', D(2024, 1, 9), 10.5), ("u2", " b ", D(2024, 1, 10), 4.5),
+                                           (None, None, None, None), ("u3", "c", D(2024, 1, 11), None)], key=str)
+
+
+def test_raw_files_without_a_required_column_stop_the_build(spark):
+    root = tempfile.mkdtemp()
+    line = '{"day": "2024-01-30", "event_data": {"value_prop": "a"}, "user_id": "u1"}\n'
+    write(f"{root}/prints/1.json", line + line)
+    write(f"{root}/taps/1.json", line)
+    write(f"{root}/pays/1.csv", "user_id,value_prop,pay_date,total\nu1,a,2024-01-10,4.5\n")
+    assert spark_rows(builds.build_from_raw_files(spark, root, f"{root}/out")) == [("u1", "a", D(2024, 1, 30), 1, 0, 0, 1, 4.5)] * 2
+    write(f"{root}/taps/1.json", '{"day": "2024-01-30", "event_data": null}\n')
+    with pytest.raises(MissingColumnsError):
+        builds.build_from_raw_files(spark, root, f"{root}/out2")
+    write(f"{root}/taps/1.json", line + "{broken\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        builds.build_from_raw_files(spark, root, f"{root}/out3")
+    assert not os.path.exists(f"{root}/out2")
+
+
+def test_landing_ingest_resumes(spark):
+    root, out = tempfile.mkdtemp(), tempfile.mkdtemp()
+    line = '{"day": "2024-01-30", "event_data": {"value_prop": "a"}, "user_id": "%s"}\n'
+    write(f"{root}/landing/prints/1.jsonl", line % "u1" + "bad\n")
+    assert ingest_landing(spark, root, out).count() == 1
+    write(f"{root}/landing/taps/2.jsonl", line % "u2")
+    for _ in range(2):
+        got = ingest_landing(spark, root, out).select("source", "user_id", "line_no").collect()
+        assert sorted(map(tuple, got)) == [("prints", "u1", 1), ("taps", "u2", 1)]
+    assert sorted(n for n in os.listdir(f"{out}/events") if n.startswith("_batch")) == ["_batch=0", "_batch=1"]
+
+
 def test_item_key_preference(spark):
     df = spark.createDataFrame([("x", '{"value_prop": "y"}')], "value_prop string, event_data string")
     assert logs.item_key_column(df) == "value_prop"

@@ -1,6 +1,6 @@
 import pytest
 
-from tapline.plans import models, offers, training
+from tapline.plans import logs, models, offers, training
 from tests.conftest import assert_same_rows, duck, sf_dir
 
 CASES = [
@@ -9,6 +9,8 @@ CASES = [
     ("user_and_offer_history", training.user_and_offer_history, training.USER_AND_OFFER_HISTORY_SQL),
     ("user_offer_recency", training.user_offer_recency, training.USER_OFFER_RECENCY_SQL),
     ("point_in_time_features", training.point_in_time_features, training.POINT_IN_TIME_FEATURES_SQL),
+    ("late_data_impact", training.late_data_impact, training.LATE_DATA_IMPACT_SQL),
+    ("clean_event_logs", logs.clean_event_logs, logs.CLEAN_EVENT_LOGS_SQL),
     ("payment_attribution", offers.payment_attribution, offers.PAYMENT_ATTRIBUTION_SQL),
     ("position_adjusted_click_rates", offers.position_adjusted_click_rates, offers.POSITION_ADJUSTED_CLICK_RATES_SQL),
     ("volume_anomalies", offers.volume_anomalies, offers.VOLUME_ANOMALIES_SQL),
