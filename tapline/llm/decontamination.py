@@ -28,6 +28,7 @@ from tapline.llm.words import mixed, ngrams, words
 RUN = 3
 WALKS, SAMPLES, PLACES = 8, 10, 3
 ITEMS_AT_ONCE = 20_000
+PAIRS_AT_ONCE = 1 << 22  # places where a run of a text meets a run of an item; beyond it, texts and items are halved
 FOUND_SCHEMA = "item string, distance int, first_word int, n_words int"
 
 
@@ -132,11 +133,31 @@ def best_match(item: np.ndarray, window: np.ndarray) -> tuple[int, int, int]:
     return int(cost[end]), int(begin[end]), end
 
 
-def find_passages(items: Items, texts: pa.Array) -> list[tuple[int, int, int, int, int]]:
-    """``(row, item, distance, first word, words)``: the best passage for each item in each text, if near enough."""
+def _halves(items: Items, own: np.ndarray) -> Iterator[Items]:
+    """The index of ``items`` in two: of the first half of the item numbers ``own``, and of the others."""
+    middle = own[len(own) // 2]
+    for first in (True, False):
+        runs, keys = (items.run_item < middle) == first, (items.key_item < middle) == first
+        yield items._replace(runs=items.runs[runs], run_item=items.run_item[runs], run_place=items.run_place[runs],
+                             keys=items.keys[keys], key_item=items.key_item[keys])
+
+
+def find_passages(items: Items, texts: pa.Array, most: int = PAIRS_AT_ONCE) -> list[tuple[int, int, int, int, int]]:
+    """``(row, item, distance, first word, words)``: the best passage for each item in each text, if near enough.
+
+    Frequent runs in many items meet often: beyond ``most`` meetings, one half is searched after the other.
+    """
     found = words(texts, fold_case=True)
     grams, rows = ngrams(found, RUN)
     hits = np.flatnonzero(items.filled[grams & np.uint64(0xFFFFF)])
+    meetings = np.searchsorted(items.runs, grams[hits], side="right") - np.searchsorted(items.runs, grams[hits])
+    own = np.unique(items.run_item)
+    if meetings.sum() > most and len(texts) > 1:
+        half = len(texts) // 2
+        return find_passages(items, texts[:half], most) + [
+            (half + row, *match) for row, *match in find_passages(items, texts[half:], most)]
+    if meetings.sum() > most and len(own) > 1:
+        return [match for part in _halves(items, own) for match in find_passages(part, texts, most)]
     of_hit, of_run = _pairs(items.runs, grams[hits])
     if not len(of_hit):
         return []
@@ -210,7 +231,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, max_edit_percent:
 
     Columns: the document's and the item's id, the edit distance in words (at most ``max_edit_percent`` of the item's
     words), and the passage's first word and length. A-Z count as a-z. Null and wordless texts and items match
-    nothing; repeated rows match alike. Items are searched for ``ITEMS_AT_ONCE`` at a time, each lot in all texts.
+    nothing; an item of fewer than ``RUN`` words matches only a text that has no others. Repeated rows match alike.
+    Items are searched for ``ITEMS_AT_ONCE`` at a time, each lot in all texts.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     schema = f"id {texts.schema['id'].dataType.simpleString()}, {FOUND_SCHEMA}"

@@ -135,6 +135,7 @@ def test_edited_benchmark_passages_are_found():
         texts.append(" ".join([sentence(dice, 50, 5000), *words, sentence(dice, 30, 5000)]))
     found = {(row, item) for row, item, *_ in find_passages(ready, pa.array(texts))}
     assert len(found & {(i, i) for i in range(40)}) >= 37 and all(row == item for row, item in found)
+    assert sorted(find_passages(ready, pa.array(texts), most=5)) == sorted(find_passages(ready, pa.array(texts)))
 
 
 def test_held_out_languages_and_mixed_text(spark):
