@@ -1,10 +1,12 @@
 """Line dedup: lines that an earlier document holds in the same order are deleted from the later one.
 
-Two documents overlap where they share the hash of a line long enough to be rare by nature. Every such line points
-to the first document that holds it, so a line in a million documents makes a million pointers, not all pairs. A
-later document is then aligned with each earlier one it points to, as patience diff does it: lines that occur once
-are the anchors, their longest increasing sequence is kept, and the blocks grow over the short lines that follow
-equally in both. Aligned blocks are deleted from the later document.
+Two documents overlap where they share a run of lines long enough to be rare by nature: from each line, the shortest
+run forward and the shortest run backward that has enough words. A long line is such a run by itself, short lines are
+one together with their neighbours. So the runs cover every shared block with enough words up to its first and last
+line, whatever its lines are like. A run points to the first document that holds it, so a run in a million documents
+makes a million pointers, not all pairs. A later document is then aligned with each earlier one it points to, as
+patience diff does it: lines that occur once are the anchors, and their longest increasing sequence is kept. Aligned
+runs are deleted from the later document.
 """
 
 from __future__ import annotations
@@ -19,52 +21,65 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapline.llm.batches import slices
-from tapline.llm.words import mixed, text_lines, words
+from tapline.llm.words import Lines, run_hashes, text_lines, words
 
-LINE_SCHEMA = "line long, number int, following int, gap long"
+RUN_SCHEMA = "run long, number int, reach int"
 
 
-def _long_lines(min_words: int):
-    """Lines of ``min_words`` words or more: hash, number, and count and hash of the short lines up to the next."""
+def _rare_runs(lines: Lines, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and own line of the shortest runs of ``min_words`` words forward and backward from each line.
+
+    A text with fewer words is one run as a whole.
+    """
+    own = np.arange(len(lines.hashes))
+    row = np.repeat(np.arange(len(lines.rows) - 1), np.diff(lines.rows))
+    begin, stop = lines.rows[row], lines.rows[row + 1]
+    total = np.concatenate([[0], np.cumsum(lines.n_words)])
+    forward = np.searchsorted(total, total[:-1] + min_words)
+    forward = np.where((own == begin) & (total[stop] - total[begin] < min_words), stop, forward)
+    backward = np.searchsorted(total, total[1:] - min_words, side="right") - 1
+    ahead = np.flatnonzero(forward <= stop)
+    # a run that is the shortest both ways counts once
+    behind = np.flatnonzero((backward >= begin) & (forward[np.maximum(backward, 0)] != own + 1))
+    return (np.concatenate([ahead, backward[behind]]), np.concatenate([forward[ahead], behind + 1]),
+            np.concatenate([ahead, behind]))
+
+
+def _runs(min_words: int):
+    """The rare runs of every text: hash, number of the run's own line, and how far it reaches after or before that."""
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             lines = text_lines(batch.column(1), words(batch.column(1)))
-            row = np.repeat(np.arange(batch.num_rows), np.diff(lines.rows))
-            long = np.flatnonzero(lines.n_words >= min_words)
-            if not len(long):
+            if not len(lines.hashes):
                 continue
-            ends = np.minimum(np.append(long[1:], len(row)), lines.rows[row[long] + 1])
-            # the short lines up to the next long one, as a sum that depends on their order
-            since = lines.numbers.copy()
-            since[long[0]:] -= np.repeat(lines.numbers[long], np.diff(np.append(long, len(row))))
-            weight = mixed(since.astype(np.uint64)) | np.uint64(1)
-            total = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(lines.hashes * weight)])
-            last = lines.numbers[ends - 1]
+            start, end, own = _rare_runs(lines, min_words)
+            row = np.searchsorted(lines.rows, own, side="right") - 1
+            reach = lines.numbers[start] + lines.numbers[end - 1] - 2 * lines.numbers[own]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(row[long])), pa.array(lines.hashes[long].view(np.int64)),
-                 pa.array(lines.numbers[long].astype(np.int32)), pa.array((last - lines.numbers[long]).astype(np.int32)),
-                 pa.array((total[ends] - total[long + 1]).view(np.int64))],
-                ["id", "line", "number", "following", "gap"])
+                [batch.column(0).take(pa.array(row)), pa.array(run_hashes(lines.hashes, start, end).view(np.int64)),
+                 pa.array(lines.numbers[own].astype(np.int32)), pa.array(reach.astype(np.int32))],
+                ["id", "run", "number", "reach"])
     return work
 
 
 def aligned_lines(shared: Iterable[tuple]) -> list[int]:
-    """Numbers of the later document's lines in blocks aligned with earlier ones.
+    """Numbers of the later document's lines in runs aligned with earlier ones.
 
-    ``shared`` has ``(earlier document, line's number there, number here, short lines that follow in both alike)``.
+    ``shared`` has ``(earlier document, line's number there, number here, how many lines after it are alike too)``;
+    the last is negative for lines before it.
     """
     by_document: dict = {}
-    for earlier, there, here, following in shared:
-        by_document.setdefault(earlier, []).append((here, there, following))
-    gone: list[int] = []
-    for pairs in by_document.values():
-        times = Counter(there for _, there, _ in pairs)
-        pairs.sort()
+    for earlier, there, here, reach in shared:
+        by_document.setdefault(earlier, {}).setdefault((here, there), []).append(reach)
+    gone: set[int] = set()
+    for reaches in by_document.values():
+        times = Counter(there for _, there in reaches)
+        pairs = sorted(reaches, key=lambda p: (p[0], -p[1]))
         unique = [p for p in pairs if times[p[1]] == 1]
         tails: list[int] = []
         ends: list[int] = []
         back = [-1] * len(unique)
-        for i, (_, there, _) in enumerate(unique):
+        for i, (_, there) in enumerate(unique):
             k = bisect_left(tails, there)
             back[i] = ends[k - 1] if k else -1
             tails[k:k + 1], ends[k:k + 1] = [there], [i]
@@ -74,13 +89,14 @@ def aligned_lines(shared: Iterable[tuple]) -> list[int]:
             i = back[i]
         # a repeated line joins where it doesn't cross the anchors
         chain.reverse()
-        for here, there, following in (p for p in pairs if times[p[1]] > 1):
+        for here, there in (p for p in pairs if times[p[1]] > 1):
             k = bisect_left(chain, (here,))
             if (k == 0 or chain[k - 1][1] <= there) and (k == len(chain) or there <= chain[k][1]):
-                chain.insert(k, (here, there, following))
-        for here, _, following in chain:
-            gone.extend(range(here, here + following + 1))
-    return sorted(set(gone))
+                chain.insert(k, (here, there))
+        for pair in chain:
+            for reach in reaches[pair]:
+                gone.update(range(pair[0] + min(reach, 0), pair[0] + max(reach, 0) + 1))
+    return sorted(gone)
 
 
 def _alignments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,14 +108,13 @@ def _alignments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def repeated_lines(docs: DataFrame, min_words: int = 8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``(id, gone)`` for documents with lines to delete; ``gone[i]`` tells whether line i goes, false past its end."""
-    lines = (docs.where(F.col(id_column).isNotNull())
-             .select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-             .mapInArrow(_long_lines(min_words), f"id {docs.schema[id_column].dataType.simpleString()}, {LINE_SCHEMA}"))
-    first = (lines.groupBy("line").agg(F.min(F.struct("id", "number", "following", "gap")).alias("first"),
-                                       F.max("id").alias("last")).where("first.id < last").drop("last"))
-    shared = lines.join(first, "line").where("id > first.id").select(
-        "id", F.struct(F.col("first.id").alias("earlier"), F.col("first.number").alias("there"), "number",
-                       F.expr("if(gap = first.gap AND following = first.following, following, 0)").alias("alike"))
+    runs = (docs.where(F.col(id_column).isNotNull())
+            .select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+            .mapInArrow(_runs(min_words), f"id {docs.schema[id_column].dataType.simpleString()}, {RUN_SCHEMA}"))
+    first = (runs.groupBy("run").agg(F.min(F.struct("id", "number")).alias("first"), F.max("id").alias("last"))
+             .where("first.id < last").drop("last"))
+    shared = runs.join(first, "run").where("id > first.id").select(
+        "id", F.struct(F.col("first.id").alias("earlier"), F.col("first.number").alias("there"), "number", "reach")
         .alias("pair"))
     id_type = shared.schema["id"].dataType.simpleString()
     return (shared.groupBy("id").agg(F.collect_list("pair").alias("pairs"))
@@ -111,8 +126,8 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 8, id_column: str = "d
     """``docs`` with its columns, and ``text`` without the lines that an earlier document (by id) holds.
 
     Two more columns: ``lines_deleted`` and ``emptied``, true where no word is left of a text that had some. Lines
-    of fewer than ``min_words`` words go only as part of a block. The first document with a line keeps it, and so
-    do repeats within one text. Null and empty texts and rows without an id stay as they are; rows with the same
+    of fewer than ``min_words`` words go only with neighbours that make up so many together, or where the whole text
+    has fewer and equals an earlier one. The first document with a line keeps it, and so do repeats within one text. Null and empty texts and rows without an id stay as they are; rows with the same
     id count as one document.
     """
     gone = repeated_lines(docs, min_words, id_column, text_column).select(F.col("id").alias("__id"), F.col("gone").alias("__gone"))

@@ -96,6 +96,13 @@ def _segment_hashes(data: np.ndarray, starts: np.ndarray, end: int, values: np.n
     return mixed(out)
 
 
+def run_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash for each run ``hashes[starts[i]:ends[i]]``; runs of equal hashes in equal order have the same one."""
+    up, down = _power_tables(len(hashes) + 1)
+    total = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(hashes * up[: len(hashes)])])
+    return mixed((total[ends] - total[starts]) * down[starts])
+
+
 def words(texts: pa.Array, fold_case: bool = False) -> Words:
     """The words of every row; ``fold_case`` treats A-Z as a-z."""
     data, offsets = text_buffer(texts)

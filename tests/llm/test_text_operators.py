@@ -122,6 +122,18 @@ def test_repeated_lines_go_from_the_later_document(spark):
     assert aligned_lines([(0, 3, 1, 0), (0, 1, 2, 0), (0, 4, 3, 1)]) in ([1, 3, 4], [2, 3, 4])
 
 
+def test_short_lines_go_with_their_block(spark):
+    long = [" ".join(f"l{i}w{k}" for k in range(9)) for i in range(3)]
+    verse = ["one two three", "four five", "six seven", "eight nine ten", "eleven"]
+    texts = ["\n".join(["Title", "by me", long[0], "a b", "c d", "end"]), "\n".join(["Title", "by me", long[0], "a b", "c d", "end"]),
+             "\n".join(["by me", long[0], "a b", "other"]), "\n".join(verse), "\n".join(["mine", *verse, "mine too"]),
+             "few words", "few words", "few words\nmore"]
+    got = {r.doc_id: (r.text, r.emptied) for r in drop_repeated_lines(documents(spark, texts)).collect()}
+    assert [got[i][0] for i in (0, 3, 5, 7)] == [texts[i] for i in (0, 3, 5, 7)]
+    assert got[1][1] and got[6][1]
+    assert got[2][0] == "other" and got[4][0] == "mine\nmine too"
+
+
 def test_edited_benchmark_passages_are_found():
     dice = random.Random(6)
     items = [sentence(dice, dice.randrange(14, 60), 5000) for _ in range(40)]
