@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapline.llm.batches import slices
-from tapline.llm.words import Lines, run_hashes, text_lines, words
+from tapline.llm.words import Lines, mixed, run_hashes, text_lines, words
 
 RUN_SCHEMA = "run long, number int, reach int"
 
@@ -45,8 +45,21 @@ def _rare_runs(lines: Lines, min_words: int) -> tuple[np.ndarray, np.ndarray, np
             np.concatenate([ahead, behind]))
 
 
+def _occurrences(keys: np.ndarray, rows: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """How many equal keys stand before each one in its row, in the order of ``places``."""
+    order = np.lexsort((places, keys, rows))
+    new = np.ones(len(keys), dtype=bool)
+    new[1:] = (np.diff(keys[order]) != 0) | (np.diff(rows[order]) != 0)
+    out = np.empty(len(keys), dtype=np.int64)
+    out[order] = np.arange(len(keys)) - np.flatnonzero(new)[np.cumsum(new) - 1]
+    return out
+
+
 def _runs(min_words: int):
-    """The rare runs of every text: hash, number of the run's own line, and how far it reaches after or before that."""
+    """The rare runs of every text: hash, number of the run's own line, and how far it reaches after or before that.
+
+    A run that occurs again in its text has a second hash with its count, so that the k-th finds the k-th elsewhere.
+    """
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             lines = text_lines(batch.column(1), words(batch.column(1)))
@@ -55,9 +68,14 @@ def _runs(min_words: int):
             start, end, own = _rare_runs(lines, min_words)
             row = np.searchsorted(lines.rows, own, side="right") - 1
             reach = lines.numbers[start] + lines.numbers[end - 1] - 2 * lines.numbers[own]
+            keys = run_hashes(lines.hashes, start, end)
+            times = _occurrences(keys, row, own)
+            again = np.flatnonzero(times)
+            each = np.concatenate([np.arange(len(keys)), again])
+            keys = np.concatenate([keys, mixed(keys[again] + times[again].astype(np.uint64))])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(row)), pa.array(run_hashes(lines.hashes, start, end).view(np.int64)),
-                 pa.array(lines.numbers[own].astype(np.int32)), pa.array(reach.astype(np.int32))],
+                [batch.column(0).take(pa.array(row[each])), pa.array(keys.view(np.int64)),
+                 pa.array(lines.numbers[own[each]].astype(np.int32)), pa.array(reach[each].astype(np.int32))],
                 ["id", "run", "number", "reach"])
     return work
 
@@ -87,13 +105,24 @@ def aligned_lines(shared: Iterable[tuple]) -> list[int]:
         while i >= 0:
             chain.append(unique[i])
             i = back[i]
-        # a repeated line joins where it doesn't cross the anchors
         chain.reverse()
+        kept = list(chain)
+        # a repeated line joins where one of its places in the earlier document doesn't cross the anchors
+        own: dict[int, list[int]] = {}
+        for here, there in pairs:
+            own.setdefault(here, []).append(there)
+        places: dict[int, set[int]] = {}
+        for found in own.values():
+            places.setdefault(min(found), set()).update(found)
+        ordered = {there: sorted(found) for there, found in places.items()}
         for here, there in (p for p in pairs if times[p[1]] > 1):
             k = bisect_left(chain, (here,))
-            if (k == 0 or chain[k - 1][1] <= there) and (k == len(chain) or there <= chain[k][1]):
-                chain.insert(k, (here, there))
-        for pair in chain:
+            able = ordered[min(own[here])]
+            at = bisect_left(able, chain[k - 1][1]) if k else 0
+            if at < len(able) and (k == len(chain) or able[at] <= chain[k][1]):
+                chain.insert(k, (here, able[at]))
+                kept.append((here, there))
+        for pair in kept:
             for reach in reaches[pair]:
                 gone.update(range(pair[0] + min(reach, 0), pair[0] + max(reach, 0) + 1))
     return sorted(gone)

@@ -134,6 +134,17 @@ def test_short_lines_go_with_their_block(spark):
     assert got[2][0] == "other" and got[4][0] == "mine\nmine too"
 
 
+def test_repeats_within_a_text_align_in_order(spark):
+    long = [" ".join(f"l{i}w{k}" for k in range(9)) for i in range(5)]
+    texts = ["\n".join([long[0], long[1], long[2], long[0], long[3]]),
+             "\n".join([long[0], long[1], long[2], long[0], long[3]]),
+             "\n".join([long[0], "mine", long[1], "my own", long[0], "all mine", long[3]]), "\n".join([long[4], long[1], long[4]]),
+             "\n".join([long[4], "mine", long[4], "my own", long[4]])]
+    got = {r.doc_id: (r.text, r.emptied) for r in drop_repeated_lines(documents(spark, texts)).collect()}
+    assert got[0][0] == texts[0] and got[1][1]
+    assert got[2][0] == "mine\nmy own\nall mine" and got[4][0] == "mine\nmy own"
+
+
 def test_edited_benchmark_passages_are_found():
     dice = random.Random(6)
     items = [sentence(dice, dice.randrange(14, 60), 5000) for _ in range(40)]
