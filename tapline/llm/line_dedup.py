@@ -4,9 +4,12 @@ Two documents overlap where they share a run of lines long enough to be rare by
 run forward and the shortest run backward that has enough words. A long line is such a run by itself, short lines are
 one together with their neighbours. So the runs cover every shared block with enough words up to its first and last
 line, whatever its lines are like. A run points to the first document that holds it, so a run in a million documents
-makes a million pointers, not all pairs. A later document is then aligned with each earlier one it points to, as
-patience diff does it: lines that occur once are the anchors, and their longest increasing sequence is kept. Aligned
-runs are deleted from the later document.
+makes a million pointers, not all pairs.
+
+Two such runs in a row are in the same order wherever an earlier document holds them in a row. They are deleted from
+the later one first, and each two have a first holder of their own. With what is left, the later document is aligned
+with each earlier one it points to, as patience diff does it: lines that occur once are the anchors, and their longest
+increasing sequence is kept. Aligned runs are deleted too.
 """
 
 from __future__ import annotations
@@ -20,16 +23,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapline.llm.batches import slices
+from tapline.llm.batches import list_column, slices
 from tapline.llm.words import Lines, mixed, run_hashes, text_lines, words
 
-RUN_SCHEMA = "run long, number int, reach int"
+RUN_SCHEMA = "run long, number int, reach int, double boolean"
 
 
-def _rare_runs(lines: Lines, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _rare_runs(lines: Lines, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
     """Start, end and own line of the shortest runs of ``min_words`` words forward and backward from each line.
 
-    A text with fewer words is one run as a whole.
+    A text with fewer words is one run as a whole. After the single runs, whose number comes last, follow the double
+    ones: each run with the next one in its direction.
     """
     own = np.arange(len(lines.hashes))
     row = np.repeat(np.arange(len(lines.rows) - 1), np.diff(lines.rows))
@@ -38,11 +42,16 @@ def _rare_runs(lines: Lines, min_words: int) -> tuple[np.ndarray, np.ndarray, np
     forward = np.searchsorted(total, total[:-1] + min_words)
     forward = np.where((own == begin) & (total[stop] - total[begin] < min_words), stop, forward)
     backward = np.searchsorted(total, total[1:] - min_words, side="right") - 1
-    ahead = np.flatnonzero(forward <= stop)
-    # a run that is the shortest both ways counts once
-    behind = np.flatnonzero((backward >= begin) & (forward[np.maximum(backward, 0)] != own + 1))
-    return (np.concatenate([ahead, backward[behind]]), np.concatenate([forward[ahead], behind + 1]),
-            np.concatenate([ahead, behind]))
+    ends = np.append(forward, [len(own) + 1] * 2)
+    parts = []
+    for forth, back in ((forward, backward), (ends[forward], np.append(-1, backward)[np.maximum(backward, 0)])):
+        ahead = np.flatnonzero(forth <= stop)
+        # a run that is the shortest both ways counts once
+        behind = np.flatnonzero((back >= begin) & (forth[np.maximum(back, 0)] != own + 1))
+        parts.append((np.concatenate([ahead, back[behind]]), np.concatenate([forth[ahead], behind + 1]),
+                      np.concatenate([ahead, behind])))
+    start, end, line = map(np.concatenate, zip(*parts))
+    return start, end, line, len(parts[0][0])
 
 
 def _occurrences(keys: np.ndarray, rows: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -56,27 +65,28 @@ def _occurrences(keys: np.ndarray, rows: np.ndarray, places: np.ndarray) -> np.n
 
 
 def _runs(min_words: int):
-    """The rare runs of every text: hash, number of the run's own line, and how far it reaches after or before that.
+    """The rare runs of every text: hash, number of the own line, how far it reaches after or before that, if double.
 
-    A run that occurs again in its text has a second hash with its count, so that the k-th finds the k-th elsewhere.
+    A single run that occurs again in its text has a second hash with its count, so that the k-th finds the k-th elsewhere.
     """
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             lines = text_lines(batch.column(1), words(batch.column(1)))
             if not len(lines.hashes):
                 continue
-            start, end, own = _rare_runs(lines, min_words)
+            start, end, own, singles = _rare_runs(lines, min_words)
             row = np.searchsorted(lines.rows, own, side="right") - 1
             reach = lines.numbers[start] + lines.numbers[end - 1] - 2 * lines.numbers[own]
             keys = run_hashes(lines.hashes, start, end)
-            times = _occurrences(keys, row, own)
+            times = _occurrences(keys[:singles], row[:singles], own[:singles])
             again = np.flatnonzero(times)
             each = np.concatenate([np.arange(len(keys)), again])
             keys = np.concatenate([keys, mixed(keys[again] + times[again].astype(np.uint64))])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(row[each])), pa.array(keys.view(np.int64)),
-                 pa.array(lines.numbers[own[each]].astype(np.int32)), pa.array(reach[each].astype(np.int32))],
-                ["id", "run", "number", "reach"])
+                 pa.array(lines.numbers[own[each]].astype(np.int32)), pa.array(reach[each].astype(np.int32)),
+                 pa.array(each >= singles)],
+                ["id", "run", "number", "reach", "double"])
     return work
 
 
@@ -130,9 +140,24 @@ def aligned_lines(shared: Iterable[tuple]) -> list[int]:
 
 def _alignments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [aligned_lines(tuple(x.values()) for x in shared) for shared in batch.column(1).to_pylist()]
-        masks = [np.isin(np.arange(x[-1] + 1), x).tolist() if x else [] for x in rows]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(masks, pa.list_(pa.bool_()))], ["id", "gone"])
+        row = np.repeat(np.arange(batch.num_rows), batch.column(1).value_lengths().to_numpy())
+        earlier, *columns = batch.column(1).flatten().flatten()
+        there, here, reach, double = (x.to_numpy(zero_copy_only=False) for x in columns)
+        first, last = here + np.minimum(reach, 0), here + np.maximum(reach, 0)
+        sizes = np.zeros(batch.num_rows, dtype=np.int64)
+        np.maximum.at(sizes, row, last + 1)
+        offsets = np.concatenate([[0], np.cumsum(sizes)])
+        base = offsets[row]
+        n = int(offsets[-1]) + 1
+        opened = np.bincount((base + first)[double], minlength=n) - np.bincount((base + last + 1)[double], minlength=n)
+        gone = np.cumsum(opened)[:-1] > 0
+        left = np.flatnonzero(~double & ~gone[base + here])
+        left = left[np.argsort(row[left], kind="stable")]
+        pairs = list(zip(earlier.take(pa.array(left)).to_pylist(), there[left].tolist(), here[left].tolist(), reach[left].tolist()))
+        cuts = np.flatnonzero(np.diff(row[left], prepend=-1))
+        for begin, end in zip(cuts, np.append(cuts[1:], len(left))):
+            gone[offsets[row[left[begin]]] + np.array(aligned_lines(pairs[begin:end]), dtype=np.int64)] = True
+        yield pa.RecordBatch.from_arrays([batch.column(0), list_column(gone, offsets)], ["id", "gone"])
 
 
 def repeated_lines(docs: DataFrame, min_words: int = 8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -143,7 +168,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 8, id_column: str = "doc_id
     first = (runs.groupBy("run").agg(F.min(F.struct("id", "number")).alias("first"), F.max("id").alias("last"))
              .where("first.id < last").drop("last"))
     shared = runs.join(first, "run").where("id > first.id").select(
-        "id", F.struct(F.col("first.id").alias("earlier"), F.col("first.number").alias("there"), "number", "reach")
+        "id", F.struct(F.col("first.id").alias("earlier"), F.col("first.number").alias("there"), "number", "reach", "double")
         .alias("pair"))
     id_type = shared.schema["id"].dataType.simpleString()
     return (shared.groupBy("id").agg(F.collect_list("pair").alias("pairs"))

@@ -145,6 +145,15 @@ def test_repeats_within_a_text_align_in_order(spark):
     assert got[2][0] == "mine\nmy own\nall mine" and got[4][0] == "mine\nmy own"
 
 
+def test_passages_in_another_order_go_too(spark):
+    a, b, c, d = (" ".join(f"l{i}w{k}" for k in range(9)) for i in range(4))
+    texts = ["\n".join([b, a]), "\n".join([a, b]), "\n".join([a, b]), "\n".join([c, "short", d, "mine", a, b]),
+             "\n".join([a, b, "my own", c, "short", d])]
+    got = {r.doc_id: (r.text, r.emptied) for r in drop_repeated_lines(documents(spark, texts)).collect()}
+    assert got[0][0] == texts[0] and got[1][0] in (a, b)  # no earlier text has both in this order
+    assert got[2][1] and got[3][0] == "\n".join([c, "short", d, "mine"]) and got[4][0] == "my own"
+
+
 def test_edited_benchmark_passages_are_found():
     dice = random.Random(6)
     items = [sentence(dice, dice.randrange(14, 60), 5000) for _ in range(40)]
