@@ -170,15 +170,19 @@ def _labelled(model: Model):
                 change[1:] = label[1:] != label[:-1]
                 change[own.rows[:-1][np.diff(own.rows) > 0]] = True
                 new = np.flatnonzero(change)
+            lengths = np.diff(np.append(new, len(label)))
             # non-ASCII signs count as letters above; texts without an ASCII letter are looked at closely
-            for i in np.flatnonzero(best < known):
-                words_of_row = slice(own.rows[i], own.rows[i + 1])
-                if own.letters[words_of_row].sum() < 64 and not any(map(str.isalpha, batch.column(1)[int(i)].as_py())):
-                    best[i], share[i] = known, 0.0
+            data, offsets = text_buffer(batch.column(1))
+            plain = sums((_LETTER[data] > 0) & (_LETTER[data] < 128), offsets)
+            signs = np.zeros(n, dtype=bool)
+            for i in np.flatnonzero((best < known) & (plain == 0)):
+                signs[i] = not any(map(str.isalpha, batch.column(1)[int(i)].as_py()))
+            best[signs], share[signs] = known, 0.0
+            spoken = ~signs[np.searchsorted(own.rows, new, side="right") - 1]
+            new, lengths = new[spoken], lengths[spoken]
             names = pa.array([*model.languages, UNKNOWN])
             spans = pa.StructArray.from_arrays(
-                [names.take(pa.array(label[new])), pa.array(np.diff(np.append(new, len(label))).astype(np.int32))],
-                ["lang", "n_words"])
+                [names.take(pa.array(label[new])), pa.array(lengths.astype(np.int32))], ["lang", "n_words"])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), names.take(pa.array(best)), pa.array(share),
                  pa.ListArray.from_arrays(pa.array(np.searchsorted(new, own.rows), pa.int32()), spans)],

@@ -181,6 +181,14 @@ def test_held_out_languages_and_mixed_text(spark):
     assert [(s.lang, s.n_words) for s in got[30].spans] == [("aa", 20), ("bb", 10)]
 
 
+def test_long_texts_of_signs_have_no_language(spark):
+    model = train(spark.createDataFrame([("aa", "kalo mika"), ("cc", "жище даже")], "lang string, text string"))
+    texts = ["\u2014" * 22, "\U0001f600 " * 16, "\u2500" * 3000 + "\n12", "\u2014" * 3000 + " ж", "kalo"]
+    got = identify_languages(documents(spark, texts), model).orderBy("doc_id").collect()
+    assert [(r.lang_pred, r.score, r.spans) for r in got[:3]] == [("und", 0.0, [])] * 3
+    assert all(r.lang_pred != "und" and r.score > 0 and r.spans for r in got[3:])
+
+
 def test_sample_prefers_texts_like_the_good_ones(spark):
     dice = random.Random(8)
     texts = [sentence(dice, 60, 50) if i % 2 else " ".join(f"junk{dice.randrange(50)}" for _ in range(60)) for i in range(200)]
