@@ -30,9 +30,15 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_duplicates_out(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id."""
+    """One document of each near-duplicate group: the one with the smallest id.
+
+    Rows with the same id are one document, of which the smallest row stays. Rows without an id can't be compared and
+    all stay.
+    """
     first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    kept = (docs.join(first, "doc_id", "left_semi").groupBy("doc_id")
+            .agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*"))
+    return kept.unionByName(docs.where("doc_id IS NULL"))
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import functions as F
 
+from corpus_pipeline import near_duplicates_out
 from tapline.llm.components import connected_components
 from tapline.llm.decontamination import benchmark_passages, find_passages, prepare, without_passages
 from tapline.llm.importance import resample
@@ -154,6 +155,13 @@ def test_passages_in_another_order_go_too(spark):
     assert got[2][1] and got[3][0] == "\n".join([c, "short", d, "mine"]) and got[4][0] == "my own"
 
 
+def test_near_duplicate_stage_keeps_rows_without_id_and_one_row_an_id(spark):
+    text, other = sentence(random.Random(8), 60), sentence(random.Random(9), 60)
+    docs = spark.createDataFrame([(None, text), (None, text), (1, text), (1, text), (2, text), (3, other)], "doc_id long, text string")
+    got = near_duplicates_out(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in got) == [(0, text), (0, text), (1, text), (3, other)]
+
+
 def test_edited_benchmark_passages_are_found():
     dice = random.Random(6)
     items = [sentence(dice, dice.randrange(14, 60), 5000) for _ in range(40)]
