@@ -31,6 +31,7 @@ from tapline.llm.words import mixed, text_buffer, words
 MAP_BITS = 28  # places of the bitmap: 32 MB
 KEY_BITS = 40  # of a hash within its part
 PART_BYTES = 1 << 26  # text for each part
+SUMMARY_KEYS = 1 << 21  # runs that a task holds before it sends them on
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 _BREAK = np.zeros(256, dtype=bool)
 _BREAK[list(BREAKS)] = True
@@ -119,31 +120,48 @@ def _unpacked(data: bytes) -> np.ndarray:
     return keys.view("<u8").ravel()
 
 
+def _merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, each with the sum of its counts."""
+    order = np.argsort(keys, kind="stable")
+    keys, counts = keys[order], counts[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, dtype=np.int64)
+    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
+
+
 SUMMARY = "part int, mass long, once binary, often binary, counts binary"
 
 
 def _summaries(sizes: tuple[int, ...], part_bits: int, bitmap: Broadcast | None):
-    """For each slice of text and part: its mass, and the runs found once and more often."""
+    """For each part: a task's mass, and the runs that it found once and more often."""
+    def rows(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        cuts = np.searchsorted(keys >> np.uint64(KEY_BITS), np.arange((1 << part_bits) + 1))
+        parts = np.flatnonzero(np.diff(cuts))
+        keys = keys & np.uint64((1 << KEY_BITS) - 1)
+        once, often, many = [], [], []
+        for part in parts:
+            own, times = keys[cuts[part]:cuts[part + 1]], counts[cuts[part]:cuts[part + 1]]
+            once.append(_packed(own[times == 1]))
+            often.append(_packed(own[times > 1]))
+            many.append(times[times > 1].astype("<i8").tobytes())
+        return pa.RecordBatch.from_arrays(
+            [pa.array(parts, pa.int32()), pa.nulls(len(parts), pa.int64()), pa.array(once, pa.binary()),
+             pa.array(often, pa.binary()), pa.array(many, pa.binary())], ["part", "mass", "once", "often", "counts"])
+
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mass = np.zeros(1 << part_bits, dtype=np.int64)
+        keys, counts = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
         for batch in slices(batches):
             runs = Runs(batch.column(1), batch.column(0))
             known = None if bitmap is None else bitmap.value
             found = np.concatenate([runs.hashes(s)[runs.able(s, known)] for s in sizes])
-            keys, counts = np.unique(found >> np.uint64(64 - part_bits - KEY_BITS), return_counts=True)
-            parts = (keys >> np.uint64(KEY_BITS)).astype(np.int64)
-            cuts = np.searchsorted(parts, np.arange(len(mass) + 1))
-            keys &= np.uint64((1 << KEY_BITS) - 1)
-            rows = []
-            for part in np.flatnonzero(np.diff(cuts)):
-                own, many = keys[cuts[part]:cuts[part + 1]], counts[cuts[part]:cuts[part + 1]]
-                mass[part] += many.sum()
-                rows.append((part, _packed(own[many == 1]), _packed(own[many > 1]), many[many > 1].astype("<i8").tobytes()))
-            if rows:
-                part, once, often, many = zip(*rows)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(part, pa.int32()), pa.nulls(len(rows), pa.int64()), pa.array(once, pa.binary()),
-                     pa.array(often, pa.binary()), pa.array(many, pa.binary())], ["part", "mass", "once", "often", "counts"])
+            own, times = np.unique(found >> np.uint64(64 - part_bits - KEY_BITS), return_counts=True)
+            mass += np.bincount((own >> np.uint64(KEY_BITS)).astype(np.int64), times, len(mass)).astype(np.int64)
+            keys, counts = _merged(np.concatenate([keys, own]), np.concatenate([counts, times]))
+            if len(keys) > SUMMARY_KEYS:
+                yield rows(keys, counts)
+                keys, counts = keys[:0], counts[:0]
+        if len(keys):
+            yield rows(keys, counts)
         full = np.flatnonzero(mass)
         empty = pa.nulls(len(full), pa.binary())
         yield pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), pa.array(mass[full]), empty, empty, empty],
@@ -169,13 +187,9 @@ class Summary:
             self.merge()
 
     def merge(self) -> None:
-        keys = np.concatenate([self.keys, *[k for k, _ in self._waiting]])
-        counts = np.concatenate([self.counts, *[c for _, c in self._waiting]])
+        self.keys, self.counts = _merged(np.concatenate([self.keys, *[k for k, _ in self._waiting]]),
+                                         np.concatenate([self.counts, *[c for _, c in self._waiting]]))
         self._waiting, self._size = [], 0
-        order = np.argsort(keys, kind="stable")
-        keys, counts = keys[order], counts[order]
-        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, dtype=int)
-        self.keys, self.counts = keys[first], np.add.reduceat(counts, first) if len(first) else counts
         if len(self.keys) > self.capacity:
             off = np.partition(self.counts, -self.capacity - 1)[-self.capacity - 1]
             kept = self.counts > off
