@@ -7,12 +7,17 @@ equality grouping.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tapline.functions.columns import nan_to_null
 from tapline.operators.profile import NUMERIC_TYPES, column_stats
+from tapline.operators.ranking import running_totals
 from tapline.schemas import FEATURE_NAMES
+from tapline.sources.sinks import kept_table
 
 
 def _tagged(left: DataFrame, right: DataFrame, columns=None) -> DataFrame:
@@ -51,9 +56,11 @@ def compare_distributions(left: DataFrame, right: DataFrame) -> DataFrame:
     names = left.sparkSession.createDataFrame([(c,) for c in same], "column_name string")
     wide = names.join(pivoted, "column_name", "left")
     numeric = [c for c in same if isinstance(left.schema[c].dataType, NUMERIC_TYPES)]
+    text = [c for c in same if isinstance(left.schema[c].dataType, T.StringType)]
     out = wide.select(
         "column_name", F.lit(True).alias("types_match"),
-        F.col("left_distinct").alias("left_distinct"), F.col("right_distinct").alias("right_distinct"),
+        *[F.when(F.col("column_name").isin(text or [""]), F.coalesce(f"{s}_distinct", F.lit(0)))
+          .otherwise(F.col(f"{s}_distinct")).alias(f"{s}_distinct") for s in ("left", "right")],
         *[F.when(F.col("column_name").isin(numeric or [""]), F.col(f"{s}_{k}")).alias(f"{s}_{k}")
           for s, k in (("left", "mean"), ("right", "mean"), ("left", "std"), ("right", "std"))])
     spark = left.sparkSession
@@ -85,6 +92,53 @@ def metric_drift(left: DataFrame, right: DataFrame, metrics=("clicked",) + FEATU
     return long.withColumn("abs_diff", F.abs(F.col("left_mean") - F.col("right_mean")))
 
 
+def drift_verdicts(runs: DataFrame, metrics=("clicked",) + FEATURE_NAMES, run: str = "run_id",
+                   alpha: float = 0.05) -> DataFrame:
+    """For every pair of runs and metric: whether the two samples come from one distribution.
+
+    Two-sample Kolmogorov-Smirnov test over non-null, non-NaN values. ``statistic`` is the greatest difference between
+    the two sides' shares of values up to the same point, ``threshold`` its limit at level ``alpha``. Both are null
+    where a side has no values. Rows without a run are left out.
+
+    Values are counted per run first. What is copied for each pair are distinct values with their counts, and shares
+    run up over ranges of values, so neither a frequent value nor a long run lands in one task.
+    """
+    names = runs.select(F.col(run).alias("_run")).where("_run IS NOT NULL").distinct()
+    pairs = (names.select(F.col("_run").alias("left_run"))
+             .join(names.select(F.col("_run").alias("right_run")), F.col("left_run") < F.col("right_run")))
+    wanted = pairs.withColumn("metric", F.explode(F.array(*[F.lit(m) for m in metrics])))
+
+    values = runs.select(F.col(run).alias("_run"), F.stack(
+        F.lit(len(metrics)), *[c for m in metrics for c in (F.lit(m), nan_to_null(F.col(m).cast("double")))])
+        .alias("metric", "value")).where("_run IS NOT NULL AND value IS NOT NULL")
+    counts = kept_table(values.groupBy("_run", "metric", (F.col("value") + F.lit(0.0)).alias("value"))
+                        .agg(F.count(F.lit(1)).alias("n")), "run-values")
+    sizes = counts.groupBy("_run", "metric").agg(F.sum("n").alias("size"))
+    none = F.lit(0).cast("long")
+    sides = (pairs.join(counts, F.col("_run") == F.col("left_run"))
+             .select("left_run", "right_run", "metric", "value", F.col("n").alias("_l"), none.alias("_r"))
+             .unionByName(pairs.join(counts, F.col("_run") == F.col("right_run"))
+                          .select("left_run", "right_run", "metric", "value", none.alias("_l"), F.col("n").alias("_r"))))
+    keys = ["left_run", "right_run", "metric"]
+    merged = sides.groupBy(*keys, "value").agg(F.sum("_l").alias("_l"), F.sum("_r").alias("_r"))
+    upto = running_totals(merged, "value", keys, ("_l", "_r"))
+
+    def of(side: str, name: str) -> DataFrame:
+        return sizes.select(F.col("_run").alias(side), "metric", F.col("size").alias(name))
+
+    sized = (wanted.join(of("left_run", "left_values"), ["left_run", "metric"], "left")
+             .join(of("right_run", "right_values"), ["right_run", "metric"], "left")
+             .withColumns({c: F.coalesce(c, none) for c in ("left_values", "right_values")}))
+    gap = F.abs((F.col("_before_l") + F.col("_l")) / F.col("left_values")
+                - (F.col("_before_r") + F.col("_r")) / F.col("right_values"))
+    both = F.col("left_values") * F.col("right_values").cast("double")
+    largest = (upto.join(sized.where(both > 0), keys).groupBy(*keys).agg(F.max(gap).alias("statistic")))
+    limit = F.sqrt(F.lit(-math.log(alpha / 2) / 2) * (F.col("left_values") + F.col("right_values")) / both)
+    return (sized.join(largest, keys, "left").withColumn("threshold", F.when(both > 0, limit))
+            .select(*keys, "left_values", "right_values", "statistic", "threshold",
+                    (F.col("statistic") > F.col("threshold")).alias("drifted")))
+
+
 def row_diff(left: DataFrame, right: DataFrame) -> DataFrame:
     """Multiset difference over all columns: which side has surplus copies of a row, and how many."""
     cols = [c for c in left.columns if c in right.columns]

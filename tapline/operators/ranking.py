@@ -1,6 +1,6 @@
 """Ranks and exact quantiles over whole tables, without single-partition windows.
 
-Both rest on one primitive, :func:`running_counts`: rows are reduced to their
+All rest on one primitive, :func:`running_totals`: rows are reduced to their
 distinct (group, value) pairs with counts, the pairs are range-partitioned and
 sorted, each partition computes running counts in one streaming pass, and
 per-(partition, group) totals (bounded by partitions x groups) give each
@@ -18,49 +18,58 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tapline.sources.sinks import kept_table
 
-def _prefix_counts(group_cols):
+
+def _prefix_totals(group_cols, totals):
     def run(batches):
         pid = TaskContext.get().partitionId()
         carry = {}
         for pdf in batches:
             if pdf.empty:
                 continue
-            counts = pdf["_n"].astype("int64")
-            keys = pdf[group_cols].astype(str).agg("\x1f".join, axis=1) if group_cols else None
-            if keys is None:
-                start = carry.get((), 0)
-                before = counts.cumsum() - counts + start
-                carry[()] = start + int(counts.sum())
-            else:
-                within = counts.groupby(keys.values).cumsum() - counts
-                start = keys.map(lambda k: carry.get(k, 0))
-                before = within + start.values
-                for k, total in counts.groupby(keys.values).sum().items():
-                    carry[k] = carry.get(k, 0) + int(total)
-            yield pdf.assign(_pid=pid, _before=before.astype("int64").values)
+            keys = pdf[group_cols].astype(str).agg("\x1f".join, axis=1).values if group_cols else [""] * len(pdf)
+            before = {}
+            for c in totals:
+                own = pdf[c].astype("int64")
+                grouped = own.groupby(keys)
+                start = [carry.get((c, k), 0) for k in keys]
+                before[f"_before{c}"] = (grouped.cumsum() - own + start).astype("int64").values
+                for k, total in grouped.sum().items():
+                    carry[c, k] = carry.get((c, k), 0) + int(total)
+            yield pdf.assign(_pid=pid, **before)
     return run
 
 
+def running_totals(rows: DataFrame, value: str, group_cols=(), totals=("_n",), descending: bool = False,
+                   partitions: int | None = None) -> DataFrame:
+    """For distinct (group, value) rows, add ``_before<column>`` for each whole-number column of ``totals``: its sum
+    over the rows of the same group ordered strictly before the value.
+
+    The rows are written once in their ranges. Drawing the ranges again for the offsets could give other borders.
+    """
+    group_cols, totals = list(group_cols), list(totals)
+    parts = partitions or rows.sparkSession.sparkContext.defaultParallelism
+    order = [F.col(g).asc() for g in group_cols] + [F.col(value).desc() if descending else F.col(value).asc()]
+    ranged = rows.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    schema = T.StructType(rows.schema.fields + [T.StructField("_pid", T.LongType())]
+                          + [T.StructField(f"_before{c}", T.LongType()) for c in totals])
+    prefixed = kept_table(ranged.mapInPandas(_prefix_totals(group_cols, totals), schema), "running-totals")
+    w = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    sums = prefixed.groupBy("_pid", *group_cols).agg(*[F.sum(c).alias(f"_sum{c}") for c in totals])
+    offsets = sums.select(F.col("_pid").alias("_o_pid"), *[F.col(g).alias(f"_o_{g}") for g in group_cols],
+                          *[F.coalesce(F.sum(f"_sum{c}").over(w), F.lit(0)).alias(f"_offset{c}") for c in totals])
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_o_{c}")) for c in group_cols], F.col("_pid") == F.col("_o_pid"))
+    return prefixed.join(offsets, same).select(
+        *rows.columns, *[(F.col(f"_before{c}") + F.col(f"_offset{c}")).alias(f"_before{c}") for c in totals])
+
+
 def running_counts(counts: DataFrame, value: str, group_cols=(), descending: bool = False,
                    partitions: int | None = None) -> DataFrame:
     """For distinct (group, value) rows with count ``_n``, add ``_before``: the
     number of rows of the same group ordered strictly before the value."""
-    group_cols = list(group_cols)
-    spark = counts.sparkSession
-    parts = partitions or spark.sparkContext.defaultParallelism
-    order = [F.col(g).asc() for g in group_cols] + [F.col(value).desc() if descending else F.col(value).asc()]
-    ranged = counts.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    schema = T.StructType(counts.schema.fields + [T.StructField("_pid", T.LongType()),
-                                                  T.StructField("_before", T.LongType())])
-    prefixed = ranged.mapInPandas(_prefix_counts(group_cols), schema)
-    totals = prefixed.groupBy("_pid", *group_cols).agg(F.sum("_n").alias("_total"))
-    w = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1) \
-        if group_cols else Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_pid", *group_cols, F.coalesce(F.sum("_total").over(w), F.lit(0)).alias("_offset"))
-    offsets = offsets.withColumnsRenamed({c: f"_o_{c}" for c in ["_pid", *group_cols]})
-    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_o_{c}")) for c in ["_pid", *group_cols]])
-    return prefixed.join(offsets, same).withColumn("_before", F.col("_before") + F.col("_offset")).select(*counts.columns, "_before")
+    return (running_totals(counts, value, group_cols, descending=descending, partitions=partitions)
+            .withColumnRenamed("_before_n", "_before"))
 
 
 def competition_rank(df: DataFrame, value: str, descending: bool = True, name: str = "rank",

@@ -349,3 +349,30 @@ EXPORT_DRIFT_BY_OFFER_SQL = "\nUNION ALL ".join(
       - avg(CASE WHEN isfinite(CAST({c} AS DOUBLE)) OR isinf(CAST({c} AS DOUBLE)) THEN {c} END) FILTER (WHERE run_id = '{RIGHT_RUN}')) AS abs_diff
 FROM feature_exports WHERE run_id IN ('{LEFT_RUN}', '{RIGHT_RUN}') GROUP BY value_prop_id"""
     for c in ("clicked", "print_count_3w", "tap_count_3w", "pay_count_3w", "total_amount_3w"))
+
+
+def feature_drift_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every pair of export runs, which label or feature has changed its distribution."""
+    return compare.drift_verdicts(exports(spark, data_dir))
+
+
+FEATURE_DRIFT_VERDICTS_SQL = """WITH v AS (
+  UNPIVOT (SELECT run_id, CAST(clicked AS DOUBLE) AS clicked, CAST(print_count_3w AS DOUBLE) AS print_count_3w,
+           CAST(tap_count_3w AS DOUBLE) AS tap_count_3w, CAST(pay_count_3w AS DOUBLE) AS pay_count_3w,
+           CASE WHEN isnan(total_amount_3w) THEN NULL ELSE total_amount_3w END AS total_amount_3w FROM feature_exports)
+  ON clicked, print_count_3w, tap_count_3w, pay_count_3w, total_amount_3w INTO NAME metric VALUE x),
+runs AS (SELECT DISTINCT run_id FROM feature_exports WHERE run_id IS NOT NULL),
+metrics AS (SELECT unnest(['clicked', 'print_count_3w', 'tap_count_3w', 'pay_count_3w', 'total_amount_3w']) AS metric),
+pairs AS (SELECT a.run_id AS left_run, b.run_id AS right_run, metric FROM runs a, runs b, metrics WHERE a.run_id < b.run_id),
+sides AS (SELECT p.*, v.x, CAST(v.run_id = p.left_run AS INTEGER) AS l, CAST(v.run_id = p.right_run AS INTEGER) AS r
+          FROM pairs p LEFT JOIN v ON v.metric = p.metric AND v.run_id IN (p.left_run, p.right_run)),
+upto AS (SELECT left_run, right_run, metric,
+  sum(l) OVER (PARTITION BY left_run, right_run, metric ORDER BY x) AS cl,
+  sum(r) OVER (PARTITION BY left_run, right_run, metric ORDER BY x) AS cr,
+  sum(l) OVER (PARTITION BY left_run, right_run, metric) AS nl,
+  sum(r) OVER (PARTITION BY left_run, right_run, metric) AS nr FROM sides),
+found AS (SELECT left_run, right_run, metric, coalesce(max(nl), 0) AS left_values, coalesce(max(nr), 0) AS right_values,
+  max(CASE WHEN nl > 0 AND nr > 0 THEN abs(cl / nl - cr / nr) END) AS statistic,
+  max(CASE WHEN nl > 0 AND nr > 0 THEN sqrt(-ln(0.025) / 2 * (nl + nr) / (nl * nr)) END) AS threshold
+  FROM upto GROUP BY left_run, right_run, metric)
+SELECT *, statistic > threshold AS drifted FROM found"""

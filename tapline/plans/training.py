@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapline.operators import attribution, features, lateness, point_in_time
 from tapline.operators.history import DEFAULT_FEATURES, HistoryFeature, aggregate_history, attach_history
 from tapline.operators.windows import history_events, resolve_bounds, tagged_events
+from tapline.operators.incremental import HistoryStore
 from tapline.plans.sqlparts import BOUNDS, CANONICAL, HISTORY_EVENTS, feature_sql
+from tapline.plans.streams import work_folders
 from tapline.schemas import AMOUNT, FEATURE_COLUMNS, ITEM, USER
-from tapline.sources.logs import canonical, load_logs, load_table
+from tapline.sources.logs import LOG_NAMES, canonical, load_logs, load_table
 
 MEAN_AMOUNT = HistoryFeature("mean_amount_3w", "mean", "pays", AMOUNT)
 
@@ -137,3 +141,39 @@ means AS (SELECT d, version, count(*) AS n, {", ".join(f"avg(coalesce({c}, 0)) A
        k.{m} AS known_mean, f.{m} AS final_mean
 FROM versions v LEFT JOIN means k ON k.d = v.d AND k.version = 'known' LEFT JOIN means f ON f.d = v.d AND f.version = 'final'
 WHERE v.version = 'final'""" for m in _METRICS)
+
+
+def incremental_feature_history(spark: SparkSession, data_dir: str, step_days: int = 14) -> DataFrame:
+    """Every key's history features with the anchor days for which they hold, from the stored history.
+
+    Rows are taken in by arrival, ``step_days`` at a time. What an earlier call took in isn't read again.
+    """
+    logs = dict(zip(LOG_NAMES, load_logs(spark, data_dir)))
+    store = HistoryStore(spark, work_folders(spark, "feature_history", data_dir)[1])
+    spans = [log.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).first() for log in logs.values()]
+    known = [t for span in spans for t in span if t is not None]
+    if known:
+        final = dt.datetime.combine(max(known).date(), dt.time()) + dt.timedelta(days=1)
+        upto = dt.datetime.combine(min(known).date(), dt.time())
+        while upto < final:
+            upto = min(upto + dt.timedelta(days=step_days), final)
+            store.take_in(logs, upto)
+    return store.history()
+
+
+INCREMENTAL_FEATURE_HISTORY_SQL = f"""WITH {CANONICAL},
+ev AS (SELECT 'prints' AS source, user_id, value_prop_id, "timestamp" AS t, NULL::DOUBLE AS amount FROM canonical_prints
+       UNION ALL SELECT 'taps', user_id, value_prop_id, "timestamp", NULL FROM canonical_taps
+       UNION ALL SELECT 'pays', user_id, value_prop_id, "timestamp", amount FROM canonical_pays),
+anchors AS (SELECT unnest(generate_series(min("timestamp") + INTERVAL 21 DAY, max("timestamp"), INTERVAL 1 DAY)) AS d
+            FROM canonical_prints),
+held AS (SELECT user_id, value_prop_id, d, count(*) FILTER (WHERE source = 'prints') AS p,
+         count(*) FILTER (WHERE source = 'taps') AS c, count(*) FILTER (WHERE source = 'pays') AS y,
+         round(coalesce(sum(amount), 0), 4) AS a
+  FROM ev JOIN anchors ON t >= d - INTERVAL 21 DAY AND t < d - INTERVAL 7 DAY
+  WHERE user_id IS NOT NULL AND value_prop_id IS NOT NULL GROUP BY user_id, value_prop_id, d),
+placed AS (SELECT *, date_diff('day', DATE '2000-01-01', d) - row_number() OVER (
+             PARTITION BY user_id, value_prop_id, p, c, y, a ORDER BY d) AS island FROM held)
+SELECT user_id, value_prop_id, min(d) AS valid_from, max(d) AS valid_to, p AS print_count_3w, c AS tap_count_3w,
+       y AS pay_count_3w, a AS total_amount_3w
+FROM placed GROUP BY user_id, value_prop_id, p, c, y, a, island"""

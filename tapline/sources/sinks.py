@@ -43,6 +43,16 @@ def output_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return "/".join([shared_dir(spark), "tapline-output", key, *parts])
 
 
+def kept_table(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet under the shared folder and read back.
+
+    Every later use sees the same rows, also where ``df`` draws them anew, and none of them repeats the work behind it.
+    """
+    path = f"{shared_dir(df.sparkSession)}/tapline-tables/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_csv(df: DataFrame, path: str, single_writer: bool = False) -> None:
     """A folder of CSV part files with a header, replacing earlier output.
 
@@ -74,6 +84,11 @@ def _fs(spark: SparkSession, path: str):
     return jvm, p.getFileSystem(conf), p
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    _, fs, place = _fs(spark, path)
+    return fs.exists(place)
+
+
 def export_csv_file(df: DataFrame, path: str) -> str:
     """Write exactly one CSV file at ``path`` (header, no index), replacing an earlier file.
 

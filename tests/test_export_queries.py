@@ -22,6 +22,7 @@ CASES = [
     ("compare_outputs", jobs.compare_outputs, jobs.COMPARE_OUTPUTS_SQL),
     ("result_read_back", jobs.result_read_back, jobs.RESULT_READ_BACK_SQL),
     ("csv_export_single_file", jobs.csv_export_single_file, jobs.CSV_EXPORT_SINGLE_FILE_SQL),
+    ("feature_drift_verdicts", jobs.feature_drift_verdicts, jobs.FEATURE_DRIFT_VERDICTS_SQL),
     ("export_drift_by_offer", jobs.export_drift_by_offer, jobs.EXPORT_DRIFT_BY_OFFER_SQL),
 ]
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tapline.operators import compare, profile, quality
 from tapline.operators.features import build_features, expand_copies, feature_table
 from tapline.operators.history import HistoryFeature
-from tapline.operators.ranking import competition_rank, exact_quantiles
+from tapline.operators.ranking import competition_rank, exact_quantiles, running_counts
 from tapline.operators.windows import window_bounds
 from tapline.schemas import FEATURE_COLUMNS
 from tests.conftest import spark_rows
@@ -269,3 +269,30 @@ def test_hot_key_expands_whole_and_spread(spark):
     row = out.where(F.col("user_id") == "hot").limit(1).collect()[0]
     assert (row.clicked, row.pay_count_3w, row.total_amount_3w) == (1, 1, 5.0)
     assert out.count() == 90_000
+
+
+def test_ranks_hold_without_shuffle_reuse(spark):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        counts = spark.range(300_000).select((F.hash("id") % 200_000).alias("v")).groupBy("v").agg(F.count("*").alias("_n"))
+        rows = sorted(running_counts(counts, "v", partitions=7).collect())
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    seen = 0
+    for row in rows:
+        assert row._before == seen
+        seen += row._n
+
+
+def test_an_empty_side_has_no_distinct_texts(spark):
+    left = spark.createDataFrame([("a", 1)], "name string, n int")
+    rows = {r.column_name: r for r in compare.compare_distributions(left, left.limit(0)).collect()}
+    assert (rows["name"].left_distinct, rows["name"].right_distinct, rows["n"].right_distinct) == (1, 0, None)
+
+
+def test_drift_of_equal_shifted_and_empty_runs(spark):
+    rows = [(run, float(v + (50 if run == "c" else 0))) for run in "abc" for v in range(200)] + [("d", None), (None, 1.0)]
+    runs = spark.createDataFrame(rows, "run_id string, x double")
+    found = {(r.left_run, r.right_run): (r.statistic, r.drifted, r.right_values) for r in compare.drift_verdicts(runs, ("x",)).collect()}
+    assert found[("a", "b")] == (0.0, False, 200) and found[("a", "c")] == (pytest.approx(0.25), True, 200)
+    assert len(found) == 6 and found[("a", "d")] == (None, None, 0)

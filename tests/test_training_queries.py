@@ -9,6 +9,7 @@ CASES = [
     ("user_and_offer_history", training.user_and_offer_history, training.USER_AND_OFFER_HISTORY_SQL),
     ("user_offer_recency", training.user_offer_recency, training.USER_OFFER_RECENCY_SQL),
     ("point_in_time_features", training.point_in_time_features, training.POINT_IN_TIME_FEATURES_SQL),
+    ("incremental_feature_history", training.incremental_feature_history, training.INCREMENTAL_FEATURE_HISTORY_SQL),
     ("late_data_impact", training.late_data_impact, training.LATE_DATA_IMPACT_SQL),
     ("clean_event_logs", logs.clean_event_logs, logs.CLEAN_EVENT_LOGS_SQL),
     ("payment_attribution", offers.payment_attribution, offers.PAYMENT_ATTRIBUTION_SQL),
