@@ -89,6 +89,18 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(place)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has written in the same run."""
+    _, fs, place = _fs(spark, path)
+    fs.delete(place, True)
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """The names directly under a folder; none if it doesn't exist."""
+    _, fs, place = _fs(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(place)) if fs.exists(place) else []
+
+
 def export_csv_file(df: DataFrame, path: str) -> str:
     """Write exactly one CSV file at ``path`` (header, no index), replacing an earlier file.
 
