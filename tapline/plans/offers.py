@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapline.functions.columns import number_value, parse_one_value
-from tapline.operators import attribution, offers
+from tapline.operators import attribution, offers, reach
 from tapline.plans.sqlparts import CANONICAL
+from tapline.plans.streams import work_folders
 from tapline.sources.logs import canonical, load_canonical, load_logs, load_table
+from tapline.sources.sinks import folder_exists
 
 
 def payment_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +72,24 @@ week AS (SELECT *, sum(events) OVER w AS s, sum(events * events) OVER w AS q, av
          FROM counts WINDOW w AS (PARTITION BY source, value_prop_id ORDER BY day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING))
 SELECT source, value_prop_id, day, events, mean, std FROM week, span
 WHERE day >= f + 7 AND 42 * (7 * events - s) * (7 * events - s) > 441 * (7 * q - s * s)"""
+
+
+def offer_reach_by_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users and returning users of each offer in the 7 and the 28 days up to every day, from stored daily summaries."""
+    stored = work_folders(spark, "daily_reach", data_dir)[1]
+    if not folder_exists(spark, f"{stored}/_SUCCESS"):
+        reach.daily_reach(load_canonical(spark, data_dir, "prints")).write.mode("overwrite").parquet(stored)
+    return reach.reach_by_range(spark.read.parquet(stored))
+
+
+OFFER_REACH_BY_RANGE_SQL = f"""WITH {CANONICAL},
+seen AS (SELECT value_prop_id, user_id, CAST("timestamp" AS DATE) AS day, count(*) AS n FROM canonical_prints
+         WHERE value_prop_id IS NOT NULL AND user_id IS NOT NULL AND "timestamp" IS NOT NULL GROUP BY ALL),
+ends AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS range_end FROM seen),
+ranges AS (SELECT range_end, unnest([7, 28]) AS days FROM ends),
+hits AS (SELECT value_prop_id, range_end, days, user_id, coalesce(sum(n) FILTER (WHERE day > range_end - days), 0) AS n,
+         bool_or(day <= range_end - days) AS before
+  FROM seen JOIN ranges ON day > range_end - 2 * days AND day <= range_end GROUP BY ALL)
+SELECT value_prop_id, range_end, days, CAST(sum(n) AS BIGINT) AS impressions, count(*) FILTER (WHERE n > 0) AS users,
+       count(*) FILTER (WHERE n > 0 AND before) AS returning_users
+FROM hits GROUP BY ALL HAVING sum(n) > 0"""

@@ -3,11 +3,14 @@ import decimal
 import math
 import os
 import tempfile
+import uuid
 
 import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from tapline.sources.sinks import shared_dir
+
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -32,6 +35,12 @@ def spark():
     yield session
 
 
+@pytest.fixture
+def new_folder(spark):
+    """A folder of this test alone under the shared one, which may outlive the session."""
+    return f"{shared_dir(spark)}/test-{uuid.uuid4().hex}"
+
+
 def duck(data_dir: str, sql: str):
     con = duckdb.connect()
     for name in ("prints", "taps", "pays", "landing_lines", "feature_exports"):

@@ -7,7 +7,6 @@ import pytest
 
 from tapline.operators.backfill import daily_backfill
 from tapline.operators.incremental import HistoryStore
-from tapline.sources.sinks import shared_dir
 from tests.conftest import spark_rows
 
 EVENT = "user_id string, value_prop_id string, timestamp timestamp_ntz, received_at timestamp_ntz"
@@ -41,9 +40,9 @@ def spans(store):
 
 
 @pytest.mark.parametrize("steps,merge_every", [([90], 30), ([3, 20, 20, 21, 45, 90], 30), (list(range(5, 91, 12)), 2)])
-def test_any_steps_give_the_features_of_a_full_rebuild(spark, tmp_path, steps, merge_every):
+def test_any_steps_give_the_features_of_a_full_rebuild(spark, new_folder, steps, merge_every):
     logs = tables(spark)
-    store = HistoryStore(spark, f"{shared_dir(spark)}/{tmp_path.name}", merge_every)
+    store = HistoryStore(spark, new_folder, merge_every)
     assert store.history().isEmpty()
     done = [store.take_in(logs, day(s)) for s in steps]
     assert done == [s not in steps[:i] for i, s in enumerate(steps)]
@@ -59,11 +58,11 @@ def test_any_steps_give_the_features_of_a_full_rebuild(spark, tmp_path, steps, m
         assert len(found) <= 1 and list(found[0] if found else (0, 0, 0, 0.0)) == pytest.approx(features)
 
 
-def test_a_late_row_revises_only_its_key_and_a_repeated_run_nothing(spark, tmp_path):
+def test_a_late_row_revises_only_its_key_and_a_repeated_run_nothing(spark, new_folder):
     rows = [("u1", "a", day(0), day(0)), ("u2", "a", day(1), day(1)), ("u1", "a", day(40), day(40)), ("u1", "b", day(3), day(41))]
     prints = spark.createDataFrame(rows, EVENT)
     none = {"taps": prints.limit(0), "pays": prints.limit(0)}
-    store = HistoryStore(spark, f"{shared_dir(spark)}/{tmp_path.name}")
+    store = HistoryStore(spark, new_folder)
     assert store.take_in({"prints": prints, **none}, day(41))
     before = spans(store)
     assert store.take_in({"prints": prints, **none}, day(42)) and not store.take_in({"prints": prints, **none}, day(42))

@@ -14,6 +14,7 @@ CASES = [
     ("clean_event_logs", logs.clean_event_logs, logs.CLEAN_EVENT_LOGS_SQL),
     ("payment_attribution", offers.payment_attribution, offers.PAYMENT_ATTRIBUTION_SQL),
     ("position_adjusted_click_rates", offers.position_adjusted_click_rates, offers.POSITION_ADJUSTED_CLICK_RATES_SQL),
+    ("offer_reach_by_range", offers.offer_reach_by_range, offers.OFFER_REACH_BY_RANGE_SQL),
     ("volume_anomalies", offers.volume_anomalies, offers.VOLUME_ANOMALIES_SQL),
 ]
 
