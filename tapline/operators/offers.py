@@ -11,11 +11,10 @@ from tapline.operators.windows import tagged_events
 from tapline.schemas import ITEM, TIME, USER
 
 
-def position_adjusted_click_rates(prints: DataFrame, taps: DataFrame, position: str = "position") -> DataFrame:
-    """Per item: impressions, clicks, the clicks its positions alone would earn, and the ratio of the two.
+def position_cells(prints: DataFrame, taps: DataFrame, position: str = "position") -> DataFrame:
+    """``impressions`` and ``clicks`` per item and position. Null is a position and an item of its own.
 
-    A position earns its click rate over all items. Null is a position and an item of its own. Impressions shrink to
-    counted (user, item, time, position) rows before clicks meet them.
+    Impressions shrink to counted (user, item, time, position) rows before clicks meet them.
     """
     keys = (USER, ITEM, TIME)
     shown = prints.where(F.col(TIME).isNotNull()).groupBy(*keys, position).agg(F.count("*").alias("n"))
@@ -23,8 +22,16 @@ def position_adjusted_click_rates(prints: DataFrame, taps: DataFrame, position:
               .select(*keys, F.lit(None).cast(shown.schema[position].dataType).alias(position),
                       F.lit(0).cast("long").alias("n")))
     hit = F.max((F.col("n") == 0).cast("int")).over(Window.partitionBy(*keys))
-    cells = (shown.unionByName(tapped).withColumn("hit", hit).where("n > 0").groupBy(ITEM, position)
-             .agg(F.sum("n").alias("impressions"), F.sum(F.col("n") * F.col("hit")).alias("clicks")))
+    return (shown.unionByName(tapped).withColumn("hit", hit).where("n > 0").groupBy(ITEM, position)
+            .agg(F.sum("n").alias("impressions"), F.sum(F.col("n") * F.col("hit")).alias("clicks")))
+
+
+def position_adjusted_click_rates(prints: DataFrame, taps: DataFrame, position: str = "position") -> DataFrame:
+    """Per item: impressions, clicks, the clicks its positions alone would earn, and the ratio of the two.
+
+    A position earns its click rate over all items.
+    """
+    cells = position_cells(prints, taps, position)
     rates = cells.groupBy(F.col(position).alias("_at")).agg((F.sum("clicks") / F.sum("impressions")).alias("rate"))
     return (cells.join(rates, F.col(position).eqNullSafe(F.col("_at"))).groupBy(ITEM)
             .agg(F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapline.operators import compare, profile, quality
+from tapline.operators import compare, dependencies, profile, quality
 from tapline.operators.report import report_lines
 from tapline.schemas import EXPORT_SCHEMA, FEATURE_COLUMNS
 from tapline.sources import sinks
@@ -376,3 +376,8 @@ found AS (SELECT left_run, right_run, metric, coalesce(max(nl), 0) AS left_value
   max(CASE WHEN nl > 0 AND nr > 0 THEN sqrt(-ln(0.025) / 2 * (nl + nr) / (nl * nr)) END) AS threshold
   FROM upto GROUP BY left_run, right_run, metric)
 SELECT *, statistic > threshold AS drifted FROM found"""
+
+
+def export_keys_and_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns identify a row of the exports, and which determine others."""
+    return dependencies.keys_and_dependencies(exports(spark, data_dir))

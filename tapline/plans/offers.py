@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapline.functions.columns import number_value, parse_one_value
-from tapline.operators import attribution, offers, reach
+from tapline.operators import attribution, examination, offers, paths, reach
 from tapline.plans.sqlparts import CANONICAL
 from tapline.plans.streams import work_folders
 from tapline.sources.logs import canonical, load_canonical, load_logs, load_table
@@ -31,12 +31,16 @@ FROM canonical_pays y LEFT JOIN shown s ON s.user_id = y.user_id AND s.value_pro
      AND s."timestamp" = y."timestamp" """
 
 
+def _placed_prints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canonical impressions with the card position from their payload."""
+    return canonical(load_table(spark, data_dir, "prints")
+                     .withColumn("event_data", parse_one_value(F.col("event_data")))
+                     .withColumn("position", number_value(F.try_variant_get("event_data", "$.position", "variant"))))
+
+
 def position_adjusted_click_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each offer's clicks against those that its card positions alone would earn."""
-    prints = (load_table(spark, data_dir, "prints")
-              .withColumn("event_data", parse_one_value(F.col("event_data")))
-              .withColumn("position", number_value(F.try_variant_get("event_data", "$.position", "variant"))))
-    return offers.position_adjusted_click_rates(canonical(prints), load_canonical(spark, data_dir, "taps"))
+    return offers.position_adjusted_click_rates(_placed_prints(spark, data_dir), load_canonical(spark, data_dir, "taps"))
 
 
 POSITION_ADJUSTED_CLICK_RATES_SQL = f"""WITH {CANONICAL.replace("SELECT user_id,", "SELECT event_data, user_id,", 1)},
@@ -93,3 +97,14 @@ hits AS (SELECT value_prop_id, range_end, days, user_id, coalesce(sum(n) FILTER
 SELECT value_prop_id, range_end, days, CAST(sum(n) AS BIGINT) AS impressions, count(*) FILTER (WHERE n > 0) AS users,
        count(*) FILTER (WHERE n > 0 AND before) AS returning_users
 FROM hits GROUP BY ALL HAVING sum(n) > 0"""
+
+
+def examination_click_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each card position is to be looked at, and how appealing each offer is apart from that."""
+    cells = offers.position_cells(_placed_prints(spark, data_dir), load_canonical(spark, data_dir, "taps"))
+    return examination.examination_model(cells)
+
+
+def offer_paths_to_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders in which users commonly see offers in the days before they pay."""
+    return paths.paths_to_payment(load_canonical(spark, data_dir, "prints"), load_canonical(spark, data_dir, "pays"))

@@ -1,6 +1,6 @@
 import pytest
 
-from tapline.plans import logs, models, offers, training
+from tapline.plans import logs, models, offers, streams, training
 from tests.conftest import assert_same_rows, duck, sf_dir
 
 CASES = [
@@ -15,6 +15,8 @@ CASES = [
     ("payment_attribution", offers.payment_attribution, offers.PAYMENT_ATTRIBUTION_SQL),
     ("position_adjusted_click_rates", offers.position_adjusted_click_rates, offers.POSITION_ADJUSTED_CLICK_RATES_SQL),
     ("offer_reach_by_range", offers.offer_reach_by_range, offers.OFFER_REACH_BY_RANGE_SQL),
+    ("user_activity_spells", streams.user_activity_spells, streams.USER_ACTIVITY_SPELLS_SQL),
+    ("delayed_click_labels", streams.delayed_click_labels, streams.DELAYED_CLICK_LABELS_SQL),
     ("volume_anomalies", offers.volume_anomalies, offers.VOLUME_ANOMALIES_SQL),
 ]
 
