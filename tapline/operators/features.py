@@ -63,30 +63,35 @@ def label_recent(prints: DataFrame, taps: DataFrame, bounds: WindowBounds, chunk
 
 def feature_keys(prints: DataFrame, taps: DataFrame, pays: DataFrame, anchor=None,
                  recent_days: int = RECENT_DAYS, history_days: int = HISTORY_DAYS,
-                 features=DEFAULT_FEATURES, label: bool = True) -> DataFrame:
+                 features=DEFAULT_FEATURES, label: bool = True, history_time: str = TIME) -> DataFrame:
     """The feature table before expansion: one row per (user, item, time) key with
-    ``_copies``, the number of impressions it stands for."""
+    ``_copies``, the number of impressions it stands for.
+
+    History is taken from the rows whose ``history_time`` lies in the history window.
+    """
     features = validate_features(features)
     bounds = resolve_bounds(prints, anchor, recent_days, history_days)
     if bounds is None:
         return _empty(prints.sparkSession, features, label).withColumn("_copies", F.lit(0).cast("bigint"))
     recent = recent_rows(prints, bounds)
     keys = labelled_keys(recent, recent_rows(taps, bounds)) if label else key_copies(recent)
-    history = aggregate_history(history_events(prints, taps, pays, bounds), features)
+    history = aggregate_history(history_events(prints, taps, pays, bounds, history_time), features)
     out_cols = [USER, ITEM, TIME] + (["clicked"] if label else []) + [f.name for f in features]
     return attach_history(keys, history, features).select(*out_cols, "_copies")
 
 
 def build_features(prints: DataFrame, taps: DataFrame, pays: DataFrame, anchor=None,
                    recent_days: int = RECENT_DAYS, history_days: int = HISTORY_DAYS,
-                   features=DEFAULT_FEATURES, label: bool = True, chunk: int = EXPAND_CHUNK) -> DataFrame:
+                   features=DEFAULT_FEATURES, label: bool = True, chunk: int = EXPAND_CHUNK,
+                   history_time: str = TIME) -> DataFrame:
     """The labelled feature table over canonical prints, taps and pays.
 
     ``anchor`` defaults to the latest print time; pass one for a backfill.
     Without prints the result is empty but keeps the full schema. Feature
-    specs are validated before any job runs.
+    specs are validated before any job runs. With the time of arrival as
+    ``history_time``, history holds only what was known at the window's end.
     """
-    keyed = feature_keys(prints, taps, pays, anchor, recent_days, history_days, features, label)
+    keyed = feature_keys(prints, taps, pays, anchor, recent_days, history_days, features, label, history_time)
     return expand_copies(keyed, chunk).select(*[c for c in keyed.columns if c != "_copies"])
 
 

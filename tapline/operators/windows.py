@@ -78,9 +78,9 @@ def recent_rows(df: DataFrame, bounds: WindowBounds) -> DataFrame:
     return df.where(in_recent(bounds))
 
 
-def history_rows(df: DataFrame, bounds: WindowBounds) -> DataFrame:
-    """Rows in the history window: start included, end excluded."""
-    return df.where(in_history(bounds))
+def history_rows(df: DataFrame, bounds: WindowBounds, column: str = TIME) -> DataFrame:
+    """Rows whose ``column`` is in the history window: start included, end excluded."""
+    return df.where(in_history(bounds, column))
 
 
 def tagged_events(logs: dict[str, DataFrame]) -> DataFrame:
@@ -96,7 +96,8 @@ def tagged_events(logs: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def history_events(prints: DataFrame, taps: DataFrame, pays: DataFrame, bounds: WindowBounds) -> DataFrame:
-    """Impressions, clicks and payments of the history window as one tagged list."""
+def history_events(prints: DataFrame, taps: DataFrame, pays: DataFrame, bounds: WindowBounds,
+                   column: str = TIME) -> DataFrame:
+    """Impressions, clicks and payments with ``column`` in the history window as one tagged list."""
     logs = {"prints": prints, "taps": taps, "pays": pays}
-    return tagged_events({k: history_rows(v, bounds) for k, v in logs.items()})
+    return tagged_events({k: history_rows(v, bounds, column) for k, v in logs.items()})

@@ -13,7 +13,7 @@ from tapline.operators.windows import history_events, resolve_bounds, tagged_eve
 from tapline.operators.incremental import HistoryStore
 from tapline.plans.sqlparts import BOUNDS, CANONICAL, HISTORY_EVENTS, feature_sql
 from tapline.plans.streams import work_folders
-from tapline.schemas import AMOUNT, FEATURE_COLUMNS, ITEM, USER
+from tapline.schemas import AMOUNT, FEATURE_COLUMNS, ITEM, TIME, USER
 from tapline.sources.logs import LOG_NAMES, canonical, load_logs, load_table
 
 MEAN_AMOUNT = HistoryFeature("mean_amount_3w", "mean", "pays", AMOUNT)
@@ -43,12 +43,27 @@ FEATURE_TABLE_MEAN_AMOUNT_SQL = (feature_sql()
                                  .replace("AS total_amount_3w", "AS total_amount_3w, coalesce(mean_paid, 0) AS mean_amount_3w"))
 
 
-def user_and_offer_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table with the same history for the user over all offers, and for the offer over all users."""
+def feature_table_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table with history by time of arrival: only what was known when the recent week began."""
+    return features.build_features(*load_logs(spark, data_dir), history_time="received_at").select(*FEATURE_COLUMNS)
+
+
+FEATURE_TABLE_BY_ARRIVAL_SQL = (feature_sql()
+                                .replace('value_prop_id, "timestamp", NULL::DOUBLE AS amount FROM canonical_prints', 'value_prop_id, received_at AS known, NULL::DOUBLE AS amount FROM canonical_prints')
+                                .replace('value_prop_id, "timestamp", NULL FROM canonical_taps', 'value_prop_id, received_at, NULL FROM canonical_taps')
+                                .replace('value_prop_id, "timestamp", amount FROM canonical_pays', 'value_prop_id, received_at, amount FROM canonical_pays')
+                                .replace('WHERE "timestamp" >= e - INTERVAL 21 DAY AND "timestamp" < e', 'WHERE known >= e - INTERVAL 21 DAY AND known < e'))
+
+
+def user_and_offer_history(spark: SparkSession, data_dir: str, history_time: str = TIME) -> DataFrame:
+    """The feature table with the same history for the user over all offers, and for the offer over all users.
+
+    History is taken from the rows whose ``history_time`` lies in the history window.
+    """
     prints, taps, pays = load_logs(spark, data_dir)
     bounds = resolve_bounds(prints)
-    events = history_events(prints, taps, pays, bounds) if bounds else tagged_events({"prints": prints.limit(0)})
-    keyed = features.feature_keys(prints, taps, pays, anchor=bounds and bounds.anchor)
+    events = history_events(prints, taps, pays, bounds, history_time) if bounds else tagged_events({"prints": prints.limit(0)})
+    keyed = features.feature_keys(prints, taps, pays, anchor=bounds and bounds.anchor, history_time=history_time)
     for prefix, key in (("user", USER), ("offer", ITEM)):
         wide = [HistoryFeature(f"{prefix}_{f.name}", f.agg, f.source, f.column) for f in DEFAULT_FEATURES]
         keyed = attach_history(keyed, aggregate_history(events, wide, (key,)), wide, (key,))

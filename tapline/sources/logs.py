@@ -84,7 +84,7 @@ def _to_timestamp(df: DataFrame, column: str):
     if isinstance(dtype, T.TimestampNTZType):
         return F.col(column)
     if isinstance(dtype, T.StringType):
-        return F.try_to_timestamp(F.col(column)).cast("timestamp_ntz")
+        return F.col(column).try_cast("timestamp_ntz")
     return day_to_timestamp(column)
 
 

@@ -209,3 +209,14 @@ def test_landing_reader_numbers_lines_across_splits(spark):
     want.update({("landing/prints/x/small.jsonl", 1): "a", ("landing/prints/x/small.jsonl", 2): "",
                  ("landing/prints/x/small.jsonl", 3): "b"})
     assert got == want
+
+
+def test_text_dates_dont_depend_on_the_time_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")  # midnight of this day doesn't exist there
+    try:
+        rows = spark.createDataFrame([("2018-11-04", "a", "u"), ("no date", "a", "u")], "day string, value_prop string, user_id string")
+        found = [r[0] for r in logs.canonical(rows).selectExpr("cast(timestamp AS string)").collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert found == ["2018-11-04 00:00:00", None]

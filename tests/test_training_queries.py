@@ -7,6 +7,7 @@ CASES = [
     ("feature_table_all_columns", training.feature_table_all_columns, training.FEATURE_TABLE_ALL_COLUMNS_SQL),
     ("feature_table_mean_amount", training.feature_table_mean_amount, training.FEATURE_TABLE_MEAN_AMOUNT_SQL),
     ("user_and_offer_history", training.user_and_offer_history, training.USER_AND_OFFER_HISTORY_SQL),
+    ("feature_table_by_arrival", training.feature_table_by_arrival, training.FEATURE_TABLE_BY_ARRIVAL_SQL),
     ("user_offer_recency", training.user_offer_recency, training.USER_OFFER_RECENCY_SQL),
     ("point_in_time_features", training.point_in_time_features, training.POINT_IN_TIME_FEATURES_SQL),
     ("incremental_feature_history", training.incremental_feature_history, training.INCREMENTAL_FEATURE_HISTORY_SQL),
