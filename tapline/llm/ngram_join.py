@@ -129,13 +129,16 @@ def _links(members: DataFrame, percent: int) -> DataFrame:
     open_grams = placed.groupBy("gram").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo < hi")
     left = placed.join(open_grams.select("gram"), "gram", "left_semi")
     columns = ("class", "n", "shared", "root", "centre", "central", "onward")
-    a = left.select("gram", *[F.col(c).alias(f"{c}_a") for c in columns])
+    # a pair is found from its smaller set, which must share enough for a partner of its own size at least. Sets that
+    # agree in a common passage alone, and too little for a link, are thus never paired
+    a = (left.where(_can_link(percent, "onward", "n", "n"))
+         .select("gram", *[F.col(c).alias(f"{c}_a") for c in columns]))
     b = left.select("gram", *[F.col(c).alias(f"{c}_b") for c in columns])
     # with one centre, what two classes have in common lies within what each has of it, or is shared outside of it
     most = ("if(centre_a <=> centre_b, least(central_a, central_b) + least(shared_a - central_a, shared_b - central_b), "
             "least(shared_a, shared_b))")
     # at their first common n-gram, what is left of either from there on must suffice too
-    rest = (a.join(b, "gram").where("class_a < class_b AND root_a <> root_b")
+    rest = (a.join(b, "gram").where("(n_a < n_b OR n_a = n_b AND class_a < class_b) AND root_a <> root_b")
             .where(_can_link(percent, f"least({most}, onward_a, onward_b)", "n_a", "n_b"))
             .select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct())
     return first.unionByName(_common(rest, fragments).where(linked).select("a", "b"))
