@@ -87,7 +87,7 @@ def _members(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFram
                   .join(private, "class", "left")
                   .where(f"100 * (n - coalesce(private, 0)) >= {percent} * n").select("id"), "shingle-holders")
     whole = stored(docs.join(able, "id", "left_semi")
-                   .mapInArrow(_whole_sets(n), "class long, n long, grams array<long>"), "shingle-sets")
+                   .mapInArrow(_whole_sets(n), "class long, n long, grams array<long>"), "shingle-sets", plain=True)
     grams = whole.select("class", "n", F.explode("grams").alias("gram"))
     df = (grams.groupBy("gram").agg(F.count("*").alias("df"), F.min("class").alias("lo"), F.max("class").alias("hi"))
           .where("lo < hi").select("gram", "df"))
@@ -109,11 +109,11 @@ def _links(members: DataFrame, percent: int) -> DataFrame:
     """Enough links between classes that their components are those of all links."""
     fragments = stored(members.select("class", "n", F.explode("grams").alias("g"))
                        .groupBy("class", "n", F.floor(F.log2("g.df")).alias("fragment"))
-                       .agg(F.collect_list("g.gram").alias("grams")), "shingle-fragments")
+                       .agg(F.collect_list("g.gram").alias("grams")), "shingle-fragments", plain=True)
     # of n n-grams, n - ceil(n * similarity) + 1 from the rare end must meet a partner's; those held alone come first
     rare = stored(members.select("class", "n", "shared", F.posexplode(F.expr(
         f"slice(grams, 1, cast(shared - ceil({percent} * n / 100) + 1 as int)).gram")).alias("place", "gram"))
-        .withColumn("onward", F.col("shared") - F.col("place")), "rare-shingles")
+        .withColumn("onward", F.col("shared") - F.col("place")), "rare-shingles", plain=True)
     centre = rare.groupBy("gram").agg(F.min(F.struct((F.col("n") - F.col("shared")).alias("private"), "class", "n",
                                                      "shared")).alias("c"))
     near = (rare.join(centre, "gram").where("class <> c.class")
