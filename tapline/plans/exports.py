@@ -359,7 +359,7 @@ def feature_drift_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 FEATURE_DRIFT_VERDICTS_SQL = """WITH v AS (
   UNPIVOT (SELECT run_id, CAST(clicked AS DOUBLE) AS clicked, CAST(print_count_3w AS DOUBLE) AS print_count_3w,
            CAST(tap_count_3w AS DOUBLE) AS tap_count_3w, CAST(pay_count_3w AS DOUBLE) AS pay_count_3w,
-           CASE WHEN isnan(total_amount_3w) THEN NULL ELSE total_amount_3w END AS total_amount_3w FROM feature_exports)
+           CASE WHEN isfinite(total_amount_3w) OR isinf(total_amount_3w) THEN total_amount_3w END AS total_amount_3w FROM feature_exports)
   ON clicked, print_count_3w, tap_count_3w, pay_count_3w, total_amount_3w INTO NAME metric VALUE x),
 runs AS (SELECT DISTINCT run_id FROM feature_exports WHERE run_id IS NOT NULL),
 metrics AS (SELECT unnest(['clicked', 'print_count_3w', 'tap_count_3w', 'pay_count_3w', 'total_amount_3w']) AS metric),
