@@ -150,6 +150,45 @@ def row_diff(left: DataFrame, right: DataFrame) -> DataFrame:
                     *cols, F.abs(F.col("_cl") - F.col("_cr")).cast("bigint").alias("copies")))
 
 
+NODES = 1 << 16  # digests of one level; as many rows at most are broadcast
+FEW_ROWS = 1_000_000
+
+
+def changed_rows(left: DataFrame, right: DataFrame, nodes: int = NODES, few_rows: int = FEW_ROWS) -> DataFrame:
+    """The result of :func:`row_diff`, for tables that are equal but for a few rows.
+
+    Rows are dealt into blocks by hash, and each block has a digest of its rows on either side. Blocks whose digests
+    differ are cut into smaller ones, as many as ``nodes`` allows, and compared again, until they hold at most
+    ``few_rows`` rows or can't be cut much finer. Only rows of the last differing blocks are shuffled; of equal tables,
+    none is. Each level reads both tables once.
+
+    Digests are sums of 64-bit hashes: a changed block looks equal with a chance of about 2**-64.
+    """
+    cols = [c for c in left.columns if c in right.columns]
+    # a hash passes over nulls, so which columns are null goes in too
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in cols], *[F.col(f"`{c}`").isNull() for c in cols])
+    sides = [side.select(*cols, row_hash.alias("_hash"), F.lit(0).alias("_node")) for side in (left, right)]
+    fan, level = nodes, 0
+    while True:
+        level += 1
+        sides = [side.withColumn("_node", F.col("_node") * fan
+                                 + F.pmod(F.xxhash64("_hash", F.lit(level)), F.lit(fan)).cast("int")) for side in sides]
+        digests = (sides[0].select("_node", F.lit(1).alias("_side"), "_hash")
+                   .unionByName(sides[1].select("_node", F.lit(-1).alias("_side"), "_hash"))
+                   .groupBy("_node").agg(F.sum("_side").alias("more"), F.count(F.lit(1)).alias("rows"),
+                                         F.sum(F.col("_side") * F.col("_hash").cast("decimal(20,0)")).alias("digest")))
+        differing = digests.where("more <> 0 OR digest <> 0").select("_node", "rows").collect()
+        if not differing:
+            return row_diff(*[side.select(*cols).where(F.lit(False)) for side in sides])
+        places = left.sparkSession.createDataFrame(
+            [(row["_node"], i) for i, row in enumerate(differing)], "_node int, _place int")
+        sides = [side.join(F.broadcast(places), "_node").withColumn("_node", F.col("_place")).drop("_place")
+                 for side in sides]
+        fan = nodes // len(differing)
+        if fan < 4 or sum(row["rows"] for row in differing) <= few_rows:
+            return row_diff(*[side.select(*cols) for side in sides])
+
+
 def drift_by_group(left: DataFrame, right: DataFrame, group: str,
                    metrics=("clicked",) + FEATURE_NAMES) -> DataFrame:
     """Per group value and metric: both sides' means (NaN as null) and their absolute difference.

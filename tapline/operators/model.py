@@ -96,3 +96,41 @@ def evaluate_week(train: DataFrame, test: DataFrame, copies: str = "_copies") ->
         out["auc"] = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="clicked", weightCol="rows",
                                                    numBins=0).evaluate(scored)
     return out
+
+
+def _pair_accuracy(scored: DataFrame, names: list[str]) -> dict:
+    """Users with a clicked and an unclicked offer, and for each score in ``names`` their mean share of such pairs in
+    which the clicked offer scores higher, ties counting half.
+
+    ``scored`` has one row per user and offer. They are counted per distinct score first, and a running count of the
+    unclicked offers below each score gives its pairs, so pairs are never made.
+    """
+    clicked = F.col("clicked").cast("long")
+    counts = (scored.select(USER, clicked.alias("hit"), (1 - clicked).alias("miss"),
+                            F.stack(F.lit(len(names)), *[c for n in names for c in (F.lit(n), F.col(n))]).alias("name", "score"))
+              .groupBy(USER, "name", "score").agg(F.sum("hit").alias("hit"), F.sum("miss").alias("miss")))
+    upto = Window.partitionBy(USER, "name").orderBy("score").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    won = F.col("hit") * (F.col("upto") - F.col("miss") / 2)
+    users = (counts.withColumn("upto", F.sum("miss").over(upto)).groupBy(USER, "name")
+             .agg((F.sum(won) / F.nullif(F.sum("hit") * F.sum("miss"), F.lit(0))).alias("share")).where("share IS NOT NULL"))
+    found = {r["name"]: r for r in users.groupBy("name").agg(F.count(F.lit(1)).alias("users"), F.avg("share").alias("mean")).collect()}
+    return {"users": max((r["users"] for r in found.values()), default=0), **{n: found[n]["mean"] if n in found else None for n in names}}
+
+
+def evaluate_ranking(train: DataFrame, test: DataFrame, copies: str = "_copies") -> dict:
+    """How well the click model and plain popularity rank each user's offers of a week, after training on another.
+
+    Both tables hold keys that stand for ``copies`` rows each; keys without a user or offer are left out. Popularity is
+    an offer's click rate in the training rows, 0 without any. An accuracy is None where no user has both a clicked and
+    an unclicked offer, the model's also where the training rows lack a label.
+    """
+    train, test = (t.where(F.col(USER).isNotNull() & F.col(ITEM).isNotNull()) for t in (train, test))
+    popular = train.groupBy(ITEM).agg((F.sum(F.col(copies) * F.col("clicked")) / F.sum(copies)).alias("popularity"))
+    offers = (test.groupBy(USER, ITEM).agg(F.max("clicked").alias("clicked"), *[F.first(n).alias(n) for n in FEATURE_NAMES])
+              .join(popular, ITEM, "left").fillna(0.0, ["popularity"]))
+    names = ["popularity"]
+    if train.select("clicked").distinct().count() == 2:
+        offers = score_rows(train_click_model(train, weight=copies), offers)
+        names.append("score")
+    found = _pair_accuracy(offers, names)
+    return {"users": found["users"], "model_accuracy": found.get("score"), "popularity_accuracy": found["popularity"]}

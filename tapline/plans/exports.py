@@ -270,6 +270,12 @@ SELECT CASE WHEN cl > cr THEN 'left_only' ELSE 'right_only' END AS side, user_id
 FROM c WHERE cl <> cr"""
 
 
+def run_changed_rows(spark: SparkSession, data_dir: str, left_run: str = LEFT_RUN, right_run: str = RIGHT_RUN) -> DataFrame:
+    """The rows of :func:`run_row_diff`, found by digests of blocks, so that rows of equal blocks aren't shuffled."""
+    left, right = _sides(spark, data_dir, left_run, right_run)
+    return compare.changed_rows(left, right)
+
+
 def metric_drift(spark: SparkSession, data_dir: str, left_run: str = LEFT_RUN, right_run: str = RIGHT_RUN) -> DataFrame:
     left, right = _sides(spark, data_dir, left_run, right_run)
     return compare.metric_drift(left, right)

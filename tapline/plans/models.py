@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from tapline.operators import model
 from tapline.operators.features import feature_keys, feature_table
 from tapline.schemas import FEATURE_NAMES, ITEM, TIME, USER
 from tapline.sources.logs import load_logs
+from tapline.sources.sinks import kept_table
 
 # Anchor of the training week: the week before the latest one.
 TRAIN_ANCHOR = dt.datetime(2025, 3, 22)
@@ -40,16 +42,30 @@ BACKTEST_SCHEMA = ("anchor timestamp_ntz, train_rows bigint, test_rows bigint, c
                    "log_loss double, baseline_log_loss double")
 
 
-def click_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backtest the click model: for every eighth day back from the latest, train on the week before and test.
+def _weeks(spark: SparkSession, data_dir: str) -> Iterator[tuple[dt.datetime, DataFrame, DataFrame]]:
+    """Every eighth day back from the latest, with the feature keys of the week before it and of its own week.
 
     Windows span eight dates, so no impression is tested twice. Each anchor needs 29 days of log before it.
     """
     prints, taps, pays = load_logs(spark, data_dir)
     span = prints.agg(F.min(TIME).alias("first"), F.max(TIME).alias("last")).first()
-    anchor, weeks = span["last"], []
+    week, anchor, tested = dt.timedelta(days=8), span["last"], None
     while anchor and anchor - dt.timedelta(days=29) >= span["first"]:
-        train, test = (feature_keys(prints, taps, pays, anchor=day) for day in (anchor - dt.timedelta(days=8), anchor))
-        weeks.append({"anchor": anchor, **model.evaluate_week(train, test)})
-        anchor -= dt.timedelta(days=8)
+        # one anchor's training rows are the next one's test rows, so each week is built and written once
+        tested = tested or kept_table(feature_keys(prints, taps, pays, anchor=anchor), "week")
+        trained = kept_table(feature_keys(prints, taps, pays, anchor=anchor - week), "week")
+        yield anchor, trained, tested
+        anchor, tested = anchor - week, trained
+
+
+def click_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest the click model week by week: train on the week before and test."""
+    weeks = [{"anchor": anchor, **model.evaluate_week(train, test)} for anchor, train, test in _weeks(spark, data_dir)]
     return spark.createDataFrame(weeks, BACKTEST_SCHEMA)
+
+
+def ranking_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week by week, whether the click model ranks each user's offers better than their overall popularity does."""
+    weeks = [{"anchor": anchor, **model.evaluate_ranking(train, test)} for anchor, train, test in _weeks(spark, data_dir)]
+    return spark.createDataFrame(
+        weeks, "anchor timestamp_ntz, users bigint, model_accuracy double, popularity_accuracy double")

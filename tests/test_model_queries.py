@@ -1,5 +1,9 @@
+import math
+import random
+
 from pyspark.sql import functions as F
 
+from tapline.operators import model
 from tapline.plans import models as jobs
 from tapline.plans.features import FEATURE_TABLE_SQL
 from tests.conftest import duck, sf_dir
@@ -56,3 +60,36 @@ def test_offer_ranking_per_user(spark):
         assert [r["rank"] for r in items] == list(range(1, len(items) + 1))
         assert all(a.score >= b.score for a, b in zip(items, items[1:]))
     assert ranked.select("user_id", "value_prop_id").distinct().count() == len(rows)
+
+
+def test_ranking_accuracy_equals_all_pairs(spark):
+    dice = random.Random(3)
+    offers = [(f"u{u}", f"o{o}", dice.randint(0, 1), dice.randint(0, 4) / 4, dice.random()) for u in range(40) for o in range(u % 9)]
+    found = model._pair_accuracy(spark.createDataFrame(
+        offers, "user_id string, value_prop_id string, clicked int, popularity double, score double"), ["popularity", "score"])
+    for at, name in ((3, "popularity"), (4, "score")):
+        shares = []
+        for user in {o[0] for o in offers}:
+            own = [o for o in offers if o[0] == user]
+            pairs = [(a[at] > b[at]) + (a[at] == b[at]) / 2 for a in own if a[2] for b in own if not b[2]]
+            shares += [sum(pairs) / len(pairs)] if pairs else []
+        assert found["users"] == len(shares)
+        assert math.isclose(found[name], sum(shares) / len(shares))
+
+
+def test_ranking_of_weeks_without_labels_or_keys(spark):
+    schema = ("user_id string, value_prop_id string, clicked int, print_count_3w long, tap_count_3w long, "
+              "pay_count_3w long, total_amount_3w double, _copies long")
+    week = spark.createDataFrame([("a", "x", 1, 1, 1, 0, 0.0, 3), ("a", "y", 0, 1, 0, 0, 0.0, 1), (None, "y", 1, 0, 0, 0, 0.0, 9)], schema)
+    only_clicks = week.where("clicked = 1")
+    assert model.evaluate_ranking(only_clicks, week) == {"users": 1, "model_accuracy": None, "popularity_accuracy": 1.0}
+    assert model.evaluate_ranking(week, week) == {"users": 1, "model_accuracy": 1.0, "popularity_accuracy": 1.0}
+    assert model.evaluate_ranking(week, week.limit(0)) == {"users": 0, "model_accuracy": None, "popularity_accuracy": None}
+
+
+def test_ranking_backtest(spark):
+    rows = jobs.ranking_backtest(spark, sf_dir()).collect()
+    tested = jobs.click_model_backtest(spark, sf_dir()).collect()
+    assert [r.anchor for r in rows] == [r.anchor for r in tested]
+    users = sum(r.users for r in rows)
+    assert users > 0 and sum(r.users * r.model_accuracy for r in rows if r.users) / users >= 0.45
