@@ -3,9 +3,10 @@
 Words are the symbols of the distance, so case, spacing and a few changed, missing or added words don't hide a
 passage. The steps, all within one pass over the texts:
 
-1. Each edit breaks at most ``RUN`` of an item's n - RUN + 1 runs of ``RUN`` words, so a passage at k edits still has
-   n - RUN + 1 - RUN * k of them, at most k places out of line. Windows of the item's size are laid only where that
-   many occur; no passage within the distance is lost by it.
+1. Each edit breaks at most r of an item's n - r + 1 runs of r words, so a passage at k edits still has
+   n - r + 1 - r * k of them, at most k places out of line. Windows of the item's size are laid only where that
+   many occur; no passage within the distance is lost by it. Runs have ``RUN`` words, and fewer for items so short
+   that no longer run is sure to be left.
 2. The CGK random walk embeds items and windows: both are read symbol by symbol, and random bits of the symbol
    decide whether to step on. Sequences a few edits apart fall into step again, so most embedded places agree.
 3. Several samples of embedded places are hash keys. A window meets an item when one key agrees.
@@ -35,6 +36,7 @@ FOUND_SCHEMA = "item string, distance int, first_word int, n_words int"
 class Items(NamedTuple):
     """Benchmark items ready for search: words, allowed edits, the runs that lead to them, and their keys."""
 
+    run: int  # words of a run
     ids: list[str]
     words: list[np.ndarray]
     edits: np.ndarray
@@ -70,7 +72,9 @@ def embedded_keys(symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
             key = np.full(n, walk * SAMPLES + sample + 1, dtype=np.uint64)
             whole = np.ones(n, dtype=bool)
             for draw in draws:
-                symbol = seen[(draw * 1.8 * lengths).astype(np.int64), rows]
+                # of fewer words than places, the first one stands for all
+                step = np.where(lengths < PLACES, 0, draw * 1.8 * lengths).astype(np.int64)
+                symbol = seen[step, rows]
                 key, whole = mixed(key ^ symbol), whole & (symbol != 0)
             keys.append(np.where(whole, key, np.uint64(0)))
     return np.stack(keys, axis=1)
@@ -84,18 +88,23 @@ def _matrix(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return out, lengths
 
 
-def prepare(ids: list[str], texts: list[str], max_edit_percent: int) -> Items | None:
-    """The items with a word, indexed; None without any."""
+def prepare(ids: list[str], texts: list[str], max_edit_percent: int) -> list[Items]:
+    """The items with a word, indexed; apart for each length of runs that leads to them."""
     found = words(pa.array(texts, pa.string()), fold_case=True)
     symbols = [found.hashes[a:b] for a, b in zip(found.rows[:-1], found.rows[1:])]
-    keep = [i for i, s in enumerate(symbols) if len(s)]
-    if not keep:
-        return None
+    sizes = np.array([len(s) for s in symbols])
+    # the longest run of which k edits leave one: (k + 1) * run <= size
+    runs = np.minimum(sizes // (sizes * max_edit_percent // 100 + 1), RUN)
+    return [_indexed(run, [i for i in range(len(ids)) if runs[i] == run], ids, texts, symbols, max_edit_percent)
+            for run in range(1, RUN + 1) if (runs == run).any()]
+
+
+def _indexed(run: int, keep: list[int], ids: list[str], texts: list[str], symbols: list[np.ndarray],
+             max_edit_percent: int) -> Items:
     ids, symbols = [ids[i] for i in keep], [symbols[i] for i in keep]
     sizes = np.array([len(s) for s in symbols])
     edits = sizes * max_edit_percent // 100
-    edits = np.minimum(edits, np.maximum(sizes - RUN, 0) // RUN)
-    grams, rows = ngrams(words(pa.array([texts[i] for i in keep], pa.string()), fold_case=True), RUN)
+    grams, rows = ngrams(words(pa.array([texts[i] for i in keep], pa.string()), fold_case=True), run)
     owner = np.repeat(np.arange(len(sizes)), np.diff(rows))
     starts = np.arange(len(grams)) - rows[owner]
     filled = np.zeros(1 << 20, dtype=bool)
@@ -105,7 +114,7 @@ def prepare(ids: list[str], texts: list[str], max_edit_percent: int) -> Items |
     items = np.repeat(np.arange(len(symbols)), keys.shape[1])
     by_key = np.argsort(keys.ravel(), kind="stable")
     by_key = by_key[keys.ravel()[by_key] != 0]
-    return Items(ids, symbols, edits, np.diff(rows) - RUN * edits, filled, grams[order], owner[order], starts[order],
+    return Items(run, ids, symbols, edits, np.diff(rows) - run * edits, filled, grams[order], owner[order], starts[order],
                  keys.ravel()[by_key], items[by_key])
 
 
@@ -148,7 +157,7 @@ def find_passages(items: Items, texts: pa.Array, most: int = PAIRS_AT_ONCE) -> l
     Frequent runs in many items meet often: beyond ``most`` meetings, one half is searched after the other.
     """
     found = words(texts, fold_case=True)
-    grams, rows = ngrams(found, RUN)
+    grams, rows = ngrams(found, items.run)
     hits = np.flatnonzero(items.filled[grams & np.uint64(0xFFFFF)])
     meetings = np.searchsorted(items.runs, grams[hits], side="right") - np.searchsorted(items.runs, grams[hits])
     own = np.unique(items.run_item)
@@ -201,7 +210,7 @@ def find_passages(items: Items, texts: pa.Array, most: int = PAIRS_AT_ONCE) -> l
     return [(r, item, *match) for (r, item), match in best.items()]
 
 
-def _blocks(benchmark: DataFrame, max_edit_percent: int) -> Iterator[Items]:
+def _blocks(benchmark: DataFrame, max_edit_percent: int) -> Iterator[list[Items]]:
     """The benchmark in blocks of bounded size; each is searched for in all texts."""
     ids, texts = [], []
     for item, text in benchmark.where("text IS NOT NULL").toLocalIterator():
@@ -214,9 +223,9 @@ def _blocks(benchmark: DataFrame, max_edit_percent: int) -> Iterator[Items]:
         yield prepare(ids, texts, max_edit_percent)
 
 
-def _search(items: Items):
+def _search(block: list[Items]):
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch, items in ((batch, items) for batch in slices(batches) for items in block):
             found = find_passages(items, batch.column(1))
             row, item, *rest = zip(*found) if found else [()] * 5
             yield pa.RecordBatch.from_arrays(
@@ -231,16 +240,16 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, max_edit_percent:
 
     Columns: the document's and the item's id, the edit distance in words (at most ``max_edit_percent`` of the item's
     words), and the passage's first word and length. A-Z count as a-z. Null and wordless texts and items match
-    nothing; an item of fewer than ``RUN`` words matches only a text that has no others. Repeated rows match alike.
+    nothing. Repeated rows match alike.
     Items are searched for ``ITEMS_AT_ONCE`` at a time, each lot in all texts.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     schema = f"id {texts.schema['id'].dataType.simpleString()}, {FOUND_SCHEMA}"
     found = docs.sparkSession.createDataFrame([], schema)
-    for items in _blocks(benchmark.select(F.col(item_column).cast("string"), F.col(item_text).alias("text")),
+    for block in _blocks(benchmark.select(F.col(item_column).cast("string"), F.col(item_text).alias("text")),
                          max_edit_percent):
-        if items:
-            found = found.unionByName(texts.mapInArrow(_search(items), schema))
+        if block:
+            found = found.unionByName(texts.mapInArrow(_search(block), schema))
     item_type = benchmark.schema[item_column].dataType
     return found.withColumn("item", F.col("item").cast(item_type)).withColumnsRenamed(
         {"id": id_column, "item": item_column if item_column != id_column else f"{item_column}_found"})
@@ -251,17 +260,17 @@ def without_passages(docs: DataFrame, benchmark: DataFrame, max_edit_percent: in
     """The rows of ``docs`` whose text holds no passage of the benchmark, with all their columns."""
     place = docs.columns.index(text_column)
 
-    def clean(items: Items):
+    def clean(block: list[Items]):
         def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches, text=place):
                 keep = np.ones(batch.num_rows, dtype=bool)
-                keep[[match[0] for match in find_passages(items, batch.column(place))]] = False
+                keep[[match[0] for items in block for match in find_passages(items, batch.column(place))]] = False
                 yield batch.filter(pa.array(keep))
         return work
 
-    for items in _blocks(benchmark.select(F.lit("").alias("item"), F.col(item_text).alias("text")), max_edit_percent):
-        if items:
-            docs = docs.mapInArrow(clean(items), docs.schema)
+    for block in _blocks(benchmark.select(F.lit("").alias("item"), F.col(item_text).alias("text")), max_edit_percent):
+        if block:
+            docs = docs.mapInArrow(clean(block), docs.schema)
     return docs
 
 

@@ -2,7 +2,8 @@
 
 Repetition is measured on the suffix array of a text's words. Neighbouring suffixes share their longest common
 prefix; the longer of the two around a suffix is the longest repeat that begins there. The spans of all repeats of
-five words or more are united, and a text is rejected when they cover too much of it or one is too long.
+four words or more are united, and a text is rejected when they cover too much of it or one is too long. So a text that
+stammers, each word a few times over, goes too, though none of its five-word windows occurs twice.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ SYMBOLS = b"#*$%&|<>"
 WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
+MIN_REPEAT = 4  # words of the shortest repeat that counts as covering
+MAX_COVERED_PERCENT = 25
 
 COLUMNS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "covered_words", "longest_repeat")
 
@@ -92,7 +95,7 @@ def longest_repeats(symbols: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 
 def _repetition(found: Words, again: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Words covered by repeats and the longest repeat of each row; only rows with a repeated window need a look."""
+    """Words covered by repeats and the longest repeat of each row; only those that repeat ``MIN_REPEAT`` words need a look."""
     counts = np.diff(found.rows)
     covered, longest = np.zeros(len(counts), dtype=np.int64), np.zeros(len(counts), dtype=np.int64)
     chosen = np.flatnonzero(again)
@@ -100,7 +103,7 @@ def _repetition(found: Words, again: np.ndarray) -> tuple[np.ndarray, np.ndarray
         keep = np.repeat(again, counts)
         rows = np.concatenate([[0], np.cumsum(counts[chosen])])
         lengths = longest_repeats(found.hashes[keep], rows)
-        long = np.flatnonzero(lengths >= WINDOW)
+        long = np.flatnonzero(lengths >= MIN_REPEAT)
         covered[chosen] = _per_row(_covered(long, lengths[long], len(lengths)), rows)
         longest[chosen] = np.maximum.reduceat(lengths, rows[:-1])
     return covered, longest
@@ -118,9 +121,10 @@ def _measure(texts: pa.Array) -> list[np.ndarray]:
     # a window's place among the words: its place in the row, after the row's first word
     place = np.arange(len(windows)) - np.repeat(window_rows[:-1] - found.rows[:-1], np.diff(window_rows))
     repeat_words = _per_row(_covered(place[twice], np.full(int(twice.sum()), WINDOW), len(found.hashes)), found.rows)
+    runs, run_rows = ngrams(found, MIN_REPEAT)
     return [counts, _per_row(in_words, offsets), _per_row(np.isin(data, np.frombuffer(SYMBOLS, dtype=np.uint8)), offsets),
             sums(_repeated(lines.hashes, lines.rows, first_too=False), lines.rows), repeat_words,
-            *_repetition(found, repeat_words > 0)]
+            *_repetition(found, sums(_repeated(runs, run_rows, first_too=False), run_rows) > 0)]
 
 
 def _verdicts(measured: list[np.ndarray], max_covered_percent: int, max_repeat: int) -> tuple[np.ndarray, np.ndarray]:
@@ -131,14 +135,14 @@ def _verdicts(measured: list[np.ndarray], max_covered_percent: int, max_repeat:
     return failed, ~failed & (100 * covered <= max_covered_percent * n_words) & (longest <= max_repeat)
 
 
-def measure_quality(docs: DataFrame, max_covered_percent: int = 20, max_repeat: int = 50, id_column: str = "doc_id",
+def measure_quality(docs: DataFrame, max_covered_percent: int = MAX_COVERED_PERCENT, max_repeat: int = 50, id_column: str = "doc_id",
                     text_column: str = "text") -> DataFrame:
     """One row per document: its id, the counts, ``base_failed`` and ``kept``.
 
     Words are runs of other than ASCII white space. ``word_chars``: code points in words. ``n_symbols``: characters
     of ``#*$%&|<>``. ``n_dup_lines``: lines with a word that equal an earlier line. ``n_repeat_words``: words in
     5-word windows that the text holds twice or more. ``covered_words`` and ``longest_repeat`` come from the suffix
-    array. ``base_failed``: fewer than 10 words, or over 20 % of them in repeated windows. ``kept``: not so, and
+    array and count repeats of ``MIN_REPEAT`` words or more. ``base_failed``: fewer than 10 words, or over 20 % of them in repeated windows. ``kept``: not so, and
     repeats cover at most ``max_covered_percent`` of the words, the longest at most ``max_repeat`` words. A null or
     empty text has no words and isn't kept. Words, lines and windows are compared by 64-bit hash.
     """
@@ -154,7 +158,7 @@ def measure_quality(docs: DataFrame, max_covered_percent: int = 20, max_repeat:
             .withColumnRenamed("id", id_column))
 
 
-def drop_low_quality(docs: DataFrame, max_covered_percent: int = 20, max_repeat: int = 50,
+def drop_low_quality(docs: DataFrame, max_covered_percent: int = MAX_COVERED_PERCENT, max_repeat: int = 50,
                      text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` that :func:`measure_quality` keeps, with all their columns, in one pass without a shuffle."""
     place = docs.columns.index(text_column)

@@ -165,7 +165,7 @@ def test_near_duplicate_stage_keeps_rows_without_id_and_one_row_an_id(spark):
 def test_edited_benchmark_passages_are_found():
     dice = random.Random(6)
     items = [sentence(dice, dice.randrange(14, 60), 5000) for _ in range(40)]
-    ready = prepare([str(i) for i in range(40)], items, 20)
+    ready, = prepare([str(i) for i in range(40)], items, 20)
     texts = []
     for i, item in enumerate(items):
         words = item.split()
