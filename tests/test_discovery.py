@@ -7,9 +7,11 @@ from itertools import combinations, permutations
 import numpy as np
 import pytest
 
+from tapline.operators import paths
 from tapline.operators.dependencies import keys_and_dependencies
 from tapline.operators.examination import examination_model
 from tapline.operators.paths import paths_to_payment
+from tapline.sources.sinks import kept_table
 
 NAN = float("nan")
 
@@ -82,6 +84,28 @@ def test_paths_match_brute_force(spark):
     assert found == wanted and max(map(len, found)) > 2
 
 
+def test_tables_kept_for_paths_are_no_larger_than_the_log(spark, monkeypatch):
+    kept = []
+
+    def counted(df, name):
+        table = kept_table(df, name)
+        kept.append(table.count())
+        return table
+
+    monkeypatch.setattr(paths, "kept_table", counted)
+    start = dt.datetime(2025, 1, 1)
+    prints = [(f"u{u}", offer, start + dt.timedelta(days=d)) for u in range(3) for offer in "abcd" for d in range(70)]
+    # offer e is seen on the day of payment alone, so no other offer comes between it and the payment
+    prints += [(f"u{u}", "e", start + dt.timedelta(days=64)) for u in range(3)]
+    pays = [(f"u{u}", None, start + dt.timedelta(days=64)) for u in range(3)]
+    schema = "user_id string, value_prop_id string, timestamp timestamp_ntz"
+    found = {tuple(r.path): (r.payers, r.viewers) for r in paths_to_payment(
+        spark.createDataFrame(prints, schema), spark.createDataFrame(pays, schema), least=3).collect()}
+    offers = [p for n in range(1, 5) for p in permutations("abcd", n)]
+    assert found == dict.fromkeys([*offers, *[(*p, "e") for p in offers], ("e",)], (3, 3))
+    assert max(kept) <= len(prints)
+
+
 def log_likelihood(rows):
     return sum(c * np.log(max(p, 1e-300)) + (n - c) * np.log(max(1 - p, 1e-300)) for n, c, p in rows)
 
