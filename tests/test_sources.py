@@ -220,3 +220,10 @@ def test_text_dates_dont_depend_on_the_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert found == ["2018-11-04 00:00:00", None]
+
+
+def test_one_csv_file_holds_more_rows_than_a_part_file(spark, new_folder, monkeypatch):
+    monkeypatch.setattr(sinks, "ROWS_PER_FILE", 10)
+    target = sinks.export_csv_file(spark.range(25), f"{new_folder}/all.csv")
+    assert sinks.child_names(spark, new_folder) == ["all.csv"]
+    assert sorted(r.id for r in sinks.read_csv(spark, target, spark.range(1).schema).collect()) == list(range(25))
