@@ -1,5 +1,6 @@
 import pytest
 
+from tapline.operators import cleaning
 from tapline.plans import logs as jobs
 from tests.conftest import assert_same_rows, duck, sf_dir
 
@@ -51,3 +52,17 @@ def test_approx_reach_within_error(spark):
         n, u = exact[r.value_prop_id]
         assert r.impressions == n
         assert abs(r.approx_users - u) <= 0.05 * u
+
+
+def test_cleaning_parses_payloads_once(spark, new_folder, monkeypatch):
+    plans = []
+    for name in ("clean_events", "quarantined_events"):
+        def noted(checked, own=getattr(cleaning, name)):
+            out = own(checked)
+            plans.append(out._jdf.queryExecution().optimizedPlan().toString())
+            return out
+        monkeypatch.setattr(cleaning, name, noted)
+    jobs.clean_event_logs(spark, sf_dir("sf0.001"), out=new_folder)
+    assert len(plans) == 2 and not any("variant_get" in plan for plan in plans)
+    quarantined = spark.read.parquet(f"{new_folder}/quarantine")
+    assert quarantined.where("payload IS NOT NULL AND value_prop_id IS NULL").count() > 0
