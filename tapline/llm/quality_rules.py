@@ -24,6 +24,7 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 MIN_REPEAT = 4  # words of the shortest repeat that counts as covering
 MAX_COVERED_PERCENT = 25
+MEASURED_BYTES = 1 << 20  # of text at once: the suffix sort takes many times its size
 
 COLUMNS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "covered_words", "longest_repeat")
 
@@ -127,6 +128,12 @@ def _measure(texts: pa.Array) -> list[np.ndarray]:
             *_repetition(found, sums(_repeated(runs, run_rows, first_too=False), run_rows) > 0)]
 
 
+def measured_slices(batches: Iterable[pa.RecordBatch], text: int = 1) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """The rows of all batches in slices, each with the columns of ``_measure`` for its texts."""
+    for batch in slices(batches, text=text, most=MEASURED_BYTES):
+        yield batch, _measure(batch.column(text))
+
+
 def _verdicts(measured: list[np.ndarray], max_covered_percent: int, max_repeat: int) -> tuple[np.ndarray, np.ndarray]:
     """``base_failed`` and ``kept`` for the columns of ``_measure``."""
     n_words, repeat_words, covered, longest = (measured[COLUMNS.index(c)] for c in (
@@ -147,8 +154,7 @@ def measure_quality(docs: DataFrame, max_covered_percent: int = MAX_COVERED_PERC
     empty text has no words and isn't kept. Words, lines and windows are compared by 64-bit hash.
     """
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            own = _measure(batch.column(1))
+        for batch, own in measured_slices(batches):
             own += _verdicts(own, max_covered_percent, max_repeat)
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, own)], ["id", *COLUMNS, "base_failed", "kept"])
 
@@ -164,8 +170,8 @@ def drop_low_quality(docs: DataFrame, max_covered_percent: int = MAX_COVERED_PER
     place = docs.columns.index(text_column)
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text=place):
-            yield batch.filter(pa.array(_verdicts(_measure(batch.column(place)), max_covered_percent, max_repeat)[1]))
+        for batch, own in measured_slices(batches, place):
+            yield batch.filter(pa.array(_verdicts(own, max_covered_percent, max_repeat)[1]))
 
     return docs.mapInArrow(work, docs.schema)
 
