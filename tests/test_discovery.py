@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tapline.operators import paths
+from tapline.operators import dependencies
 from tapline.operators.dependencies import keys_and_dependencies
 from tapline.operators.examination import examination_model
 from tapline.operators.paths import paths_to_payment
@@ -145,3 +146,15 @@ def test_without_clicks_nothing_is_appealing(spark):
     cells = spark.createDataFrame([("a", 1.0, 5, 0)], "value_prop_id string, position double, impressions long, clicks long")
     assert [(r.examination, r.appeal) for r in examination_model(cells).collect()] == [(1.0, 0.0)]
     assert examination_model(cells.limit(0)).count() == 0
+
+
+def test_rows_that_refute_a_set_spare_further_searches(spark, monkeypatch):
+    # "b" follows from "a" but for two rows, which a small sample misses
+    rows = [(i, i // 4, i // 4 % 50, i % 3, i % 7) for i in range(2000)] + [(2000, 7, 49, 0, 0), (2001, 9, 48, 1, 1)]
+    table = spark.createDataFrame(rows, "id int, a int, b int, c int, d int")
+    tried, search = [], dependencies._refuting_rows
+    monkeypatch.setattr(dependencies, "_refuting_rows", lambda *given: tried.append(given[2:]) or search(*given))
+    found = {tuple(r) for r in keys_and_dependencies(table, 50, 500).collect()}
+    assert found == plain_dependencies(rows, table.columns)
+    on_all_rows = [pair for wanted, share in tried if share == 1 for pair in wanted]
+    assert len(on_all_rows) == len(set(on_all_rows)) <= len(found) + 5
