@@ -23,6 +23,7 @@ from tapline.operators.grouping import keyed_groups
 from tapline.operators.labels import labelled_keys
 from tapline.operators.windows import HISTORY_DAYS, RECENT_DAYS, tagged_events
 from tapline.schemas import FEATURE_COLUMNS, ITEM, TIME, USER
+from tapline.sources.sinks import kept_table
 
 def _day() -> Column:
     return F.make_dt_interval(F.lit(1))
@@ -84,9 +85,7 @@ def daily_backfill(prints: DataFrame, taps: DataFrame, pays: DataFrame, first=No
     earliest, recent_end = shift_days(first, -history_days), shift_days(last, -recent_days)
     in_recent = (t >= timestamp_literal(shift_days(first, -recent_days))) & (t <= timestamp_literal(last))
     in_history = (t >= timestamp_literal(earliest)) & (t < timestamp_literal(recent_end))
-    keys = labelled_keys(prints.where(in_recent), taps.where(in_recent))
-    keyed = keys.withColumn("anchor", F.explode(anchor_days(ceil_day(t), floor_day(t + days(recent_days)),
-                                                         first, last)))
+    keys = kept_table(labelled_keys(prints.where(in_recent), taps.where(in_recent)), "labelled-keys")
 
     logs = {"prints": prints, "taps": taps, "pays": pays}
     events = tagged_events({name: log.where(in_history) for name, log in logs.items()}).where(F.col(USER).isNotNull())
@@ -98,36 +97,42 @@ def daily_backfill(prints: DataFrame, taps: DataFrame, pays: DataFrame, first=No
         else:
             v = F.when(hit, F.col(f.column).cast("double"))
             partials += [F.sum(v).alias(f"_s{i}"), F.count(v).alias(f"_c{i}")]
-    daily = keyed_groups(events, (USER, ITEM, TIME), *partials)
+    daily = kept_table(keyed_groups(events, (USER, ITEM, TIME), *partials), "daily-events")
     partial_cols = [c for c in daily.columns if c.startswith("_c") or c.startswith("_s")]
 
-    # Anchor rows and daily event rows share one sliding window per (user, item), ordered by
-    # microseconds: an anchor D sums the events in [D - history_days, D - recent_days).
-    anchor_rows = keyed.select("*", F.col("anchor").alias("_at"), F.lit(False).alias("_event"),
-                               *[F.lit(None).cast(daily.schema[c].dataType).alias(c) for c in partial_cols])
-    event_rows = daily.select(
-        *[F.lit(None).cast(keyed.schema[c].dataType).alias(c) if c not in (USER, ITEM) else F.col(c)
-          for c in keyed.columns],
-        F.col(TIME).alias("_at"), F.lit(True).alias("_event"), *partial_cols)
     day_us = 86_400 * 1_000_000
-    micros = wall_clock_micros(F.col("_at"))
-    w = (Window.partitionBy(USER, ITEM).orderBy(micros)
+    w = (Window.partitionBy(USER, ITEM).orderBy(wall_clock_micros(F.col("_at")))
          .rangeBetween(-history_days * day_us, -recent_days * day_us - 1))
-    both = anchor_rows.unionByName(event_rows)
-    summed = both.select(*keyed.columns, "_event", *[F.sum(c).over(w).alias(c) for c in partial_cols])
-    joined = summed.where(~F.col("_event")).drop("_event")
     out_feats = []
     for i, f in enumerate(features):
         if f.agg == "count":
-            out_feats.append(F.col(f"_c{i}").cast("bigint").alias(f.name))
+            value = F.col(f"_c{i}").cast("bigint")
         elif f.agg == "sum":
-            out_feats.append(F.col(f"_s{i}").alias(f.name))
+            value = F.col(f"_s{i}")
         else:
-            out_feats.append(F.try_divide(F.col(f"_s{i}"), F.col(f"_c{i}")).alias(f.name))
-    joined = joined.select(*keyed.columns, *out_feats)
-    filled = joined.withColumns({f.name: F.coalesce(F.col(f.name), f.zero) for f in features})
-    names = [f.name for f in features]
-    return expand_copies(filled, chunk).select("anchor", USER, ITEM, TIME, "clicked", *names)
+            value = F.try_divide(F.col(f"_s{i}"), F.col(f"_c{i}"))
+        out_feats.append(F.coalesce(value, f.zero).alias(f.name))
+
+    def slices(keys: DataFrame, daily: DataFrame) -> DataFrame:
+        """Each key once per anchor, with its history.
+
+        Keys and daily event rows share one sliding window per (user, item), ordered by microseconds: an anchor D sums
+        the events in [D - history_days, D - recent_days). Keys are dealt to their anchors only after the shuffle.
+        """
+        both = (keys.withColumn("_event", F.lit(False))
+                .unionByName(daily.withColumn("_event", F.lit(True)), allowMissingColumns=True).repartition(USER, ITEM))
+        anchors = anchor_days(ceil_day(t), floor_day(t + days(recent_days)), first, last)
+        placed = both.withColumn("_at", F.explode(F.when(F.col("_event"), F.array(t)).otherwise(anchors)))
+        summed = placed.select(*keys.columns, "_at", "_event", *[F.sum(c).over(w).alias(c) for c in partial_cols])
+        return summed.where(~F.col("_event")).select(F.col("_at").alias("anchor"), *keys.columns, *out_feats)
+
+    # only keys with very many copies are spread over tasks again before they are expanded
+    many = F.col("_copies") > chunk
+    hot = keys.where(many)
+    few = slices(keys.where(~many), daily).withColumn("_r", F.explode(F.array_repeat(F.lit(0), F.col("_copies").cast("int"))))
+    spread = expand_copies(slices(hot, daily.join(hot.select(USER, ITEM).distinct(), [USER, ITEM], "left_semi")), chunk)
+    columns = ["anchor", USER, ITEM, TIME, "clicked", *[f.name for f in features]]
+    return few.select(*columns).unionByName(spread.select(*columns))
 
 
 def _schema(features):
