@@ -52,12 +52,14 @@ def history_spans(daily: DataFrame, recent_days: int = RECENT_DAYS, history_days
     """Each key's longest runs of anchor days with events in their history window and unchanged features.
 
     The features can change only where an event day enters or leaves the window, so only these days are looked at.
+    ``daily`` may hold several rows for a key's day, which add up.
     """
     of_key = Window.partitionBy(*KEY)
-    points = (daily.select(*KEY, F.explode(F.array(F.col("day") + recent_days + 1, F.col("day") + history_days + 1)).alias("at"))
-              .distinct())
-    both = (daily.select(*KEY, F.col("day").alias("at"), F.lit(False).alias("point"), *SUMS)
-            .unionByName(points.withColumn("point", F.lit(True)), allowMissingColumns=True))
+    ahead = F.explode(F.array(F.lit(0), F.lit(recent_days + 1), F.lit(history_days + 1)))
+    # dealt out by key once, before the points are made; nothing below shuffles again
+    placed = daily.repartition(*KEY).withColumn("ahead", ahead).withColumn("at", F.col("day") + F.col("ahead"))
+    both = placed.groupBy(*KEY, "at").agg(F.max(F.col("ahead") > 0).alias("point"),
+                                          *[F.sum(F.when(F.col("ahead") == 0, F.col(c))).alias(c) for c in SUMS])
     window = of_key.orderBy("at").rangeBetween(-history_days, -recent_days - 1)
     summed = both.select(*KEY, "at", "point", *[F.sum(c).over(window).alias(c) for c in SUMS]).where("point")
     in_order = of_key.orderBy("at")
@@ -121,8 +123,7 @@ class HistoryStore:
         changes = self.spark.read.schema(DAILY_SCHEMA).parquet(f"{self.path}/daily").where(F.col("run") == run).drop("run")
         if since < run:
             touched = changes.select(*KEY).distinct()
-            changes = (changes.unionByName(stored.join(touched, KEY, "left_semi")).groupBy(*KEY, "day")
-                       .agg(*[F.sum(c).alias(c) for c in SUMS]))
+            changes = changes.unionByName(stored.join(touched, KEY, "left_semi"))
         self._write(history_spans(changes), "spans", run)
         days = F.unix_date(F.to_date(TIME))
         seen = arrived["prints"].agg(F.min(days).alias("first_print"), F.max(days).alias("last_print")).first()

@@ -6,7 +6,7 @@ import random
 import pytest
 
 from tapline.operators.backfill import daily_backfill
-from tapline.operators.incremental import HistoryStore
+from tapline.operators.incremental import DAILY_SCHEMA, HistoryStore, history_spans
 from tests.conftest import spark_rows
 
 EVENT = "user_id string, value_prop_id string, timestamp timestamp_ntz, received_at timestamp_ntz"
@@ -71,3 +71,12 @@ def test_a_late_row_revises_only_its_key_and_a_repeated_run_nothing(spark, new_f
     assert [tuple(r) for r in revised] == [("u1", "b", 1)]
     assert [tuple(r) for r in store.features_at(day(22)).orderBy("user_id", "value_prop_id").collect()] == [
         ("u1", "b", 1, 0, 0, 0.0), ("u2", "a", 1, 0, 0, 0.0)]
+
+
+def test_spans_need_one_shuffle(spark):
+    rows = [("u1", "a", 3, 1, 0, 0, None, None), ("u1", "a", 3, 1, 1, 0, None, None), ("u1", "a", 9, 1, 0, 0, None, None)]
+    daily = spark.createDataFrame(rows, DAILY_SCHEMA.removesuffix(", run int"))
+    found = history_spans(daily)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert [tuple(r) for r in found.orderBy("first").collect()] == [
+        ("u1", "a", 11, 16, 2, 1, 0, 0.0), ("u1", "a", 17, 24, 3, 1, 0, 0.0), ("u1", "a", 25, 30, 1, 0, 0, 0.0)]
