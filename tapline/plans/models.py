@@ -5,33 +5,52 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterator
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapline.functions.columns import shift_days, timestamp_literal, to_datetime
 from tapline.operators import model
-from tapline.operators.features import feature_keys, feature_table
-from tapline.schemas import FEATURE_NAMES, ITEM, TIME, USER
-from tapline.sources.logs import load_logs
+from tapline.operators.features import expand_copies, feature_keys, feature_table
+from tapline.operators.windows import HISTORY_DAYS, latest_time
+from tapline.schemas import AMOUNT, FEATURE_NAMES, ITEM, TIME, USER
+from tapline.sources.logs import load_canonical, load_logs
 from tapline.sources.sinks import kept_table
 
 # Anchor of the training week: the week before the latest one.
 TRAIN_ANCHOR = dt.datetime(2025, 3, 22)
 
 
+def _kept_logs(spark: SparkSession, data_dir: str, since: dt.datetime | None = None) -> list[DataFrame]:
+    """The columns of the three canonical logs that features need, dated ``since`` or later, written once.
+
+    Several weeks are built from them, and their windows overlap. So no payload is parsed twice.
+    """
+    kept = []
+    for log in load_logs(spark, data_dir):
+        dated = log.where(F.col(TIME) >= timestamp_literal(since)) if since else log
+        kept.append(kept_table(dated.select(*[c for c in (USER, ITEM, TIME, AMOUNT) if c in log.columns]), "log"))
+    return kept
+
+
+def _trained_and_latest(spark: SparkSession, data_dir: str, train_anchor) -> tuple[PipelineModel, DataFrame]:
+    """The click model trained on one week (backfill anchor), and the feature keys of the latest week."""
+    latest, trained = latest_time(load_canonical(spark, data_dir, "prints")), to_datetime(train_anchor)
+    logs = _kept_logs(spark, data_dir, shift_days(min(latest or trained, trained), -HISTORY_DAYS))
+    # training reads its rows more than once
+    train = kept_table(feature_table(*logs, anchor=trained), "week")
+    return model.train_click_model(train), feature_keys(*logs, anchor=latest)
+
+
 def click_model_scores(spark: SparkSession, data_dir: str, train_anchor=TRAIN_ANCHOR) -> DataFrame:
     """Train on one week's labelled rows (backfill anchor) and score the latest week's impressions."""
-    prints, taps, pays = load_logs(spark, data_dir)
-    train = feature_table(prints, taps, pays, anchor=train_anchor)
-    fitted = model.train_click_model(train)
-    latest = feature_table(prints, taps, pays)
-    return model.score_rows(fitted, latest).select(USER, ITEM, TIME, "clicked", "score")
+    fitted, latest = _trained_and_latest(spark, data_dir, train_anchor)
+    return expand_copies(model.score_rows(fitted, latest).select(USER, ITEM, TIME, "clicked", "score", "_copies"))
 
 
 def offer_ranking_per_user(spark: SparkSession, data_dir: str, train_anchor=TRAIN_ANCHOR) -> DataFrame:
     """Each user's offers of the latest week ranked by predicted click probability."""
-    prints, taps, pays = load_logs(spark, data_dir)
-    fitted = model.train_click_model(feature_table(prints, taps, pays, anchor=train_anchor))
-    latest = feature_table(prints, taps, pays)
+    fitted, latest = _trained_and_latest(spark, data_dir, train_anchor)
     # History features are per (user, item), so one row per pair carries them all.
     pairs = (latest.where(F.col(USER).isNotNull() & F.col(ITEM).isNotNull())
              .groupBy(USER, ITEM).agg(*[F.first(n).alias(n) for n in FEATURE_NAMES]))

@@ -93,3 +93,15 @@ def test_ranking_backtest(spark):
     assert [r.anchor for r in rows] == [r.anchor for r in tested]
     users = sum(r.users for r in rows)
     assert users > 0 and sum(r.users * r.model_accuracy for r in rows if r.users) / users >= 0.45
+
+
+def test_training_rows_are_built_once(spark, monkeypatch):
+    plans, train = [], model.train_click_model
+
+    def watched(rows, **options):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return train(rows, **options)
+
+    monkeypatch.setattr(model, "train_click_model", watched)
+    jobs.offer_ranking_per_user(spark, sf_dir("sf0.001"))
+    assert len(plans) == 1 and "parseJson" not in plans[0] and "Aggregate" not in plans[0]
