@@ -135,6 +135,35 @@ def daily_backfill(prints: DataFrame, taps: DataFrame, pays: DataFrame, first=No
     return few.select(*columns).unionByName(spread.select(*columns))
 
 
+def keys_by_anchor(prints: DataFrame, taps: DataFrame, pays: DataFrame, anchors, recent_days: int = RECENT_DAYS,
+                   history_days: int = HISTORY_DAYS) -> DataFrame:
+    """The feature keys of a few ``anchors`` from one pass over the logs: one row per (anchor, user, item, clicked) with
+    ``_copies``, the number of impressions it stands for.
+
+    Each slice follows the single-anchor rules. Events are summed per (user, item, time) before all times of a pair meet
+    in one task, so a hot pair brings one row per day there. They are dealt to their anchors only after that.
+    """
+    anchors, t, anchor = [to_datetime(a) for a in anchors], F.col(TIME), F.col("anchor")
+    needed = (t >= timestamp_literal(shift_days(min(anchors), -history_days))) & (t <= timestamp_literal(max(anchors)))
+    logs = {"prints": prints, "taps": taps, "pays": pays}
+    daily = (tagged_events({name: log.where(needed) for name, log in logs.items()}).groupBy(USER, ITEM, TIME)
+             .agg(*[f.expression() for f in DEFAULT_FEATURES]))
+    slices = prints.sparkSession.createDataFrame([(a,) for a in anchors], "anchor timestamp_ntz")
+    dealt = daily.repartition(USER, ITEM).join(F.broadcast(slices), t.between(anchor - days(history_days), anchor))
+
+    # the counts of one time also tell how many impressions it has and whether they are clicked
+    recent, impressions, tapped = t >= anchor - days(recent_days), F.col("print_count_3w"), F.col("tap_count_3w") > 0
+    summed = dealt.groupBy("anchor", USER, ITEM).agg(
+        F.sum(F.when(recent & tapped, impressions)).alias("_clicked"),
+        F.sum(F.when(recent & ~tapped, impressions)).alias("_unclicked"),
+        *[F.sum(F.when(~recent, F.col(f.name))).alias(f.name) for f in DEFAULT_FEATURES])
+    # counts and sums add up over days; a null key has no history
+    known = F.col(USER).isNotNull() & F.col(ITEM).isNotNull()
+    history = [F.coalesce(F.when(known, F.col(f.name)), f.zero).alias(f.name) for f in DEFAULT_FEATURES]
+    labels = F.stack(F.lit(2), F.lit(1), F.col("_clicked"), F.lit(0), F.col("_unclicked")).alias("clicked", "_copies")
+    return summed.select("anchor", USER, ITEM, labels, *history).where("_copies > 0")
+
+
 def _schema(features):
     from pyspark.sql import types as T
     from tapline.schemas import FEATURE_SCHEMA

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapline.schemas import FEATURE_NAMES, ITEM, USER
+from tapline.sources.sinks import kept_table
 
 INPUT_COLUMNS = tuple(f"_x_{n}" for n in FEATURE_NAMES)
 
@@ -36,11 +37,30 @@ def model_inputs(df: DataFrame) -> DataFrame:
     return df.withColumns(cols)
 
 
+def merged_inputs(rows: DataFrame, *groups: str, copies: str = "_copies") -> DataFrame:
+    """Rows with equal history features and label as one, with the sum of their ``copies``.
+
+    A model is trained and tested on these alike, and they are far fewer than the users and offers behind them.
+    """
+    return rows.groupBy(*groups, "clicked", *FEATURE_NAMES).agg(F.sum(copies).alias(copies))
+
+
+def _weighted_parts(data: DataFrame, weight: str, parts: int = 100_000) -> DataFrame:
+    """``data`` with heavy rows cut into equal rows of at most the ``parts``-th part of all weight, but not below 1.
+
+    Spark scales inputs as if weights were reliabilities, so a single heavy row would not equal the rows it stands for.
+    """
+    most = max(1.0, data.agg(F.sum(weight)).first()[0] / parts)
+    n = F.ceil(F.col(weight) / most)
+    return (data.withColumn("_part", F.explode(F.sequence(F.lit(1).cast("long"), n)))
+            .withColumn(weight, F.col(weight) / n).drop("_part"))
+
+
 def train_click_model(rows: DataFrame, reg: float = 1e-4, max_iter: int = 100,
                       weight: str | None = None) -> PipelineModel:
     """Fit logistic regression of ``clicked`` on the history features; a row counts ``weight`` times."""
     data = model_inputs(rows).where(F.col("clicked").isin(0, 1)).withColumn("_label", F.col("clicked").cast("double"))
-    weighted = {"weightCol": weight} if weight else {}
+    data, weighted = (_weighted_parts(data, weight), {"weightCol": weight}) if weight else (data, {})
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(INPUT_COLUMNS), outputCol="_features"),
         LogisticRegression(featuresCol="_features", labelCol="_label", regParam=reg, maxIter=max_iter,
@@ -126,11 +146,15 @@ def evaluate_ranking(train: DataFrame, test: DataFrame, copies: str = "_copies")
     """
     train, test = (t.where(F.col(USER).isNotNull() & F.col(ITEM).isNotNull()) for t in (train, test))
     popular = train.groupBy(ITEM).agg((F.sum(F.col(copies) * F.col("clicked")) / F.sum(copies)).alias("popularity"))
-    offers = (test.groupBy(USER, ITEM).agg(F.max("clicked").alias("clicked"), *[F.first(n).alias(n) for n in FEATURE_NAMES])
+    offers = (test.repartition(USER).groupBy(USER, ITEM)
+              .agg(F.max("clicked").alias("clicked"), *[F.first(n).alias(n) for n in FEATURE_NAMES]))
+    # only users with both kinds of offers count, so the others are neither scored nor sorted
+    own = Window.partitionBy(USER)
+    offers = (offers.withColumn("_both", F.min("clicked").over(own) < F.max("clicked").over(own)).where("_both").drop("_both")
               .join(popular, ITEM, "left").fillna(0.0, ["popularity"]))
-    names = ["popularity"]
-    if train.select("clicked").distinct().count() == 2:
-        offers = score_rows(train_click_model(train, weight=copies), offers)
+    names, inputs = ["popularity"], kept_table(merged_inputs(train, copies=copies), "model-inputs")
+    if inputs.select("clicked").distinct().count() == 2:
+        offers = score_rows(train_click_model(inputs, weight=copies), offers)
         names.append("score")
     found = _pair_accuracy(offers, names)
     return {"users": found["users"], "model_accuracy": found.get("score"), "popularity_accuracy": found["popularity"]}

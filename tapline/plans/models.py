@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tapline.functions.columns import shift_days, timestamp_literal, to_datetime
 from tapline.operators import model
+from tapline.operators.backfill import keys_by_anchor
 from tapline.operators.features import expand_copies, feature_keys, feature_table
 from tapline.operators.windows import HISTORY_DAYS, latest_time
 from tapline.schemas import AMOUNT, FEATURE_NAMES, ITEM, TIME, USER
@@ -64,17 +65,20 @@ BACKTEST_SCHEMA = ("anchor timestamp_ntz, train_rows bigint, test_rows bigint, c
 def _weeks(spark: SparkSession, data_dir: str) -> Iterator[tuple[dt.datetime, DataFrame, DataFrame]]:
     """Every eighth day back from the latest, with the feature keys of the week before it and of its own week.
 
-    Windows span eight dates, so no impression is tested twice. Each anchor needs 29 days of log before it.
+    Windows span eight dates, so no impression is tested twice. Each anchor needs 29 days of log before it. The keys of
+    all weeks are built in one pass over the logs and written once.
     """
-    prints, taps, pays = load_logs(spark, data_dir)
-    span = prints.agg(F.min(TIME).alias("first"), F.max(TIME).alias("last")).first()
-    week, anchor, tested = dt.timedelta(days=8), span["last"], None
+    logs = load_logs(spark, data_dir)
+    span = logs[0].agg(F.min(TIME).alias("first"), F.max(TIME).alias("last")).first()
+    week, anchors, anchor = dt.timedelta(days=8), [], span["last"]
     while anchor and anchor - dt.timedelta(days=29) >= span["first"]:
-        # one anchor's training rows are the next one's test rows, so each week is built and written once
-        tested = tested or kept_table(feature_keys(prints, taps, pays, anchor=anchor), "week")
-        trained = kept_table(feature_keys(prints, taps, pays, anchor=anchor - week), "week")
-        yield anchor, trained, tested
-        anchor, tested = anchor - week, trained
+        anchors.append(anchor)
+        anchor -= week
+    if not anchors:
+        return
+    keys = kept_table(keys_by_anchor(*logs, [*anchors, anchor]), "weeks", by=("anchor",))
+    for anchor in anchors:
+        yield anchor, *(keys.where(F.col("anchor") == timestamp_literal(a)).drop("anchor") for a in (anchor - week, anchor))
 
 
 def click_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +89,7 @@ def click_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranking_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week by week, whether the click model ranks each user's offers better than their overall popularity does."""
-    weeks = [{"anchor": anchor, **model.evaluate_ranking(train, test)} for anchor, train, test in _weeks(spark, data_dir)]
+    weeks = [{"anchor": anchor, **model.evaluate_ranking(train, test)}
+             for anchor, train, test in _weeks(spark, data_dir)]
     return spark.createDataFrame(
         weeks, "anchor timestamp_ntz, users bigint, model_accuracy double, popularity_accuracy double")

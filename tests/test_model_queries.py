@@ -1,6 +1,7 @@
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tapline.operators import model
@@ -105,3 +106,25 @@ def test_training_rows_are_built_once(spark, monkeypatch):
     monkeypatch.setattr(model, "train_click_model", watched)
     jobs.offer_ranking_per_user(spark, sf_dir("sf0.001"))
     assert len(plans) == 1 and "parseJson" not in plans[0] and "Aggregate" not in plans[0]
+
+
+def test_a_weight_counts_rows(spark):
+    schema = "clicked int, print_count_3w long, tap_count_3w long, pay_count_3w long, total_amount_3w double, _copies long"
+    merged = spark.createDataFrame([(0, 0, 0, 0, 0.0, 900), (1, 0, 0, 0, 0.0, 50), (0, 3, 1, 0, 0.0, 30), (1, 3, 1, 0, 0.0, 60)], schema)
+    single = merged.withColumn("_", F.explode(F.sequence(F.lit(1), "_copies"))).drop("_")
+    by_weight, by_rows = ([r.score for r in model.score_rows(m, merged).orderBy("_copies").collect()] for m in (
+        model.train_click_model(merged, reg=0.1, weight="_copies"), model.train_click_model(single, reg=0.1)))
+    assert all(math.isclose(a, b, rel_tol=1e-3) for a, b in zip(by_weight, by_rows))
+
+
+@pytest.mark.parametrize("query", [jobs.ranking_backtest, jobs.click_model_backtest])
+def test_backtests_read_each_log_once(spark, monkeypatch, query):
+    plans, keep = [], jobs.kept_table
+
+    def watched(df, *args, **options):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return keep(df, *args, **options)
+
+    monkeypatch.setattr(jobs, "kept_table", watched)
+    assert query(spark, sf_dir()).count() > 1
+    assert sum(p.count("Relation [") for p in plans) == 3
