@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -62,11 +62,12 @@ BACKTEST_SCHEMA = ("anchor timestamp_ntz, train_rows bigint, test_rows bigint, c
                    "log_loss double, baseline_log_loss double")
 
 
-def _weeks(spark: SparkSession, data_dir: str) -> Iterator[tuple[dt.datetime, DataFrame, DataFrame]]:
+def _weeks(spark: SparkSession, data_dir: str, shape: Callable[[DataFrame], DataFrame] = lambda keys: keys
+           ) -> Iterator[tuple[dt.datetime, DataFrame, DataFrame]]:
     """Every eighth day back from the latest, with the feature keys of the week before it and of its own week.
 
     Windows span eight dates, so no impression is tested twice. Each anchor needs 29 days of log before it. The keys of
-    all weeks are built in one pass over the logs and written once.
+    all weeks are built in one pass over the logs, brought into ``shape`` and written once.
     """
     logs = load_logs(spark, data_dir)
     span = logs[0].agg(F.min(TIME).alias("first"), F.max(TIME).alias("last")).first()
@@ -76,14 +77,15 @@ def _weeks(spark: SparkSession, data_dir: str) -> Iterator[tuple[dt.datetime, Da
         anchor -= week
     if not anchors:
         return
-    keys = kept_table(keys_by_anchor(*logs, [*anchors, anchor]), "weeks", by=("anchor",))
+    keys = kept_table(shape(keys_by_anchor(*logs, [*anchors, anchor])), "weeks", by=("anchor",))
     for anchor in anchors:
         yield anchor, *(keys.where(F.col("anchor") == timestamp_literal(a)).drop("anchor") for a in (anchor - week, anchor))
 
 
 def click_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest the click model week by week: train on the week before and test."""
-    weeks = [{"anchor": anchor, **model.evaluate_week(train, test)} for anchor, train, test in _weeks(spark, data_dir)]
+    weeks = [{"anchor": anchor, **model.evaluate_week(train, test)}
+             for anchor, train, test in _weeks(spark, data_dir, lambda keys: model.merged_inputs(keys, "anchor"))]
     return spark.createDataFrame(weeks, BACKTEST_SCHEMA)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tapline.operators import model
 from tapline.plans import models as jobs
 from tapline.plans.features import FEATURE_TABLE_SQL
+from tapline.schemas import FEATURE_NAMES
 from tests.conftest import duck, sf_dir
 
 
@@ -128,3 +129,15 @@ def test_backtests_read_each_log_once(spark, monkeypatch, query):
     monkeypatch.setattr(jobs, "kept_table", watched)
     assert query(spark, sf_dir()).count() > 1
     assert sum(p.count("Relation [") for p in plans) == 3
+
+
+def test_click_backtest_trains_on_distinct_inputs(spark, monkeypatch):
+    sizes, train = [], model.train_click_model
+
+    def watched(rows, **options):
+        sizes.append((rows.count(), rows.select("clicked", *FEATURE_NAMES).distinct().count()))
+        return train(rows, **options)
+
+    monkeypatch.setattr(model, "train_click_model", watched)
+    jobs.click_model_backtest(spark, sf_dir())
+    assert sizes and all(rows == distinct for rows, distinct in sizes)
